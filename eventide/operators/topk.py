@@ -24,3 +24,17 @@ def top_n_per(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     return (df.withColumn(rank_col, F.row_number().over(w))
               .where(F.col(rank_col) <= n)
               .withColumn(rank_col, F.col(rank_col).cast("int")))
+
+
+def sliding_top_n(df: DataFrame, key: str, ts: str | Column, size: str, slide: str,
+                  n: int) -> DataFrame:
+    """The ``n`` most frequent values of ``key`` in every sliding window.
+
+    Ranked by count descending, then by the smaller key; output columns
+    ``window_end, rnk, <key>, cnt``.
+    """
+    from .windows import sliding_count
+
+    counts = sliding_count(df, [key], ts, size, slide)
+    top = top_n_per(counts, ["window_end"], [F.col("cnt").desc(), F.col(key).asc()], n)
+    return top.select("window_end", "rnk", key, "cnt")

@@ -32,7 +32,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -49,10 +49,22 @@ def _norm_value(v):
     return v
 
 
+def _sort_key(row):
+    return tuple((x is None, str(type(x)), round(x, 4) if isinstance(x, float) else
+                  (x if x is not None else 0)) for x in row)
+
+
 def rows_of(records) -> list[tuple]:
     out = [tuple(_norm_value(v) for v in r) for r in records]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0)
-                                            for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, int):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -72,5 +84,5 @@ def assert_matches(df, con, sql: str) -> int:
     want = duck_rows(con, sql, columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"first difference: {a} != {b}"
+        assert same_value(a, b), f"first difference: {a} != {b}"
     return len(got)
