@@ -15,8 +15,9 @@ the feed, and degenerates to a single task when there is no key at all.
    (key, bucket), whose partitions hold at most about ``rows_per_bucket``
    rows whatever the key distribution.
 
-Only associative aggregates (count, sum, max, min, and max/min of structs
-for "the row holding the extreme") can be split this way. When the input
+Only associative aggregates (count, sum, max, min, max/min of structs for
+"the row holding the extreme", and string concatenation) can be split this
+way. When the input
 fits in one bucket and has a key, the plain window is used.
 """
 
@@ -48,6 +49,8 @@ class Scan:
 
 
 def _agg(kind: str, expr: Column | None) -> Column:
+    if kind == "concat":
+        return F.array_join(F.collect_list(expr), "")
     if kind == "count":
         return F.count(F.lit(1)) if expr is None else F.count(expr)
     if kind == "sum":
@@ -59,7 +62,15 @@ def _agg(kind: str, expr: Column | None) -> Column:
     raise ValueError(f"not a splittable aggregate: {kind}")
 
 
+def _over(kind: str, expr: Column | None, frame: Window) -> Column:
+    if kind == "concat":
+        return F.array_join(F.collect_list(expr).over(frame), "")
+    return _agg(kind, expr).over(frame)
+
+
 def _combine(kind: str, before: Column, within: Column) -> Column:
+    if kind == "concat":
+        return F.concat(F.coalesce(before, F.lit("")), F.coalesce(within, F.lit("")))
     if kind == "count":
         return F.coalesce(before, F.lit(0)) + F.coalesce(within, F.lit(0))
     if kind == "sum":
@@ -108,7 +119,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         for s in scans:
             frame = w.rowsBetween(Window.unboundedPreceding,
                                   0 if s.inclusive else -1)
-            out = out.withColumn(s.name, _agg(s.kind, s.expr).over(frame))
+            out = out.withColumn(s.name, _over(s.kind, s.expr, frame))
             if s.kind == "count":
                 out = out.withColumn(s.name, F.col(s.name).cast("long"))
         return out
@@ -117,15 +128,31 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     width = max(1, math.ceil((hi - lo + 1) / n_buckets))
     bucketed = df.withColumn("_bucket", F.call_function("div", src - F.lit(lo), F.lit(width)))
 
+    def bucket_partial(s: Scan) -> Column:
+        if s.kind == "concat":
+            # Concatenation is associative but not commutative: order the
+            # bucket's pieces before joining them.
+            pieces = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order],
+                                                          s.expr.alias("_piece"))))
+            return F.array_join(F.transform(pieces, lambda x: x["_piece"]), "")
+        return _agg(s.kind, s.expr)
+
+    def bucket_prefix(s: Scan, w: Window) -> Column:
+        c = F.col(f"_p_{s.name}")
+        if s.kind == "concat":
+            return F.array_join(F.collect_list(c).over(w), "")
+        if s.kind in ("count", "sum"):
+            return F.sum(c).over(w)
+        return getattr(F, s.kind)(c).over(w)
+
     partial = bucketed.groupBy(*keys, "_bucket").agg(
-        *[_agg(s.kind, s.expr).alias(f"_p_{s.name}") for s in scans])
+        *[bucket_partial(s).alias(f"_p_{s.name}") for s in scans])
     before_w = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     prefix = partial.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys],
         F.col("_bucket").alias("_k_bucket"),
-        *[(F.sum if s.kind in ("count", "sum") else getattr(F, s.kind))(
-            F.col(f"_p_{s.name}")).over(before_w).alias(f"_b_{s.name}") for s in scans])
+        *[bucket_prefix(s, before_w).alias(f"_b_{s.name}") for s in scans])
     if not keys:
         # One row per bucket and at most MAX_BUCKETS buckets: a bounded table.
         prefix = F.broadcast(prefix)
@@ -137,7 +164,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     out = joined
     for s in scans:
         frame = w.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
-        within = _agg(s.kind, s.expr).over(frame)
+        within = _over(s.kind, s.expr, frame)
         out = out.withColumn(s.name, _combine(s.kind, F.col(f"_b_{s.name}"), within))
         if s.kind == "count":
             out = out.withColumn(s.name, F.col(s.name).cast("long"))
