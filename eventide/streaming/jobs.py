@@ -69,3 +69,67 @@ def sensor_jump_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 INGESTED_ORDER_TOPIC_SQL = """
 SELECT DISTINCT ON (partition, "offset") partition, "offset", ts, key, value FROM order_messages
 """
+
+
+def login_fail_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed-login alerts of the login feed replayed as a stream, with the
+    attempts still buffered at the end of input matched as well."""
+    from . import sequences
+
+    work = _work(spark, "login_alerts_stream")
+    sequences.login_alert_stream(stream_table(spark, base_dir, "login_events"),
+                                 f"{work}/alerts", f"{work}/checkpoint")
+    return sequences.login_alerts_result(spark, f"{work}/alerts", f"{work}/checkpoint")
+
+
+def order_pay_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matched pays and timed-out orders of the order topic replayed as a stream.
+
+    Undecodable messages are quarantined beside the outputs.
+    """
+    from pyspark.sql import functions as F
+
+    from ..plans.orders import EVENT_FIELDS, decode_order_messages
+    from . import sequences
+
+    work = _work(spark, "order_pay_stream")
+    decoded = decode_order_messages(stream_table(spark, base_dir, "order_messages"))
+    keyed.run_available(
+        decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
+        .writeStream.format("parquet").option("path", f"{work}/quarantine").outputMode("append"),
+        f"{work}/quarantine_checkpoint")
+    events = decoded.where(F.col("reason").isNull()).select(*EVENT_FIELDS)
+    sequences.order_pay_stream(events, f"{work}/out", f"{work}/checkpoint")
+    return sequences.order_pay_result(spark, f"{work}/out", f"{work}/checkpoint")
+
+
+def sensor_rising_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rising-temperature alerts of the readings replayed as a stream; runs
+    still open at the end of input alert at their deadline."""
+    from . import sequences
+
+    work = _work(spark, "rising_alerts_stream")
+    sequences.rising_alert_stream(stream_table(spark, base_dir, "sensor_readings"),
+                                  f"{work}/alerts", f"{work}/checkpoint")
+    return sequences.rising_alerts_result(spark, f"{work}/alerts", f"{work}/checkpoint")
+
+
+ORDER_PAY_STREAM_SQL = """
+WITH s AS ({status})
+SELECT 'matched' AS output, pay_partition AS partition, pay_offset AS "offset", p.user_id,
+       p.order_id, p.ts
+FROM s JOIN ({events}) AS p ON p.partition = s.pay_partition AND p."offset" = s.pay_offset
+WHERE s.status = 'matched'
+UNION ALL
+SELECT 'timed_out' AS output, order_partition, order_offset, user_id, order_id, order_ts
+FROM s WHERE status = 'timed_out'
+"""
+
+
+def _order_pay_stream_sql() -> str:
+    from ..plans.orders import ORDER_PATTERN_STATUS_SQL, PARSED_ORDERS_SQL
+
+    return ORDER_PAY_STREAM_SQL.format(status=ORDER_PATTERN_STATUS_SQL, events=PARSED_ORDERS_SQL)
+
+
+ORDER_PAY_STREAM_SQL = _order_pay_stream_sql()

@@ -210,3 +210,17 @@ def test_cells_overwrite_delete_and_put_after_delete(spark):
     assert by(cells.cell_delete_rows(spark, base), "row_key") == [("r1",)] * 3
     wide = {r["row_key"]: r["cells"] for r in cells.cell_wide_rows(spark, base).collect()}
     assert wide["r1"] == {"info:name": "b", "stats:age": "3"}
+
+
+def test_csv_table_ignores_extra_fields(spark, tmp_out):
+    from eventide.sources.tables import SENSOR_READINGS
+    from eventide.sources.text import read_csv_table
+
+    path = f"{tmp_out}/sensor.txt"
+    with open(path, "w") as fh:
+        fh.write("sensor_1,1547718199,35.8,35\nsensor_6,1547718201,15.4\n")
+    schema = SENSOR_READINGS[1:4]
+    df = read_csv_table(spark, path, schema, view="sensor_csv")
+    assert by(spark.sql("SELECT id, temperature FROM sensor_csv"), "id", "temperature") == \
+        [("sensor_1", 35.8), ("sensor_6", 15.4)]
+    assert df.columns == ["id", "epoch_s", "temperature"]

@@ -3,30 +3,40 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from eventide.plans import sensors
+from eventide.plans import logins, orders, sensors
 from eventide.sources.tables import stream_folder
-from eventide.streaming import keyed, traffic
+from eventide.streaming import jobs, keyed, sequences, traffic
 
 from . import oracle
 
 
-def land_chunks(table: str, scale: str, n_chunks: int) -> tuple[str, list[str]]:
-    """Split a feed by seq into ``n_chunks`` files, returned in arrival order."""
+def land_chunks(table: str, scale: str, n_chunks: int, by: str = "seq") -> tuple[str, list[str]]:
+    """Split a feed by its arrival column into ``n_chunks`` files, in arrival order."""
     src = pq.read_table(os.path.join(oracle.data_dir(scale), f"{table}.parquet"))
-    src = src.sort_by("seq")
+    if by == "progress":
+        # A topic consumer moves through all partitions together: order each
+        # partition by offset and cut by the largest producer time read so far.
+        pdf = src.to_pandas().sort_values(["partition", "offset"])
+        pdf["progress"] = pdf.groupby("partition")["ts"].cummax().astype("int64")
+        src = pa.Table.from_pandas(pdf, preserve_index=False)
+    src = src.sort_by(by)
     staging = tempfile.mkdtemp(prefix="eventide-staging-")
-    seqs = src.column("seq").to_pylist()
+    seqs = src.column(by).to_pylist()
     bounds = [seqs[len(seqs) * i // n_chunks] for i in range(n_chunks)] + [seqs[-1] + 1]
     files = []
     for i in range(n_chunks):
-        mask = pc.and_(pc.greater_equal(src.column("seq"), bounds[i]),
-                       pc.less(src.column("seq"), bounds[i + 1]))
+        mask = pc.and_(pc.greater_equal(src.column(by), bounds[i]),
+                       pc.less(src.column(by), bounds[i + 1]))
         path = os.path.join(staging, f"part-{i:03d}.parquet")
-        pq.write_table(src.filter(mask), path)
+        chunk = src.filter(mask)
+        if "progress" in chunk.column_names:
+            chunk = chunk.drop_columns(["progress"])
+        pq.write_table(chunk, path)
         files.append(path)
     return tempfile.mkdtemp(prefix="eventide-landing-"), files
 
@@ -94,3 +104,43 @@ def test_upsert_and_landing_are_idempotent_across_restart(spark):
     got = keyed.latest_snapshot(spark, f"{work}/sensor_temp").select("id", "temperature", "seq")
     con = oracle.duck(oracle.data_dir("odd"))
     oracle.assert_matches(got, con, sensors.SENSOR_LATEST_UPSERT_SQL)
+
+
+def replay_twice(spark, table, scale, n_chunks, start, by="seq"):
+    """Deliver the first chunks, run ``start``, deliver the rest, run it again."""
+    landing, files = land_chunks(table, scale, n_chunks, by)
+    work = tempfile.mkdtemp(prefix="eventide-work-")
+    deliver(landing, files, 0, n_chunks // 2)
+    start(stream_folder(spark, landing, table, 1), work)
+    deliver(landing, files, n_chunks // 2, n_chunks)
+    start(stream_folder(spark, landing, table, 1), work)
+    return work
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_login_alerts_stream_across_batches(spark, scale):
+    work = replay_twice(spark, "login_events", scale, 4, lambda s, w: sequences.login_alert_stream(
+        s, f"{w}/alerts", f"{w}/ckpt"))
+    got = sequences.login_alerts_result(spark, f"{work}/alerts", f"{work}/ckpt")
+    oracle.assert_matches(got, oracle.duck(oracle.data_dir(scale)), logins.LOGIN_FAIL_ALERTS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_rising_alerts_stream_across_batches(spark, scale):
+    work = replay_twice(spark, "sensor_readings", scale, 4, lambda s, w: (
+        sequences.rising_alert_stream(s, f"{w}/alerts", f"{w}/ckpt")))
+    got = sequences.rising_alerts_result(spark, f"{work}/alerts", f"{work}/ckpt")
+    want = sensors.sensor_rising_alerts(spark, oracle.data_dir(scale))
+    assert oracle.spark_rows(got) == oracle.spark_rows(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_order_pay_stream_across_batches(spark, scale):
+    def start(stream, work):
+        decoded = orders.decode_order_messages(stream)
+        events = decoded.where("reason IS NULL").select(*orders.EVENT_FIELDS)
+        sequences.order_pay_stream(events, f"{work}/out", f"{work}/ckpt")
+
+    work = replay_twice(spark, "order_messages", scale, 4, start, by="progress")
+    got = sequences.order_pay_result(spark, f"{work}/out", f"{work}/ckpt")
+    oracle.assert_matches(got, oracle.duck(oracle.data_dir(scale)), jobs.ORDER_PAY_STREAM_SQL)
