@@ -6,11 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int | None = None
+def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int | None = None,
+                  spark: SparkSession | None = None, idle_batches: bool = True
                   ) -> StreamingQuery:
-    """Process everything available now, then stop (a bounded replay)."""
-    query = (writer.option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    """Process everything available now, then stop (a bounded replay).
+
+    ``idle_batches=False`` skips the extra micro-batch Spark runs only to
+    advance the watermark and fire timers; use it when the caller finishes
+    the remaining state itself at the end of a replay.
+    """
+    conf_key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = None
+    if not idle_batches and spark is not None:
+        previous = spark.conf.get(conf_key)
+        spark.conf.set(conf_key, "false")
+    try:
+        query = (writer.option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    finally:
+        if previous is not None:
+            spark.conf.set(conf_key, previous)
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()

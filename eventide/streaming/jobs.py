@@ -78,7 +78,7 @@ def login_fail_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
     work = _work(spark, "login_alerts_stream")
     sequences.login_alert_stream(stream_table(spark, base_dir, "login_events"),
-                                 f"{work}/alerts", f"{work}/checkpoint")
+                                 f"{work}/alerts", f"{work}/checkpoint", idle_batches=False)
     return sequences.login_alerts_result(spark, f"{work}/alerts", f"{work}/checkpoint")
 
 
@@ -99,7 +99,7 @@ def order_pay_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         .writeStream.format("parquet").option("path", f"{work}/quarantine").outputMode("append"),
         f"{work}/quarantine_checkpoint")
     events = decoded.where(F.col("reason").isNull()).select(*EVENT_FIELDS)
-    sequences.order_pay_stream(events, f"{work}/out", f"{work}/checkpoint")
+    sequences.order_pay_stream(events, f"{work}/out", f"{work}/checkpoint", idle_batches=False)
     return sequences.order_pay_result(spark, f"{work}/out", f"{work}/checkpoint")
 
 
@@ -110,7 +110,7 @@ def sensor_rising_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame
 
     work = _work(spark, "rising_alerts_stream")
     sequences.rising_alert_stream(stream_table(spark, base_dir, "sensor_readings"),
-                                  f"{work}/alerts", f"{work}/checkpoint")
+                                  f"{work}/alerts", f"{work}/checkpoint", idle_batches=False)
     return sequences.rising_alerts_result(spark, f"{work}/alerts", f"{work}/checkpoint")
 
 

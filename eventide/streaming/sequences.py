@@ -80,20 +80,22 @@ def _login_step(n: int, within_us: int):
             else ([], [])
         if not state.hasTimedOut:
             for pdf in batches:
-                buffer += pdf[["seq", "ts_us", "ip", "outcome"]].astype(object) \
-                    .where(pdf[["seq", "ts_us", "ip", "outcome"]].notna(), None).values.tolist()
+                buffer += [list(r) for r in zip(pdf["seq"].tolist(), pdf["ts_us"].tolist(),
+                                                 pdf["ip"].tolist(), pdf["outcome"].tolist())]
         wm = wm_us(state)
         released = [r for r in buffer if r[1] <= wm]
         buffer = [r for r in buffer if r[1] > wm]
         alerts, tail = fold(key[0], tail, released)
         state.update((json.dumps(buffer), json.dumps(tail)))
         next_timeout(state, min((r[1] for r in buffer), default=None))
-        yield pd.DataFrame(alerts, columns=columns)
+        if alerts:
+            yield pd.DataFrame(alerts, columns=columns)
     return step
 
 
 def login_alert_stream(logins: DataFrame, sink_path: str, checkpoint: str, n: int = 3,
-                       within: str = "3 seconds", disorder: str = "2 minutes") -> None:
+                       within: str = "3 seconds", disorder: str = "2 minutes",
+                       idle_batches: bool = True) -> None:
     """Failed-login alerts; each alert is appended once to the file sink."""
     rows = (logins.withWatermark("ts", disorder).dropDuplicatesWithinWatermark(["seq"])
             .select("user_id", "seq", F.unix_micros("ts").alias("ts_us"), "ip", "outcome", "ts"))
@@ -101,7 +103,8 @@ def login_alert_stream(logins: DataFrame, sink_path: str, checkpoint: str, n: in
         _login_step(n, duration_us(within)), LOGIN_OUT, LOGIN_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     run_available(alerts.writeStream.format("parquet").option("path", sink_path)
-                  .outputMode("append"), checkpoint)
+                  .outputMode("append"), checkpoint, spark=logins.sparkSession,
+                  idle_batches=idle_batches)
 
 
 def flush_logins(spark: SparkSession, checkpoint: str, n: int = 3,
@@ -179,8 +182,7 @@ def _order_step(within_us: int):
             buffer, pending = [], None
         if not state.hasTimedOut:
             for pdf in batches:
-                part = pdf[event].astype(object).where(pdf[event].notna(), None)
-                buffer += part.values.tolist()
+                buffer += [list(r) for r in zip(*(pdf[c].tolist() for c in event))]
         wm = wm_us(state)
         released = [r for r in buffer if r[0] <= wm]
         buffer = [r for r in buffer if r[0] > wm]
@@ -188,12 +190,14 @@ def _order_step(within_us: int):
         state.update((json.dumps(buffer), json.dumps(pending)))
         wake = [r[0] for r in buffer] + ([pending[0] + within_us] if pending else [])
         next_timeout(state, min(wake, default=None))
-        yield pd.DataFrame(out, columns=columns)
+        if out:
+            yield pd.DataFrame(out, columns=columns)
     return step
 
 
 def order_pay_stream(events: DataFrame, sink_path: str, checkpoint: str,
-                     within: str = "3 seconds", disorder: str = "1 minute") -> None:
+                     within: str = "3 seconds", disorder: str = "1 minute",
+                     idle_batches: bool = True) -> None:
     """Matched pays and timed-out orders, written as two outputs (``output=``)."""
     rows = (events.withWatermark("ts", disorder)
             .dropDuplicatesWithinWatermark(["partition", "offset"])
@@ -203,7 +207,8 @@ def order_pay_stream(events: DataFrame, sink_path: str, checkpoint: str,
         _order_step(duration_us(within)), ORDER_OUT, ORDER_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     run_available(out.writeStream.format("parquet").option("path", sink_path)
-                  .partitionBy("output").outputMode("append"), checkpoint)
+                  .partitionBy("output").outputMode("append"), checkpoint,
+                  spark=events.sparkSession, idle_batches=idle_batches)
 
 
 def flush_orders(spark: SparkSession, checkpoint: str, within: str = "3 seconds") -> DataFrame:
@@ -226,7 +231,7 @@ def flush_orders(spark: SparkSession, checkpoint: str, within: str = "3 seconds"
 
 
 def order_pay_result(spark: SparkSession, sink_path: str, checkpoint: str) -> DataFrame:
-    sink = spark.read.parquet(sink_path).select(*ORDER_OUT.fieldNames())
+    sink = spark.read.schema(ORDER_OUT).parquet(sink_path).select(*ORDER_OUT.fieldNames())
     out = sink.unionByName(flush_orders(spark, checkpoint))
     return out.select("output", "partition", "offset", "user_id", "order_id",
                       F.timestamp_micros("ts_us").alias("ts"))
@@ -272,10 +277,13 @@ def _rising_step(duration: int):
                 out.append((key[0], st[3], st[4], st[5]))
                 st[2] = False
         else:
-            pdf = pd.concat(list(batches)).sort_values("seq")
+            rows = []
+            for pdf in batches:
+                rows += zip(pdf["seq"].tolist(), pdf["epoch_s"].tolist(),
+                            pdf["temperature"].tolist())
+            rows.sort()
             if st[0] is not None:
-                pdf = pdf[pdf["seq"] > st[0]]
-            rows = zip(pdf["seq"].tolist(), pdf["epoch_s"].tolist(), pdf["temperature"].tolist())
+                rows = [r for r in rows if r[0] > st[0]]
             out = fold(key[0], st, rows)
         if st[2] and st[5] * 1_000_000 <= wm_us(state):
             out.append((key[0], st[3], st[4], st[5]))
@@ -283,12 +291,14 @@ def _rising_step(duration: int):
         state.update(tuple(st))
         if st[2]:
             next_timeout(state, st[5] * 1_000_000 - 1000)
-        yield pd.DataFrame(out, columns=columns)
+        if out:
+            yield pd.DataFrame(out, columns=columns)
     return step
 
 
 def rising_alert_stream(readings: DataFrame, sink_path: str, checkpoint: str,
-                        duration: int = 10, disorder: str = "10 minutes") -> None:
+                        duration: int = 10, disorder: str = "10 minutes",
+                        idle_batches: bool = True) -> None:
     """Rising alerts; an open run fires when a reading reaches its deadline or
     by timer once the watermark passes it."""
     rows = (readings.where(F.col("temperature").isNotNull())
@@ -299,7 +309,8 @@ def rising_alert_stream(readings: DataFrame, sink_path: str, checkpoint: str,
         _rising_step(duration), RISING_OUT, RISING_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     run_available(out.writeStream.format("parquet").option("path", sink_path)
-                  .outputMode("append"), checkpoint)
+                  .outputMode("append"), checkpoint, spark=readings.sparkSession,
+                  idle_batches=idle_batches)
 
 
 def flush_rising(spark: SparkSession, checkpoint: str) -> DataFrame:
