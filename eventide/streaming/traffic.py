@@ -12,7 +12,8 @@ from ..plans.access_log import parse_access_lines
 from ..session import new_work_dir, use_utc
 from ..sources.tables import stream_table
 from .common import run_available
-from .windows import LateAwareWindows, exploded_windows, kept_in_window, to_timestamp_col
+from .windows import (LateAwareWindows, expand_kept, exploded_windows, first_kept_window,
+                      kept_in_window, to_timestamp_col)
 
 def TOP_COUNTS(key_type: T.DataType) -> T.StructType:
     """Partial counts per window and key."""
@@ -39,8 +40,10 @@ def _ranker(key: str, n: int):
 def _counter(size: str, slide: str, delay_us: int, where=None):
     def contribute(seen: DataFrame) -> DataFrame:
         rows = seen if where is None else seen.where(where)
-        w = exploded_windows(rows, size, slide).where(kept_in_window(delay_us))
-        return w.groupBy("window_end_us", "key").agg(F.count(F.lit(1)).alias("cnt"))
+        marked = first_kept_window(rows, size, slide, delay_us)
+        grouped = marked.groupBy("_pane", "_j0", "key").agg(F.count(F.lit(1)).alias("cnt"))
+        w = expand_kept(grouped, size, slide)
+        return w.groupBy("window_end_us", "key").agg(F.sum("cnt").alias("cnt"))
     return contribute
 
 
@@ -123,8 +126,9 @@ def unique_visitors_stream_job(spark: SparkSession, work: str) -> LateAwareWindo
     once an earlier arrival reached its window's end)."""
     def contribute(seen: DataFrame) -> DataFrame:
         pv = seen.where(F.col("behavior") == "pv")
-        w = exploded_windows(pv, "1 hour", None).where(kept_in_window(0))
-        return w.select("window_end_us", "user_id").distinct()
+        marked = first_kept_window(pv, "1 hour", None, 0)
+        grouped = marked.select("_pane", "_j0", "user_id").distinct()
+        return expand_kept(grouped, "1 hour", None).select("window_end_us", "user_id").distinct()
 
     def finalize(contrib: DataFrame) -> DataFrame:
         out = contrib.groupBy("window_end_us").agg(F.countDistinct("user_id").alias("uv"))

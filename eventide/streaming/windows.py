@@ -93,6 +93,13 @@ class LateAwareWindows:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delay_us = duration_us(self.delay)
         m0 = self._m_before(batch_id)
+        batch = batch.persist()
+        try:
+            self._process(batch, batch_id, m0, delay_us)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int, m0: int | None, delay_us: int) -> None:
         rows = self.rows(batch).withColumn("_t", self.event_us(batch))
         scanned = ordered_scan(rows, [], [self.arrival],
                                [Scan("_m_in", "max", F.col("_t"), inclusive=False)])
@@ -127,6 +134,33 @@ class LateAwareWindows:
         return read_batches(self.spark, self.out_root, schema)
 
 
+def first_kept_window(rows: DataFrame, size: str, slide: str | None, delay_us: int) -> DataFrame:
+    """Add ``_pane`` and ``_j0``: the row lies in windows ending at
+    ``(_pane + j) * slide`` for j = 1 .. size/slide, and is kept in those with
+    j >= _j0 (window ends rise while the row's ``_m`` is fixed).
+    """
+    size_us = duration_us(size)
+    slide_us = duration_us(slide) if slide else size_us
+    t = F.col("_t")
+    pane = F.call_function("div", t - F.pmod(t, F.lit(slide_us)), F.lit(slide_us))
+    lim = F.col("_m") - F.lit(delay_us)
+    lim_pane = F.call_function("div", lim - F.pmod(lim, F.lit(slide_us)), F.lit(slide_us))
+    j0 = F.when(F.col("_m").isNull(), F.lit(1)).otherwise(
+        F.greatest(F.lit(1), lim_pane - pane + 1))
+    return rows.withColumn("_pane", pane).withColumn("_j0", j0.cast("long"))
+
+
+def expand_kept(grouped: DataFrame, size: str, slide: str | None) -> DataFrame:
+    """Expand (``_pane``, ``_j0``) groups into their kept ``window_end_us``."""
+    size_us = duration_us(size)
+    slide_us = duration_us(slide) if slide else size_us
+    per = size_us // slide_us
+    kept = grouped.where(F.col("_j0") <= per)
+    ends = F.sequence((F.col("_pane") + F.col("_j0")) * F.lit(slide_us),
+                      (F.col("_pane") + per) * F.lit(slide_us), F.lit(slide_us))
+    return kept.withColumn("window_end_us", F.explode(ends)).drop("_pane", "_j0")
+
+
 def exploded_windows(rows: DataFrame, size: str, slide: str | None) -> DataFrame:
     """Each row once per sliding window, with ``window_end_us``."""
     size_us = duration_us(size)

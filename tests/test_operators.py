@@ -84,3 +84,24 @@ def test_redistribute_keeps_rows(spark, hot, how):
         assert parts.select("p").distinct().count() == 1
     if how == "hash":
         assert parts.groupBy("id").agg(F.countDistinct("p").alias("k")).where("k > 1").count() == 0
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_pruned_top_n_equals_full_ranking(spark, seed):
+    import random
+
+    from eventide.operators.topk import pruned_sliding_top_n, sliding_top_n
+
+    rng = random.Random(seed)
+    rows = []
+    for i in range(4000):
+        t = rng.randrange(0, 6 * 3600)
+        r = rng.random()
+        # One hot key, a few popular keys with many ties, and a long tail.
+        key = 0 if r < 0.1 else (rng.randrange(1, 8) if r < 0.4 else rng.randrange(8, 3000))
+        rows.append((i, key, t))
+    df = spark.createDataFrame(rows, "seq long, key long, t long") \
+        .withColumn("ts", F.timestamp_seconds("t"))
+    full = sliding_top_n(df, "key", "ts", "1 hour", "5 minutes", 5)
+    pruned = pruned_sliding_top_n(df, "key", "ts", "1 hour", "5 minutes", 5)
+    assert oracle.spark_rows(pruned) == oracle.spark_rows(full)
