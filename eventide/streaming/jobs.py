@@ -133,3 +133,15 @@ def _order_pay_stream_sql() -> str:
 
 
 ORDER_PAY_STREAM_SQL = _order_pay_stream_sql()
+
+
+def sensor_tumbling_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings per sensor per 15-second window of processing time.
+
+    The replay stamps readings with the clock as they are processed, so the
+    windows depend on when the job runs; only the total per sensor is fixed.
+    """
+    work = _work(spark, "tumbling_count_stream")
+    keyed.tumbling_count_by_clock(stream_table(spark, base_dir, "sensor_readings"),
+                                  f"{work}/counts", f"{work}/checkpoint")
+    return keyed.latest_snapshot(spark, f"{work}/counts").select("id", "window_end", "cnt")

@@ -179,3 +179,24 @@ def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
                 if s.getPath().getName().startswith("v=")]
     return spark.read.parquet(f"{table}/v={max(versions)}")
 
+
+
+def tumbling_count_by_clock(readings: DataFrame, table: str, checkpoint: str,
+                            size: str = "15 seconds") -> None:
+    """Readings per sensor per window of processing time, counted incrementally.
+
+    Each reading is stamped with the clock when its micro-batch runs; the
+    aggregation state keeps one running count per (sensor, window), and
+    update mode hands the changed counts to a snapshot merge, so the table
+    is current after every micro-batch, including the last window.
+    """
+    spark = readings.sparkSession
+    stamped = readings.dropDuplicates(["seq"]).withColumn("arrival", F.current_timestamp())
+    counts = (stamped.groupBy(F.window("arrival", size).alias("w"), "id")
+              .agg(F.count(F.lit(1)).alias("cnt"))
+              .select("id", F.col("w.end").alias("window_end"), "cnt"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        _merge_snapshot(spark, batch, table, batch_id, ["id", "window_end"], "cnt")
+
+    run_available(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)

@@ -261,3 +261,49 @@ FROM c QUALIFY rnk <= 5
 
 
 HOT_PAGES_STREAM_SQL = _hot_pages_stream_sql()
+
+
+PV_CONTRIB = T.StructType([T.StructField("window_end_us", T.LongType()),
+                           T.StructField("cnt", T.LongType())])
+PV_RESULT = T.StructType([T.StructField("label", T.StringType()),
+                          T.StructField("window_end", T.TimestampType()),
+                          T.StructField("cnt", T.LongType())])
+
+
+def page_views_stream_job(spark: SparkSession, work: str) -> LateAwareWindows:
+    """Page views per hour, assuming ascending time: a view is left out once an
+    earlier arrival has reached its hour's end."""
+    def contribute(seen: DataFrame) -> DataFrame:
+        pv = seen.where(F.col("behavior") == "pv")
+        kept = exploded_windows(pv, "1 hour", None).where(kept_in_window(0))
+        return kept.groupBy("window_end_us").agg(F.count(F.lit(1)).alias("cnt"))
+
+    def finalize(contrib: DataFrame) -> DataFrame:
+        out = contrib.groupBy("window_end_us").agg(F.sum("cnt").cast("long").alias("cnt"))
+        return out.select(F.lit("pv").alias("label"),
+                          to_timestamp_col("window_end_us").alias("window_end"), "cnt")
+
+    return LateAwareWindows(
+        spark, work, event_us=lambda df: F.col("epoch_s") * F.lit(1_000_000),
+        rows=lambda df: df.dropDuplicates(["seq"]).select("seq", "epoch_s", "behavior"),
+        contribute=contribute, contrib_schema=PV_CONTRIB, finalize=finalize, delay=0)
+
+
+def page_views_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final hourly page views of the behavior feed replayed as a stream."""
+    use_utc(spark)
+    job = page_views_stream_job(spark, new_work_dir(spark, "page_views_stream"))
+    job.run(stream_table(spark, base_dir, "behavior_log"))
+    job.finish()
+    return job.result(PV_RESULT)
+
+
+PAGE_VIEWS_STREAM_SQL = """
+WITH b AS (SELECT DISTINCT * FROM behavior_log),
+m AS (SELECT *, max(epoch_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+      FROM b)
+SELECT 'pv' AS label, make_timestamp((epoch_s // 3600 + 1) * 3600 * 1000000) AS window_end,
+       count(*) AS cnt
+FROM m WHERE behavior = 'pv' AND (m IS NULL OR m < (epoch_s // 3600 + 1) * 3600)
+GROUP BY ALL
+"""

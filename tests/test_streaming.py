@@ -144,3 +144,12 @@ def test_order_pay_stream_across_batches(spark, scale):
     work = replay_twice(spark, "order_messages", scale, 4, start, by="progress")
     got = sequences.order_pay_result(spark, f"{work}/out", f"{work}/ckpt")
     oracle.assert_matches(got, oracle.duck(oracle.data_dir(scale)), jobs.ORDER_PAY_STREAM_SQL)
+
+
+def test_clock_windows_count_every_reading(spark):
+    from pyspark.sql import functions as F
+
+    got = jobs.sensor_tumbling_count(spark, oracle.data_dir("odd"))
+    per_sensor = dict(got.groupBy("id").agg(F.sum("cnt").alias("n")).collect())
+    want = dict(sensors.readings(spark, oracle.data_dir("odd")).groupBy("id").count().collect())
+    assert per_sensor == want
