@@ -42,6 +42,24 @@ def sliding_top_n(df: DataFrame, key: str, ts: str | Column, size: str, slide: s
     return top.select("window_end", "rnk", key, "cnt")
 
 
+# Inputs estimated above this size take the pruned plan; below it the extra
+# stages of the pruning cost more than expanding every pane.
+PRUNE_ABOVE_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan's output (no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def ranked_sliding_top_n(df: DataFrame, key: str, ts: str | Column, size: str, slide: str,
+                         n: int) -> DataFrame:
+    """Top ``n`` per sliding window, pruning the long tail on large inputs."""
+    if estimated_bytes(df) > PRUNE_ABOVE_BYTES:
+        return pruned_sliding_top_n(df, key, ts, size, slide, n)
+    return sliding_top_n(df, key, ts, size, slide, n)
+
+
 def pruned_sliding_top_n(df: DataFrame, key: str, ts: str | Column, size: str, slide: str,
                          n: int) -> DataFrame:
     """:func:`sliding_top_n` that skips the long tail before expanding windows.
@@ -99,6 +117,7 @@ def top_n_from_panes(panes: DataFrame, key: str, per: int, n: int, prune: bool =
         return F.call_function("div", c, F.lit(per))
 
     blocks = panes.groupBy(block_of(F.col("_pane")).alias("_b"), key).agg(F.sum("_n").alias("_h"))
+    # At most n keys per block of event time: bounded by the time span.
     heavy = top_n_per(blocks, ["_b"], [F.col("_h").desc(), F.col(key).asc()], n, "_r") \
         .select(key).distinct()
     heavy_counts = _expand_panes(panes.join(F.broadcast(heavy), key, "left_semi"), key, per)

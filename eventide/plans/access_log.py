@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.times import duration_us, from_micros, parse_log_time
 from ..operators.dedupe import once_per
 from ..operators.lateness import with_max_seen
-from ..operators.topk import pruned_sliding_top_n
+from ..operators.topk import ranked_sliding_top_n
 from ..operators.windows import window_end_of
 from ..session import use_utc
 from ..sources.tables import read_table
@@ -82,7 +82,7 @@ def hot_pages(requests: DataFrame, size: str = PAGE_WINDOW, slide: str = PAGE_SL
     """The ``n`` most requested urls per sliding window (method compared exactly)."""
     if method is not None:
         requests = requests.where(F.col("method") == method)
-    return pruned_sliding_top_n(requests.select("url", "ts"), "url", "ts", size, slide, n)
+    return ranked_sliding_top_n(requests.select("url", "ts"), "url", "ts", size, slide, n)
 
 
 def hot_pages_top5(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from ..functions.records import csv_line
 from ..functions.times import epoch_seconds
 from ..operators.dedupe import once_per
 from ..operators.running import Scan, ordered_scan
-from ..operators.topk import pruned_sliding_top_n
+from ..operators.topk import ranked_sliding_top_n
 from ..operators.windows import sliding_count, tumbling_count, window_end_of
 from ..session import use_utc
 from ..sources.tables import read_table
@@ -94,7 +94,7 @@ def hot_items(views: DataFrame, key: str, size: str = HOUR, slide: str = FIVE_MI
     ``views`` holds one row per view with ``key`` and ``epoch_s``. Ties go
     to the smaller key.
     """
-    return pruned_sliding_top_n(views, key, epoch_seconds("epoch_s"), size, slide, n)
+    return ranked_sliding_top_n(views, key, epoch_seconds("epoch_s"), size, slide, n)
 
 
 def hot_items_top5(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
@@ -173,7 +173,10 @@ def page_views_running(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def visitor_rows(spark: SparkSession, base_dir: str, size: str = HOUR) -> DataFrame:
-    """(window_end, user_id) of every page view; copies are harmless here."""
+    """(window_end, user_id) of every page view.
+
+    Distinct counts ignore copies, so no deduplication pass is needed.
+    """
     df = behavior_rows(spark, base_dir).where(F.col("behavior") == "pv")
     return df.select(window_end_of(epoch_seconds("epoch_s"), size).alias("window_end"),
                      "user_id")

@@ -7,7 +7,7 @@ compared verbatim, so case and white space matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.times import epoch_seconds
@@ -26,15 +26,22 @@ DELAY = "2 seconds"
 LATENESS = "60 seconds"
 
 
-def readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per distinct delivery."""
+def readings(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
+    """One row per distinct delivery, optionally only those matching ``where``.
+
+    Copies of a delivery are identical, so the filter is applied before the
+    deduplication, where it reaches the parquet scan.
+    """
     use_utc(spark)
-    return once_per(read_table(spark, base_dir, "sensor_readings"), "seq")
+    df = read_table(spark, base_dir, "sensor_readings")
+    if where is not None:
+        df = df.where(where)
+    return once_per(df, "seq")
 
 
 def valued(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct readings that carry a temperature."""
-    return readings(spark, base_dir).where(F.col("temperature").isNotNull())
+    return readings(spark, base_dir, F.col("temperature").isNotNull())
 
 
 # --- batch aggregates -------------------------------------------------------
@@ -247,13 +254,15 @@ def sensor_warning_merge(spark: SparkSession, base_dir: str, limit: float = HIGH
 
 def sensor_select(spark: SparkSession, base_dir: str, target: str = "sensor_1") -> DataFrame:
     """Readings of one sensor, relational form."""
-    df = readings(spark, base_dir)
-    return df.where(F.col("id") == F.lit(target)).select("seq", "id", "temperature")
+    df = readings(spark, base_dir, F.col("id") == F.lit(target))
+    return df.select("seq", "id", "temperature")
 
 
 SELECT_STATEMENT = """
 SELECT DISTINCT seq, id, temperature FROM {view} WHERE id = '{target}'
 """
+# DISTINCT over all selected columns runs after the WHERE, so the filter
+# reaches the scan; copies of a delivery are identical rows.
 
 
 def sensor_select_sql(spark: SparkSession, base_dir: str, target: str = "sensor_1",

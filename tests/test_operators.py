@@ -105,3 +105,17 @@ def test_pruned_top_n_equals_full_ranking(spark, seed):
     full = sliding_top_n(df, "key", "ts", "1 hour", "5 minutes", 5)
     pruned = pruned_sliding_top_n(df, "key", "ts", "1 hour", "5 minutes", 5)
     assert oracle.spark_rows(pruned) == oracle.spark_rows(full)
+
+
+def test_large_inputs_take_the_pruned_plan(spark, monkeypatch):
+    import eventide.operators.topk as topk
+
+    df = spark.range(100).select(F.col("id").alias("key"),
+                                 F.timestamp_seconds(F.col("id") * 60).alias("ts"))
+    assert topk.estimated_bytes(df) > 0
+    small = topk.ranked_sliding_top_n(df, "key", "ts", "1 hour", "5 minutes", 5)
+    monkeypatch.setattr(topk, "PRUNE_ABOVE_BYTES", 0)
+    large = topk.ranked_sliding_top_n(df, "key", "ts", "1 hour", "5 minutes", 5)
+    assert "_h_prev" not in str(small._jdf.queryExecution().analyzed())
+    assert "_h_prev" in str(large._jdf.queryExecution().analyzed())
+    assert oracle.spark_rows(small) == oracle.spark_rows(large)
