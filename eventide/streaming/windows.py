@@ -13,8 +13,10 @@ micro-batches. Each micro-batch (``foreachBatch``):
 3. keeps each (row, window) pair unless ``m >= window_end + delay`` and
    writes the batch's partial aggregates ("contributions") per window;
 4. finalizes the windows that no later row can enter any more --
-   ``window_end + delay <= M``, the new largest event time -- from the
-   contributions of all batches, and writes them as this batch's output.
+   ``window_end + delay <= M``, the new largest event time -- from this
+   batch's contributions and those earlier batches stored, writes them as
+   this batch's output, and stores only the contributions of windows that
+   are still open.
 
 Everything a batch writes is keyed by its batch id and derived only from
 earlier batches, so a batch replayed after a failure rewrites identical
@@ -81,14 +83,28 @@ class LateAwareWindows:
         row = prog.where(F.col("batch_id") < batch_id).agg(F.max("m_after").alias("m")).first()
         return row["m"]
 
-    def _emit(self, lo_excl: int | None, hi_incl: int | None, target: str) -> None:
-        contrib = read_batches(self.spark, self.contrib_root, self.contrib_schema)
+    def _stored(self, before_batch: int | None) -> DataFrame:
+        """Contributions stored by batches before ``before_batch`` (all if None)."""
+        schema = T.StructType(self.contrib_schema.fields
+                              + [T.StructField("batch_id", T.LongType())])
+        stored = read_batches(self.spark, self.contrib_root, schema)
+        if before_batch is not None:
+            stored = stored.where(F.col("batch_id") < before_batch)
+        return stored.drop("batch_id")
+
+    @staticmethod
+    def _in_range(lo_excl: int | None, hi_incl: int | None):
         cond = F.lit(True)
         if lo_excl is not None:
             cond = cond & (F.col("window_end_us") > F.lit(lo_excl))
         if hi_incl is not None:
             cond = cond & (F.col("window_end_us") <= F.lit(hi_incl))
-        self.finalize(contrib.where(cond)).write.mode("overwrite").parquet(target)
+        return cond
+
+    def _emit(self, contrib: DataFrame, lo_excl: int | None, hi_incl: int | None,
+              target: str) -> None:
+        ready = contrib.where(self._in_range(lo_excl, hi_incl))
+        self.finalize(ready).write.mode("overwrite").parquet(target)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delay_us = duration_us(self.delay)
@@ -105,19 +121,26 @@ class LateAwareWindows:
                                [Scan("_m_in", "max", F.col("_t"), inclusive=False)])
         m = F.col("_m_in") if m0 is None else F.greatest(F.col("_m_in"), F.lit(m0))
         seen = scanned.withColumn("_m", m).persist()
+        contrib = None
         try:
             batch_max = seen.agg(F.max("_t").alias("t")).first()["t"]
             m_after = max(v for v in (m0, batch_max) if v is not None) \
                 if (m0 is not None or batch_max is not None) else None
-            write_batch(self.contribute(seen), self.contrib_root, batch_id)
+            contrib = self.contribute(seen).select(*self.contrib_schema.fieldNames()).persist()
+            hi = None if m_after is None else m_after - delay_us
+            if hi is not None:
+                lo = None if m0 is None else m0 - delay_us
+                ready = self._stored(batch_id).unionByName(contrib)
+                self._emit(ready, lo, hi, batch_path(self.out_root, batch_id))
+            still_open = contrib if hi is None else contrib.where(F.col("window_end_us") > hi)
+            write_batch(still_open, self.contrib_root, batch_id)
             if self.side_outputs:
                 for name, df in self.side_outputs(seen).items():
                     write_batch(df, f"{self.work}/{name}", batch_id)
         finally:
+            if contrib is not None:
+                contrib.unpersist()
             seen.unpersist()
-        if m_after is not None:
-            lo = None if m0 is None else m0 - delay_us
-            self._emit(lo, m_after - delay_us, batch_path(self.out_root, batch_id))
         progress = self.spark.createDataFrame([(batch_id, m0, m_after)], PROGRESS)
         write_batch(progress, self.progress_root, batch_id)
 
@@ -128,7 +151,7 @@ class LateAwareWindows:
         """End of input: emit the windows that are still open."""
         m = self._m_before(1 << 62)
         lo = None if m is None else m - duration_us(self.delay)
-        self._emit(lo, None, f"{self.out_root}/batch_id=final")
+        self._emit(self._stored(None), lo, None, f"{self.out_root}/batch_id=final")
 
     def result(self, schema: T.StructType) -> DataFrame:
         return read_batches(self.spark, self.out_root, schema)
