@@ -74,3 +74,22 @@ def apply_per_group(df: DataFrame, keys: list[str],
                     fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Whole groups to pandas and back; only for groups of bounded size."""
     return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
+def flat_map_rows(df: DataFrame, expand, alias: str = "item") -> DataFrame:
+    """Zero or more rows out per row in: ``expand`` maps a row's columns to an
+    array column, which is exploded (an empty array drops the row)."""
+    return df.withColumn(alias, F.explode(expand))
+
+
+def apply_window(df: DataFrame, keys: list[str], ts: str, size: str,
+                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Whole tumbling windows of a key to pandas (``window_end`` added first).
+
+    For window logic no built-in aggregate states; each window of a key must
+    fit one task.
+    """
+    from .windows import window_end_of
+
+    return (df.withColumn("window_end", window_end_of(ts, size))
+              .groupBy(*keys, "window_end").applyInPandas(fn, schema))

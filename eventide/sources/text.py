@@ -32,3 +32,10 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, view: s
     if view:
         df.createOrReplaceTempView(view)
     return df
+
+
+def print_labelled(df: DataFrame, label: str, n: int = 20) -> None:
+    """Print the first ``n`` rows with a label column in front (a debug sink)."""
+    from pyspark.sql import functions as F
+
+    df.select(F.lit(label).alias("label"), *df.columns).show(n, truncate=False)

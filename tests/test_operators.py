@@ -119,3 +119,32 @@ def test_large_inputs_take_the_pruned_plan(spark, monkeypatch):
     assert "_h_prev" not in str(small._jdf.queryExecution().analyzed())
     assert "_h_prev" in str(large._jdf.queryExecution().analyzed())
     assert oracle.spark_rows(small) == oracle.spark_rows(large)
+
+
+def test_retract_changelog_folds_to_final_aggregates(spark, hot):
+    from eventide.operators.changelog import retract_changelog, sql_query
+
+    log = retract_changelog(hot.where("id in ('sensor_1', 'sensor_2')"), "id", ["seq"],
+                            [Scan("cnt", "count"), Scan("s", "sum", F.col("temperature"))])
+    folded = (log.withColumn("sign", F.when(F.col("is_add"), 1).otherwise(-1))
+              .groupBy("id").agg(F.sum(F.col("sign") * F.col("cnt")).alias("cnt")))
+    final = sql_query(spark, "SELECT id, count(*) AS cnt FROM r WHERE id IN ('sensor_1', "
+                      "'sensor_2') GROUP BY id", r=hot)
+    assert oracle.spark_rows(folded) == oracle.spark_rows(final)
+
+
+def test_flat_map_and_window_apply(spark):
+    from eventide.operators.extend import apply_window, flat_map_rows
+
+    df = spark.createDataFrame([(1, "a b c", 0), (2, "", 10), (3, "d", 20)],
+                               "seq long, words string, t long") \
+        .withColumn("ts", F.timestamp_seconds("t"))
+    words = flat_map_rows(df.where("words <> ''"), F.split("words", " "), "word")
+    assert sorted(r["word"] for r in words.collect()) == ["a", "b", "c", "d"]
+
+    def first_seq(pdf):
+        return pdf.sort_values("seq").head(1)[["window_end", "seq"]]
+
+    per_window = apply_window(df, [], "ts", "15 seconds", first_seq,
+                              "window_end timestamp, seq long")
+    assert sorted(r["seq"] for r in per_window.collect()) == [1, 3]
