@@ -27,7 +27,7 @@ def ingest_order_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     work = _work(spark, "ingest_order_topic")
     keyed.land_topic(stream_table(spark, base_dir, "order_messages"), f"{work}/raw",
                      f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/raw")
+    return spark.read.parquet(f"{work}/raw").select("partition", "offset", "ts", "key", "value")
 
 
 def sensor_select_stream(spark: SparkSession, base_dir: str, target: str = "sensor_1") -> DataFrame:

@@ -1,7 +1,7 @@
 """Streams with per-key results: landing, selection, upserts, counts, jumps.
 
-These use Structured Streaming's own state: ``dropDuplicates`` keeps the
-delivery keys already seen (replays after a restart add nothing),
+These use Structured Streaming's own state: deduplication keeps only the
+newest delivery keys (feeds arrive in seq order, see ``once_per_arrival``),
 aggregations keep one row per key, and the jump detector keeps each
 sensor's last reading in ``applyInPandasWithState``.
 """
@@ -18,27 +18,52 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..plans.sensor_lines import parse_reading_lines
 from ..functions.records import sensor_record_text
-from .common import path_exists, run_available, write_batch
+from .common import once_per_arrival, path_exists, read_batches, run_available, write_batch
+
+
+LANDED = T.StructType([T.StructField("partition", T.IntegerType()),
+                       T.StructField("max_offset", T.LongType()),
+                       T.StructField("batch_id", T.LongType())])
 
 
 def land_topic(messages: DataFrame, table_path: str, checkpoint: str) -> None:
     """Append each (partition, offset) once to a raw parquet table.
 
-    Redelivered copies are dropped by the deduplication state; the file sink
-    commits each micro-batch exactly once, so a restart neither repeats nor
-    skips a message.
+    Offsets rise within a partition, so a redelivered copy repeats an offset
+    at or below the highest one already landed for its partition. Each
+    micro-batch drops its own copies, then every offset not above the
+    partition's landed high mark (one row per partition, kept beside the
+    table), and writes its rows and new high marks under its batch id; a
+    replayed batch rewrites the same folder, so nothing repeats or goes
+    missing across restarts.
     """
-    once = messages.dropDuplicates(["partition", "offset"])
-    writer = once.select("partition", "offset", "ts", "key", "value").writeStream \
-        .format("parquet").option("path", table_path).outputMode("append")
-    run_available(writer, checkpoint)
+    spark = messages.sparkSession
+    marks_root = f"{table_path}_high_marks"
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        marks = (read_batches(spark, marks_root, LANDED).where(F.col("batch_id") < batch_id)
+                 .groupBy("partition").agg(F.max("max_offset").alias("max_offset")))
+        # One row per topic partition: bounded by the topic's partition count.
+        fresh = (batch.dropDuplicates(["partition", "offset"])
+                 .join(F.broadcast(marks), "partition", "left")
+                 .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
+                 .select("partition", "offset", "ts", "key", "value")).persist()
+        try:
+            write_batch(fresh, table_path, batch_id)
+            new_marks = fresh.groupBy("partition").agg(F.max("offset").alias("max_offset")) \
+                .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            write_batch(new_marks.drop("batch_id"), marks_root, batch_id)
+        finally:
+            fresh.unpersist()
+
+    run_available(messages.writeStream.foreachBatch(land), checkpoint)
 
 
 def select_sensor(readings: DataFrame, sink_path: str, checkpoint: str,
                   target: str = "sensor_1") -> None:
     """Append one sensor's distinct readings to a folder sink."""
-    rows = (readings.where(F.col("id") == F.lit(target)).dropDuplicates(["seq"])
-            .select("seq", "id", "temperature"))
+    rows = once_per_arrival(readings.where(F.col("id") == F.lit(target))) \
+        .select("seq", "id", "temperature")
     run_available(rows.writeStream.format("parquet").option("path", sink_path)
                   .outputMode("append"), checkpoint)
 
@@ -73,7 +98,7 @@ def count_avg_stream(readings: DataFrame, table: str, checkpoint: str) -> None:
     sensor; update mode hands only changed sensors to the merge.
     """
     spark = readings.sparkSession
-    agg = (readings.dropDuplicates(["seq"]).groupBy("id")
+    agg = (once_per_arrival(readings).groupBy("id")
            .agg(F.count(F.lit(1)).alias("cnt"), F.sum("temperature").alias("_s"),
                 F.count("temperature").alias("_c")))
     out = agg.select("id", "cnt", (F.col("_s") / F.nullif(F.col("_c"), F.lit(0))).alias("avg_temp"))
@@ -91,7 +116,7 @@ def latest_upsert_stream(readings: DataFrame, table: str, checkpoint: str) -> No
     the row with the larger seq, an absolute rule rather than an increment.
     """
     spark = readings.sparkSession
-    last = (readings.where(F.col("temperature").isNotNull()).dropDuplicates(["seq"])
+    last = (once_per_arrival(readings.where(F.col("temperature").isNotNull()))
             .groupBy("id").agg(F.max(F.struct("seq", "temperature")).alias("_l"))
             .select("id", F.col("_l.temperature").alias("temperature"),
                     F.col("_l.seq").alias("seq")))
@@ -122,7 +147,7 @@ def relay_sensor_lines(lines: DataFrame, messages_root: str, quarantine_root: st
         finally:
             checked.unpersist()
 
-    run_available(lines.writeStream.foreachBatch(process), checkpoint)
+    run_available(once_per_arrival(lines).writeStream.foreachBatch(process), checkpoint)
 
 
 JUMP_OUTPUT = T.StructType([
@@ -137,7 +162,7 @@ JUMP_STATE = T.StructType([T.StructField("seq", T.LongType()),
 def _jump_step(threshold: float):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
              ) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches)).sort_values("seq")
+        rows = pd.concat(list(batches)).drop_duplicates("seq").sort_values("seq")
         prev_seq, prev_t = state.get if state.exists else (None, None)
         if prev_seq is not None:
             rows = rows[rows["seq"] > prev_seq]
@@ -162,8 +187,8 @@ def jump_alert_stream(readings: DataFrame, sink_path: str, checkpoint: str,
     with their predecessor (the state for the first one); the file sink and
     the checkpointed state make a restart neither lose nor repeat alerts.
     """
-    rows = (readings.where(F.col("temperature").isNotNull()).dropDuplicates(["seq"])
-            .select("id", "seq", "temperature"))
+    rows = once_per_arrival(readings.where(F.col("temperature").isNotNull())) \
+        .select("id", "seq", "temperature")
     alerts = rows.groupBy("id").applyInPandasWithState(
         _jump_step(threshold), JUMP_OUTPUT, JUMP_STATE, "append", GroupStateTimeout.NoTimeout)
     run_available(alerts.writeStream.format("parquet").option("path", sink_path)
@@ -191,7 +216,7 @@ def tumbling_count_by_clock(readings: DataFrame, table: str, checkpoint: str,
     is current after every micro-batch, including the last window.
     """
     spark = readings.sparkSession
-    stamped = readings.dropDuplicates(["seq"]).withColumn("arrival", F.current_timestamp())
+    stamped = once_per_arrival(readings).withColumn("arrival", F.current_timestamp())
     counts = (stamped.groupBy(F.window("arrival", size).alias("w"), "id")
               .agg(F.count(F.lit(1)).alias("cnt"))
               .select("id", F.col("w.end").alias("window_end"), "cnt"))

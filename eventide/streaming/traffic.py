@@ -11,7 +11,7 @@ from ..operators.topk import top_n_per
 from ..plans.access_log import parse_access_lines
 from ..session import new_work_dir, use_utc
 from ..sources.tables import stream_table
-from .common import run_available
+from .common import once_per_arrival, run_available
 from .windows import (LateAwareWindows, expand_kept, exploded_windows, first_kept_window,
                       kept_in_window, to_timestamp_col)
 
@@ -65,7 +65,7 @@ def hot_items_top5_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final hot-item rankings of the behavior feed replayed as a stream."""
     use_utc(spark)
     job = hot_items_stream_job(spark, new_work_dir(spark, "hot_items_stream"))
-    job.run(stream_table(spark, base_dir, "behavior_log").dropDuplicates(["seq"]))
+    job.run(once_per_arrival(stream_table(spark, base_dir, "behavior_log")))
     job.finish()
     return job.result(RANKED("item_id", T.LongType()))
 
@@ -109,7 +109,7 @@ def hot_pages_top5_stream(spark: SparkSession, base_dir: str) -> DataFrame:
                   .select("seq", "line", "reason").writeStream.format("parquet")
                   .option("path", f"{work}/quarantine").outputMode("append"))
     run_available(quarantine, f"{work}/quarantine_checkpoint")
-    job.run(lines)
+    job.run(once_per_arrival(lines))
     job.finish()
     return job.result(RANKED("url", T.StringType()))
 
@@ -144,7 +144,7 @@ def unique_visitors_stream_job(spark: SparkSession, work: str) -> LateAwareWindo
 def unique_visitors_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     job = unique_visitors_stream_job(spark, new_work_dir(spark, "unique_visitors_stream"))
-    job.run(stream_table(spark, base_dir, "behavior_log"))
+    job.run(once_per_arrival(stream_table(spark, base_dir, "behavior_log")))
     job.finish()
     return job.result(UV_RESULT)
 
@@ -196,7 +196,7 @@ def window_min_stream_job(spark: SparkSession, work: str, size: str = "15 second
 def sensor_window_min_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     job = window_min_stream_job(spark, new_work_dir(spark, "window_min_stream"))
-    job.run(stream_table(spark, base_dir, "sensor_readings"))
+    job.run(once_per_arrival(stream_table(spark, base_dir, "sensor_readings")))
     job.finish()
     return job.result(MIN_RESULT)
 
@@ -293,7 +293,7 @@ def page_views_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final hourly page views of the behavior feed replayed as a stream."""
     use_utc(spark)
     job = page_views_stream_job(spark, new_work_dir(spark, "page_views_stream"))
-    job.run(stream_table(spark, base_dir, "behavior_log"))
+    job.run(once_per_arrival(stream_table(spark, base_dir, "behavior_log")))
     job.finish()
     return job.result(PV_RESULT)
 

@@ -153,3 +153,19 @@ def test_clock_windows_count_every_reading(spark):
     per_sensor = dict(got.groupBy("id").agg(F.sum("cnt").alias("n")).collect())
     want = dict(sensors.readings(spark, oracle.data_dir("odd")).groupBy("id").count().collect())
     assert per_sensor == want
+
+
+def test_topic_landing_is_exactly_once_across_restart(spark):
+    landing, files = land_chunks("order_messages", "odd", 4, by="progress")
+    work = tempfile.mkdtemp(prefix="eventide-work-")
+    deliver(landing, files, 0, 2)
+    keyed.land_topic(stream_folder(spark, landing, "order_messages", 1), f"{work}/raw",
+                     f"{work}/ckpt")
+    # Redeliver an already landed file, as a broker does after a failover.
+    deliver(landing, files, 1, 4)
+    with open(files[1], "rb") as src, open(os.path.join(landing, "redelivered.parquet"), "wb") as dst:
+        dst.write(src.read())
+    keyed.land_topic(stream_folder(spark, landing, "order_messages", 1), f"{work}/raw",
+                     f"{work}/ckpt")
+    got = spark.read.parquet(f"{work}/raw").select("partition", "offset", "ts", "key", "value")
+    oracle.assert_matches(got, oracle.duck(oracle.data_dir("odd")), jobs.INGESTED_ORDER_TOPIC_SQL)
