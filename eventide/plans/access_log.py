@@ -70,9 +70,9 @@ def write_parsed_access_log(spark: SparkSession, base_dir: str, requests_path: s
     try:
         (checked.where(F.col("reason").isNull())
          .select("seq", "ip", "user_id", "ts", "method", "url")
-         .write.mode("overwrite").parquet(requests_path))
+         .write.mode("errorifexists").parquet(requests_path))
         (checked.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
-         .write.mode("overwrite").parquet(quarantine_path))
+         .write.mode("errorifexists").parquet(quarantine_path))
     finally:
         checked.unpersist()
 

@@ -180,13 +180,13 @@ def drop_cell_table(spark: SparkSession, name: str) -> bool:
 
 
 def load_cells(spark: SparkSession, name: str, cells: DataFrame, max_versions: int = 1) -> None:
-    """Overwrite a cell table with the newest ``max_versions`` versions per cell."""
+    """Append the newest ``max_versions`` versions of each cell to a (new) table."""
     from pyspark.sql import Window
 
     w = Window.partitionBy(*CELL).orderBy(F.col("version").desc())
     kept = cells.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_versions)
     kept.select("row_key", "qualifier", "version", "value", "family") \
-        .write.mode("overwrite").insertInto(name)
+        .write.mode("append").insertInto(name)
 
 
 def cell_table_admin(spark: SparkSession, base_dir: str, namespace: str = "cells",

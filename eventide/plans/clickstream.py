@@ -72,8 +72,8 @@ def write_validated_behavior(spark: SparkSession, base_dir: str, clean_path: str
         (checked.where(F.col("reason").isNull())
          .select("seq", "user_id", "item_id", "category_id", "behavior",
                  epoch_seconds("epoch_s").alias("ts"))
-         .write.mode("overwrite").parquet(clean_path))
-        checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+         .write.mode("errorifexists").parquet(clean_path))
+        checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
     finally:
         checked.unpersist()
 
@@ -135,7 +135,7 @@ def write_hot_items(spark: SparkSession, base_dir: str, out_path: str) -> None:
     """Write the ranked rows, one folder per day of window end."""
     (hot_items_top5(spark, base_dir)
      .withColumn("day", F.to_date("window_end"))
-     .write.mode("overwrite").partitionBy("day").parquet(out_path))
+     .write.mode("errorifexists").partitionBy("day").parquet(out_path))
 
 
 ITEM_COUNTS_STATEMENT = """

@@ -55,9 +55,9 @@ def write_parsed_sensor_lines(spark: SparkSession, base_dir: str, readings_path:
     checked = sensor_lines_checked(spark, base_dir).persist()
     try:
         (checked.where(F.col("reason").isNull()).select("seq", "id", "epoch_s", "temperature")
-         .write.mode("overwrite").parquet(readings_path))
+         .write.mode("errorifexists").parquet(readings_path))
         (checked.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
-         .write.mode("overwrite").parquet(quarantine_path))
+         .write.mode("errorifexists").parquet(quarantine_path))
     finally:
         checked.unpersist()
 

@@ -236,7 +236,7 @@ def sensor_route(spark: SparkSession, base_dir: str, limit: float = HIGH) -> Dat
 
 def write_routes(df: DataFrame, column: str, out_path: str) -> None:
     """Write each route to its own folder in one pass (``column=<value>``)."""
-    df.write.mode("overwrite").partitionBy(column).parquet(out_path)
+    df.write.mode("errorifexists").partitionBy(column).parquet(out_path)
 
 
 def sensor_warning_merge(spark: SparkSession, base_dir: str, limit: float = HIGH) -> DataFrame:
@@ -323,8 +323,8 @@ def write_lateness_outputs(spark: SparkSession, base_dir: str, classes_path: str
     """Write all classes, and the too-late rows to their side output."""
     classes = reading_lateness_classes(spark, base_dir).persist()
     try:
-        classes.write.mode("overwrite").parquet(classes_path)
-        classes.where(F.col("lateness") == "too_late").write.mode("overwrite").parquet(too_late_path)
+        classes.write.mode("errorifexists").parquet(classes_path)
+        classes.where(F.col("lateness") == "too_late").write.mode("errorifexists").parquet(too_late_path)
     finally:
         classes.unpersist()
 
@@ -386,7 +386,7 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, current_snapshot: str
     if current_snapshot is not None:
         merged = spark.read.parquet(current_snapshot).select("id", "temperature", "seq") \
             .unionByName(merged)
-    latest_per_sensor(merged).write.mode("overwrite").parquet(new_snapshot)
+    latest_per_sensor(merged).write.mode("errorifexists").parquet(new_snapshot)
     return spark.read.parquet(new_snapshot)
 
 

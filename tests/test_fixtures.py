@@ -224,3 +224,17 @@ def test_csv_table_ignores_extra_fields(spark, tmp_out):
     assert by(spark.sql("SELECT id, temperature FROM sensor_csv"), "id", "temperature") == \
         [("sensor_1", 35.8), ("sensor_6", 15.4)]
     assert df.columns == ["id", "epoch_s", "temperature"]
+
+
+def test_writers_split_outputs_and_never_overwrite(spark, tmp_out):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    base = sensor_feed(spark)
+    sensors.write_lateness_outputs(spark, base, f"{tmp_out}/classes", f"{tmp_out}/too_late")
+    assert spark.read.parquet(f"{tmp_out}/classes").count() == 16
+    routed = sensors.sensor_route(spark, base)
+    sensors.write_routes(routed, "route", f"{tmp_out}/routes")
+    assert {r["route"] for r in spark.read.parquet(f"{tmp_out}/routes").collect()} == {"high", "low"}
+    with pytest.raises(AnalysisException):
+        sensors.write_routes(routed, "route", f"{tmp_out}/routes")
