@@ -72,18 +72,20 @@ def _merge_snapshot(spark: SparkSession, updates: DataFrame, table: str, batch_i
                     keys: list[str], newer: str | None) -> None:
     """Merge one batch of per-key rows into the table's current snapshot.
 
-    The table keeps snapshots ``v=<batch_id>``; a pointer file is avoided by
-    always writing the full merged state of batch b from the state of the
-    last committed batch, so replaying batch b rewrites the same snapshot.
+    The table keeps snapshots ``v=<batch_id>``; batch b writes the full
+    merged state from the newest snapshot of an earlier batch, so replaying
+    batch b rewrites the same snapshot. A batch without rows writes nothing.
     ``newer`` names a column that decides between an old and a new row of a
     key (larger wins); without it the new row wins.
     """
     from pyspark.sql import Window
 
-    prev_root = f"{table}/v={batch_id - 1}"
+    if updates.isEmpty():
+        return
+    earlier = [v for v in _snapshot_versions(spark, table) if v < batch_id]
     merged = updates.withColumn("_new", F.lit(1))
-    if batch_id > 0 and path_exists(spark, prev_root):
-        prev = spark.read.parquet(prev_root).withColumn("_new", F.lit(0))
+    if earlier:
+        prev = spark.read.parquet(f"{table}/v={max(earlier)}").withColumn("_new", F.lit(0))
         merged = prev.unionByName(merged)
     order = [F.col(newer).desc()] if newer else []
     w = Window.partitionBy(*keys).orderBy(*order, F.col("_new").desc())
@@ -195,14 +197,21 @@ def jump_alert_stream(readings: DataFrame, sink_path: str, checkpoint: str,
                   .outputMode("append"), checkpoint)
 
 
-def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    """The newest ``v=<batch>`` snapshot of a merged table."""
+def _snapshot_versions(spark: SparkSession, table: str) -> list[int]:
+    """Batch ids of the ``v=<batch>`` snapshots of a merged table."""
+    if not path_exists(spark, table):
+        return []
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = [int(s.getPath().getName()[2:]) for s in fs.listStatus(root)
-                if s.getPath().getName().startswith("v=")]
-    return spark.read.parquet(f"{table}/v={max(versions)}")
+    return [int(s.getPath().getName()[2:]) for s in fs.listStatus(root)
+            if s.getPath().getName().startswith("v=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+
+
+def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete ``v=<batch>`` snapshot of a merged table."""
+    return spark.read.parquet(f"{table}/v={max(_snapshot_versions(spark, table))}")
 
 
 

@@ -65,7 +65,7 @@ def hot_items_top5_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final hot-item rankings of the behavior feed replayed as a stream."""
     use_utc(spark)
     job = hot_items_stream_job(spark, new_work_dir(spark, "hot_items_stream"))
-    job.run(once_per_arrival(stream_table(spark, base_dir, "behavior_log")))
+    job.run(once_per_arrival(stream_table(spark, base_dir, "behavior_log")), idle_batches=False)
     job.finish()
     return job.result(RANKED("item_id", T.LongType()))
 
@@ -109,7 +109,7 @@ def hot_pages_top5_stream(spark: SparkSession, base_dir: str) -> DataFrame:
                   .select("seq", "line", "reason").writeStream.format("parquet")
                   .option("path", f"{work}/quarantine").outputMode("append"))
     run_available(quarantine, f"{work}/quarantine_checkpoint")
-    job.run(once_per_arrival(lines))
+    job.run(once_per_arrival(lines), idle_batches=False)
     job.finish()
     return job.result(RANKED("url", T.StringType()))
 
@@ -126,9 +126,8 @@ def unique_visitors_stream_job(spark: SparkSession, work: str) -> LateAwareWindo
     once an earlier arrival reached its window's end)."""
     def contribute(seen: DataFrame) -> DataFrame:
         pv = seen.where(F.col("behavior") == "pv")
-        marked = first_kept_window(pv, "1 hour", None, 0)
-        grouped = marked.select("_pane", "_j0", "user_id").distinct()
-        return expand_kept(grouped, "1 hour", None).select("window_end_us", "user_id").distinct()
+        w = exploded_windows(pv, "1 hour", None).where(kept_in_window(0))
+        return w.select("window_end_us", "user_id").distinct()
 
     def finalize(contrib: DataFrame) -> DataFrame:
         out = contrib.groupBy("window_end_us").agg(F.countDistinct("user_id").alias("uv"))
@@ -144,7 +143,7 @@ def unique_visitors_stream_job(spark: SparkSession, work: str) -> LateAwareWindo
 def unique_visitors_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     job = unique_visitors_stream_job(spark, new_work_dir(spark, "unique_visitors_stream"))
-    job.run(once_per_arrival(stream_table(spark, base_dir, "behavior_log")))
+    job.run(once_per_arrival(stream_table(spark, base_dir, "behavior_log")), idle_batches=False)
     job.finish()
     return job.result(UV_RESULT)
 
@@ -196,7 +195,8 @@ def window_min_stream_job(spark: SparkSession, work: str, size: str = "15 second
 def sensor_window_min_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     job = window_min_stream_job(spark, new_work_dir(spark, "window_min_stream"))
-    job.run(once_per_arrival(stream_table(spark, base_dir, "sensor_readings")))
+    job.run(once_per_arrival(stream_table(spark, base_dir, "sensor_readings")),
+            idle_batches=False)
     job.finish()
     return job.result(MIN_RESULT)
 
@@ -293,7 +293,7 @@ def page_views_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final hourly page views of the behavior feed replayed as a stream."""
     use_utc(spark)
     job = page_views_stream_job(spark, new_work_dir(spark, "page_views_stream"))
-    job.run(once_per_arrival(stream_table(spark, base_dir, "behavior_log")))
+    job.run(once_per_arrival(stream_table(spark, base_dir, "behavior_log")), idle_batches=False)
     job.finish()
     return job.result(PV_RESULT)
 

@@ -107,6 +107,10 @@ class LateAwareWindows:
         self.finalize(ready).write.mode("overwrite").parquet(target)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # A micro-batch without rows (Spark runs one to advance a watermark)
+        # moves no largest event time and closes no window.
+        if batch.isEmpty():
+            return
         delay_us = duration_us(self.delay)
         m0 = self._m_before(batch_id)
         batch = batch.persist()
@@ -144,8 +148,9 @@ class LateAwareWindows:
         progress = self.spark.createDataFrame([(batch_id, m0, m_after)], PROGRESS)
         write_batch(progress, self.progress_root, batch_id)
 
-    def run(self, stream: DataFrame) -> None:
-        run_available(stream.writeStream.foreachBatch(self.process), f"{self.work}/checkpoint")
+    def run(self, stream: DataFrame, idle_batches: bool = True) -> None:
+        run_available(stream.writeStream.foreachBatch(self.process), f"{self.work}/checkpoint",
+                      spark=self.spark, idle_batches=idle_batches)
 
     def finish(self) -> None:
         """End of input: emit the windows that are still open."""
