@@ -81,3 +81,17 @@ def parse_log_time(text: str | Column) -> Column:
     col = F.col(text) if isinstance(text, str) else text
     well_formed = col.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$")
     return F.when(well_formed, F.try_to_timestamp(col, F.lit("dd/MM/yyyy:HH:mm:ss")))
+
+
+def with_event_time(df, column: str, unit: str = "s", delay: str = "2 seconds",
+                    name: str = "event_time"):
+    """Stamp rows with an event-time column from epoch seconds or millis and
+    declare a bounded-disorder watermark on it (a stream tolerates ``delay``)."""
+    stamp = epoch_seconds(column) if unit == "s" else epoch_millis(column)
+    return df.withColumn(name, stamp).withWatermark(name, delay)
+
+
+def with_ascending_time(df, column: str, unit: str = "s", name: str = "event_time"):
+    """Event time for input assumed to arrive in time order: the watermark
+    trails the newest event by nothing, so equal timestamps are not late."""
+    return with_event_time(df, column, unit, "0 seconds", name)

@@ -93,3 +93,17 @@ def apply_window(df: DataFrame, keys: list[str], ts: str, size: str,
 
     return (df.withColumn("window_end", window_end_of(ts, size))
               .groupBy(*keys, "window_end").applyInPandas(fn, schema))
+
+
+def process_keyed(df: DataFrame, keys: list[str], fn, output_schema, state_schema,
+                  timeout: str = "NoTimeout") -> DataFrame:
+    """A keyed processor with state and timers on a stream.
+
+    ``fn(key, batches, state)`` receives the key's rows of a micro-batch as
+    pandas frames and a ``GroupState`` (value, ``setTimeoutTimestamp``,
+    ``getCurrentWatermarkMs``, ``hasTimedOut``) and yields output frames;
+    ``timeout`` is ``NoTimeout``, ``EventTimeTimeout`` (needs a watermark) or
+    ``ProcessingTimeTimeout``.
+    """
+    return df.groupBy(*keys).applyInPandasWithState(fn, output_schema, state_schema,
+                                                    "append", timeout)

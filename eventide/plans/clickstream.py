@@ -39,6 +39,18 @@ def page_view_rows(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
     return once_per(df.select("seq", *[c for c in cols if c != "seq"]), "seq")
 
 
+def parse_behavior_lines(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Behavior CSV text ``user_id,item_id,category_id,behavior,epoch_s`` to
+    typed rows; a field that does not convert (or is empty) gives null."""
+    f = F.split(F.col(column), ",", -1)
+    return lines.select(
+        F.get(f, 0).try_cast("long").alias("user_id"),
+        F.get(f, 1).try_cast("long").alias("item_id"),
+        F.nullif(F.get(f, 2), F.lit("")).try_cast("int").alias("category_id"),
+        F.nullif(F.get(f, 3), F.lit("")).alias("behavior"),
+        F.get(f, 4).try_cast("long").alias("epoch_s"))
+
+
 # --- validation -------------------------------------------------------------
 
 def behavior_checked(spark: SparkSession, base_dir: str) -> DataFrame:

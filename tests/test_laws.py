@@ -14,12 +14,7 @@ SCALES = ["sf0.001", "odd"]
 def test_behavior_messages_parse_back(spark, scale):
     base = oracle.data_dir(scale)
     msgs = clickstream.behavior_messages(spark, base)
-    f = F.split("value", ",", -1)
-    parsed = msgs.select(
-        F.get(f, 0).try_cast("long").alias("user_id"), F.get(f, 1).try_cast("long").alias("item_id"),
-        F.nullif(F.get(f, 2), F.lit("")).try_cast("int").alias("category_id"),
-        F.when(F.get(f, 3) == "", None).otherwise(F.get(f, 3)).alias("behavior"),
-        F.get(f, 4).try_cast("long").alias("epoch_s"))
+    parsed = clickstream.parse_behavior_lines(msgs)
     rows = clickstream.behavior_rows(spark, base).dropDuplicates(["seq"]).drop("seq")
     # An empty behavior and a null one both print as empty text.
     rows = rows.withColumn("behavior", F.when(F.col("behavior") == "", None)

@@ -169,3 +169,30 @@ def test_topic_landing_is_exactly_once_across_restart(spark):
                      f"{work}/ckpt")
     got = spark.read.parquet(f"{work}/raw").select("partition", "offset", "ts", "key", "value")
     oracle.assert_matches(got, oracle.duck(oracle.data_dir("odd")), jobs.INGESTED_ORDER_TOPIC_SQL)
+
+
+def test_keyed_processor_with_event_time(spark):
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from eventide.functions.times import with_event_time
+    from eventide.operators.extend import process_keyed
+
+    def count_rows(key, batches, state):
+        n = sum(len(b) for b in batches) + (state.get[0] if state.exists else 0)
+        state.update((n,))
+        yield pd.DataFrame({"id": [key[0]], "n": [n]})
+
+    landing, files = land_chunks("sensor_readings", "odd", 2)
+    deliver(landing, files, 0, 2)
+    work = tempfile.mkdtemp(prefix="eventide-work-")
+    stream = with_event_time(stream_folder(spark, landing, "sensor_readings", 1), "epoch_s")
+    out = process_keyed(stream, ["id"], count_rows, "id string, n long", "n long",
+                        GroupStateTimeout.NoTimeout)
+    from eventide.streaming.common import run_available
+    run_available(out.writeStream.format("parquet").option("path", f"{work}/out")
+                  .outputMode("append"), f"{work}/ckpt")
+    from pyspark.sql import functions as F
+    got = dict(spark.read.parquet(f"{work}/out").groupBy("id").agg(F.max("n")).collect())
+    raw = spark.read.parquet(os.path.join(oracle.data_dir("odd"), "sensor_readings.parquet"))
+    assert got == dict(raw.groupBy("id").count().collect())
