@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.times import duration_us, from_micros, parse_log_time
+from ..functions.times import duration_us, parse_log_time
 from ..operators.dedupe import once_per
 from ..operators.lateness import with_max_seen
 from ..operators.topk import ranked_sliding_top_n

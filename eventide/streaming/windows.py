@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from ..functions.times import duration_us
 from ..operators.running import Scan, ordered_scan
-from .common import batch_path, path_exists, read_batches, run_available, write_batch
+from .common import batch_path, read_batches, run_available, write_batch
 
 PROGRESS = T.StructType([T.StructField("batch_id", T.LongType()),
                          T.StructField("m_before", T.LongType()),
