@@ -136,6 +136,20 @@ def write_snapshot(result: DataFrame, snapshot_path: str) -> None:
     result.write.mode("errorifexists").parquet(snapshot_path)
 
 
+def save_bucketed_snapshot(spark: SparkSession, cells: DataFrame, table: str, path: str,
+                           buckets: int = 64) -> DataFrame:
+    """Save a snapshot as a table bucketed and sorted by row key.
+
+    Scans for the latest version per cell, row lookups and mutation replays
+    all group or join on the row key first; reading a bucketed snapshot they
+    find the store already hash-partitioned by it and skip its shuffle.
+    """
+    (cells.write.mode("errorifexists").format("parquet")
+     .bucketBy(buckets, "row_key").sortBy("row_key", "family", "qualifier")
+     .option("path", path).saveAsTable(table))
+    return spark.table(table)
+
+
 # --- namespaces and tables ---------------------------------------------------------------
 
 def create_namespace(spark: SparkSession, name: str, properties: dict[str, str] | None = None,

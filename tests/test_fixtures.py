@@ -238,3 +238,16 @@ def test_writers_split_outputs_and_never_overwrite(spark, tmp_out):
     assert {r["route"] for r in spark.read.parquet(f"{tmp_out}/routes").collect()} == {"high", "low"}
     with pytest.raises(AnalysisException):
         sensors.write_routes(routed, "route", f"{tmp_out}/routes")
+
+
+def test_bucketed_cell_snapshot_skips_the_store_shuffle(spark, tmp_out):
+    from . import oracle
+
+    base = oracle.data_dir("sf0.001")
+    store = cells.cell_store(spark, base)
+    saved = cells.save_bucketed_snapshot(spark, store, "cell_snapshot_test", f"{tmp_out}/snap", 8)
+    latest = cells.latest_versions(saved)
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert by(latest, "row_key", "family", "qualifier", "version") == \
+        by(cells.cell_scan_latest(spark, base), "row_key", "family", "qualifier", "version")
