@@ -12,5 +12,5 @@ from pyspark.sql import DataFrame
 
 
 def once_per(df: DataFrame, *keys: str) -> DataFrame:
-    """Keep one row per value of ``keys``; copies are identical by contract."""
+    """Keep one row per value of ``keys``; copies of a delivery are identical rows."""
     return df.dropDuplicates(list(keys))

@@ -121,7 +121,7 @@ def unique_ips_hourly(spark: SparkSession, base_dir: str, size: str = "1 hour")
                  F.countDistinct("ip").alias("unique_ips")))
 
 
-# --- reference SQL (DuckDB, raw tables under their own names) -----------------
+# --- independent SQL of the same results (DuckDB, raw tables by name) --------
 
 PARSED_ACCESS_SQL = r"""
 WITH l AS (SELECT DISTINCT seq, line FROM access_lines),

@@ -224,7 +224,7 @@ def cell_table_admin(spark: SparkSession, base_dir: str, namespace: str = "cells
                           F.lit(table_exists(spark, name)).alias("exists"))
 
 
-# --- reference SQL (DuckDB, raw tables under their own names) -----------------
+# --- independent SQL of the same results (DuckDB, raw tables by name) --------
 
 CELL_SCAN_LATEST_SQL = """
 SELECT row_key, family, qualifier, max(version) AS version, arg_max(value, version) AS value

@@ -268,7 +268,7 @@ def behavior_messages(spark: SparkSession, base_dir: str) -> DataFrame:
                      .alias("value"))
 
 
-# --- reference SQL --------------------------------------------------------------
+# --- independent SQL of the same results -----------------------------------------
 # Plain SQL statements of the same results over the raw tables (registered
 # under their own names), written for DuckDB; the test suite runs them as an
 # independent check of the Spark plans. Windows are computed on whole seconds.

@@ -54,7 +54,7 @@ def message_window_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     return window_lists(order_messages(spark, base_dir))
 
 
-# --- reference SQL (DuckDB, raw tables under their own names) -----------------
+# --- independent SQL of the same results (DuckDB, raw tables by name) --------
 
 _M = """(SELECT DISTINCT ON (partition, "offset") *,
                 (epoch_us(ts) // 20000000 + 1) * 20000000 AS end_us FROM order_messages)"""

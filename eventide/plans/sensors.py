@@ -408,7 +408,7 @@ def sensor_id_length(spark: SparkSession, base_dir: str) -> DataFrame:
     return id_lengths_per_task(readings(spark, base_dir).select("seq", "id"))
 
 
-# --- reference SQL (DuckDB, raw tables under their own names) -----------------
+# --- independent SQL of the same results (DuckDB, raw tables by name) --------
 
 _R = "(SELECT DISTINCT * FROM sensor_readings)"
 _V = "(SELECT DISTINCT * FROM sensor_readings WHERE temperature IS NOT NULL)"

@@ -201,7 +201,7 @@ def sensor_window_min_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.result(MIN_RESULT)
 
 
-# --- reference SQL (DuckDB, raw tables under their own names) -----------------
+# --- independent SQL of the same results (DuckDB, raw tables by name) --------
 # m is the largest event time among earlier arrivals; a row stays in a window
 # while m < window end + delay.
 
