@@ -78,10 +78,17 @@ def _merge_snapshot(spark: SparkSession, updates: DataFrame, table: str, batch_i
     ``newer`` names a column that decides between an old and a new row of a
     key (larger wins); without it the new row wins.
     """
-    from pyspark.sql import Window
-
+    # The micro-batch of a stateful aggregation is not cached here: its plan
+    # does not survive caching, so the emptiness check runs it once more.
     if updates.isEmpty():
         return
+    _write_merged(spark, updates, table, batch_id, keys, newer)
+
+
+def _write_merged(spark: SparkSession, updates: DataFrame, table: str, batch_id: int,
+                  keys: list[str], newer: str | None) -> None:
+    from pyspark.sql import Window
+
     earlier = [v for v in _snapshot_versions(spark, table) if v < batch_id]
     merged = updates.withColumn("_new", F.lit(1))
     if earlier:

@@ -107,15 +107,14 @@ class LateAwareWindows:
         self.finalize(ready).write.mode("overwrite").parquet(target)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch without rows (Spark runs one to advance a watermark)
-        # moves no largest event time and closes no window.
-        if batch.isEmpty():
-            return
-        delay_us = duration_us(self.delay)
-        m0 = self._m_before(batch_id)
         batch = batch.persist()
         try:
-            self._process(batch, batch_id, m0, delay_us)
+            # A micro-batch without rows (Spark runs one to advance a watermark)
+            # moves no largest event time and closes no window. Counting also
+            # fills the cache, so the batch's plan runs once.
+            if batch.count() == 0:
+                return
+            self._process(batch, batch_id, self._m_before(batch_id), duration_us(self.delay))
         finally:
             batch.unpersist()
 
