@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 
 from eventide.session import new_work_dir
 
-_PER_TASK = 8
+_PER_TASK = 4
+#: Entries that a task gathers before it packs and sends them.
+_PACK = 1_000_000
+
+#: A hash for each entry that names its group, and the columns to send.
+Part = tuple[np.ndarray, dict[str, np.ndarray]]
 
 
 def prepare(spark: SparkSession) -> None:
     """Bounded Arrow batches, and shuffle files that go once their stage is written."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
     spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
@@ -52,6 +57,34 @@ def packed(route: np.ndarray, groups: int, columns: dict[str, np.ndarray]) -> pa
     return pa.RecordBatch.from_pydict(out)
 
 
+def sends(produce: Callable[[pa.RecordBatch], list[Part] | None],
+          groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turn what ``produce`` makes of each batch into packed rows. A result may have
+    several parts with entries of different numbers for the same groups."""
+    def packs(waiting: list[list[Part]]) -> pa.RecordBatch:
+        batches = []
+        for parts in zip(*waiting, strict=True):
+            columns = {name: np.concatenate([part[1][name] for part in parts]) for name in parts[0][1]}
+            batches.append(packed(np.concatenate([part[0] for part in parts]), groups, columns))
+        columns = {name: batch.column(name) for batch in batches for name in batch.schema.names}
+        return pa.RecordBatch.from_pydict(columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            parts = produce(batch)
+            if parts is None or not len(parts[0][0]):
+                continue
+            waiting.append(parts)
+            size += max(len(part[0]) for part in parts)
+            if size >= _PACK:
+                yield packs(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield packs(waiting)
+    return run
+
+
 def exchanged(sent: DataFrame, columns: dict[str, str], judge: Callable[..., pa.RecordBatch],
               schema: str, with_target: bool = False) -> DataFrame:
     """Bring equal routes together and call ``judge`` once a task with all it got.

@@ -34,31 +34,29 @@ _RUN = "key long, start int, windows int, whole boolean, open boolean"
 def _send_runs(docs: DataFrame, length: int) -> DataFrame:
     groups, quarter = ex.targets(docs.sparkSession), -(-length // 4)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat, offsets = fp.text_bytes(batch.column("text"))
-            begin, end, first = fp.find_words(flat, offsets, fp.SPACED)
-            words = fp.word_hashes(flat, begin, end)
-            text, start, last, anchor, grams = fp.anchored_runs(words, first, length, quarter)
-            if not len(text):
-                continue
-            full, half = fp.window_hashes(words, length), fp.window_hashes(words, 2 * quarter)
-            # A window whose anchor stands near its start also holds the words after the
-            # anchor, any other window those before it.
-            near = length - 2 * quarter
-            right = np.where(anchor - last <= near, half[np.minimum(anchor, len(half) - 1)], 0)
-            left = np.where(anchor - start > near, half[np.maximum(anchor - quarter, 0)], 0)
-            keys = batch.column("key").to_numpy()
-            yield ex.packed(grams[anchor], groups, {
-                "gram": grams[anchor].astype(np.uint32),
-                "right": right.astype(np.uint32), "left": left.astype(np.uint32),
-                "whole": fp.mix(full[start] * np.uint64(31) + full[last] + (last - start).astype(np.uint64)),
-                "key": keys[text], "start": (start - first[text]).astype(np.int32),
-                "windows": (last - start + 1).astype(np.int32)})
+    def runs(batch: pa.RecordBatch) -> list[ex.Part] | None:
+        flat, offsets = fp.text_bytes(batch.column("text"))
+        begin, end, first = fp.find_words(flat, offsets, fp.SPACED)
+        words = fp.word_hashes(flat, begin, end)
+        text, start, last, anchor, grams = fp.anchored_runs(words, first, length, quarter)
+        if not len(text):
+            return None
+        full, half = fp.window_hashes(words, length), fp.window_hashes(words, 2 * quarter)
+        # A window whose anchor stands near its start also holds the words after the
+        # anchor, any other window those before it.
+        near = length - 2 * quarter
+        right = np.where(anchor - last <= near, half[np.minimum(anchor, len(half) - 1)], 0)
+        left = np.where(anchor - start > near, half[np.maximum(anchor - quarter, 0)], 0)
+        return [(grams[anchor], {
+            "gram": grams[anchor].astype(np.uint32),
+            "right": right.astype(np.uint32), "left": left.astype(np.uint32),
+            "whole": fp.mix(full[start] * np.uint64(31) + full[last] + (last - start).astype(np.uint64)),
+            "key": batch.column("key").to_numpy()[text], "start": (start - first[text]).astype(np.int32),
+            "windows": (last - start + 1).astype(np.int32)})]
 
     columns = ("gram", "right", "left", "whole", "key", "start", "windows")
     return docs.select("text", ex.text_key().alias("key")).mapInArrow(
-        run, "target int, " + ", ".join(f"{name} binary" for name in columns))
+        ex.sends(runs, groups), "target int, " + ", ".join(f"{name} binary" for name in columns))
 
 
 def _judge_runs(gram, right, left, whole, key, start, windows) -> pa.RecordBatch:
@@ -81,20 +79,17 @@ def _send_windows(docs: DataFrame, opened: DataFrame, length: int) -> DataFrame:
     groups = ex.targets(docs.sparkSession)
     runs = opened.groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat, offsets = fp.text_bytes(batch.column("text"))
-            begin, end, first = fp.find_words(flat, offsets, fp.SPACED)
-            full = fp.window_hashes(fp.word_hashes(flat, begin, end), length)
-            start, text = fp.spread_runs(batch.column("runs"))
-            if len(start):
-                hashes = full[start + first[text]]
-                yield ex.packed(hashes, groups, {
-                    "window": hashes, "key": batch.column("key").to_numpy()[text],
-                    "start": start.astype(np.int32)})
+    def windows(batch: pa.RecordBatch) -> list[ex.Part]:
+        flat, offsets = fp.text_bytes(batch.column("text"))
+        begin, end, first = fp.find_words(flat, offsets, fp.SPACED)
+        full = fp.window_hashes(fp.word_hashes(flat, begin, end), length)
+        start, text = fp.spread_runs(batch.column("runs"))
+        hashes = full[start + first[text]]
+        return [(hashes, {"window": hashes, "key": batch.column("key").to_numpy()[text],
+                          "start": start.astype(np.int32)})]
 
     return docs.select("text", ex.text_key().alias("key")).join(runs, "key").mapInArrow(
-        run, "target int, window binary, key binary, start binary")
+        ex.sends(windows, groups), "target int, window binary, key binary, start binary")
 
 
 def _judge_windows(window, key, start) -> pa.RecordBatch:

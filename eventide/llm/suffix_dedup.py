@@ -43,28 +43,27 @@ def _send_phrases(docs: DataFrame, length: int) -> DataFrame:
     groups, trigger = ex.targets(docs.sparkSession), min(TRIGGER_BYTES, length // 3)
     half = (length + trigger + 1) // 2
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat, offsets = fp.text_bytes(batch.column("text"))
-            values = _BYTE_VALUES[flat]
-            text, start, last, anchor, grams = fp.anchored_runs(values, offsets, length, trigger)
-            if not len(text):
-                continue
-            near, part = length - half, fp.window_hashes(values, half)
-            full = fp.window_hashes(values, length)
-            right = np.where(anchor - last <= near, part[np.minimum(anchor, len(part) - 1)], 0)
-            left = np.where(anchor - start > near, part[np.maximum(anchor + trigger - half, 0)], 0)
-            yield ex.packed(grams[anchor], groups, {
-                "right": right.astype(np.uint32), "left": left.astype(np.uint32),
-                "phrase": fp.mix(full[start] * np.uint64(31) + full[last] + (last - start).astype(np.uint64)),
-                "doc": batch.column("doc").to_numpy()[text],
-                "digest": batch.column("digest").to_numpy()[text],
-                "start": (start - offsets[text]).astype(np.int32),
-                "windows": (last - start + 1).astype(np.uint8 if length < 256 else np.int32)})
+    def phrases(batch: pa.RecordBatch) -> list[ex.Part] | None:
+        flat, offsets = fp.text_bytes(batch.column("text"))
+        values = _BYTE_VALUES[flat]
+        text, start, last, anchor, grams = fp.anchored_runs(values, offsets, length, trigger)
+        if not len(text):
+            return None
+        near, part = length - half, fp.window_hashes(values, half)
+        full = fp.window_hashes(values, length)
+        right = np.where(anchor - last <= near, part[np.minimum(anchor, len(part) - 1)], 0)
+        left = np.where(anchor - start > near, part[np.maximum(anchor + trigger - half, 0)], 0)
+        return [(grams[anchor], {
+            "right": right.astype(np.uint32), "left": left.astype(np.uint32),
+            "phrase": fp.mix(full[start] * np.uint64(31) + full[last] + (last - start).astype(np.uint64)),
+            "doc": batch.column("doc").to_numpy()[text],
+            "digest": batch.column("digest").to_numpy()[text],
+            "start": (start - offsets[text]).astype(np.int32),
+            "windows": (last - start + 1).astype(np.uint8 if length < 256 else np.int32)})]
 
     columns = ("right", "left", "phrase", "doc", "digest", "start", "windows")
     return docs.select("text", *_keys()).mapInArrow(
-        run, "target int, " + ", ".join(f"{name} binary" for name in columns))
+        ex.sends(phrases, groups), "target int, " + ", ".join(f"{name} binary" for name in columns))
 
 
 def _judge_phrases(right, left, phrase, doc, digest, start, windows, target) -> pa.RecordBatch:
@@ -94,26 +93,20 @@ def _send_entries(docs: DataFrame, opened: DataFrame, length: int) -> DataFrame:
     groups = ex.targets(docs.sparkSession)
     runs = opened.groupBy(*_KEYS).agg(F.collect_list(F.struct("start", "windows", "target")).alias("runs"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat, offsets = fp.text_bytes(batch.column("text"))
-            runs = batch.column("runs")
-            fields, row = runs.flatten(), np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
-            start, windows = fields.field("start").to_numpy(), fields.field("windows").to_numpy()
-            target = fields.field("target").to_numpy()
-            order = np.argsort(target, kind="stable")
-            start, windows, target, row = start[order], windows[order], target[order], row[order]
-            size = windows.astype(np.int64) + length - 1
-            sent = ex.packed(target.astype(np.uint64), groups, {
-                "doc": batch.column("doc").to_numpy()[row], "digest": batch.column("digest").to_numpy()[row],
-                "start": start.astype(np.int32), "windows": windows.astype(np.int32)})
-            spelled = ex.packed(np.repeat(target, size).astype(np.uint64), groups, {
-                "spelled": flat[fp.consecutive(start + offsets[row], size)]})
-            yield pa.RecordBatch.from_arrays([*sent.columns, spelled.column("spelled")],
-                                             names=[*sent.schema.names, "spelled"])
+    def entries(batch: pa.RecordBatch) -> list[ex.Part]:
+        flat, offsets = fp.text_bytes(batch.column("text"))
+        runs = batch.column("runs")
+        fields, row = runs.flatten(), np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
+        start, windows = fields.field("start").to_numpy(), fields.field("windows").to_numpy()
+        target = fields.field("target").to_numpy().astype(np.uint64)
+        size = windows.astype(np.int64) + length - 1
+        return [(target, {"doc": batch.column("doc").to_numpy()[row],
+                          "digest": batch.column("digest").to_numpy()[row],
+                          "start": start.astype(np.int32), "windows": windows.astype(np.int32)}),
+                (np.repeat(target, size), {"spelled": flat[fp.consecutive(start + offsets[row], size)]})]
 
     return docs.select("text", *_keys()).join(runs, _KEYS).mapInArrow(
-        run, "target int, doc binary, digest binary, start binary, windows binary, spelled binary")
+        ex.sends(entries, groups), "target int, doc binary, digest binary, start binary, windows binary, spelled binary")
 
 
 def suffix_ranks(flat: np.ndarray, depth: int) -> np.ndarray:
@@ -138,11 +131,15 @@ def _judge_entries(length: int):
         places = fp.consecutive(np.cumsum(size) - size, windows.astype(np.int64))
         entry = np.repeat(np.arange(len(windows)), windows)
         rank = suffix_ranks(spelled, length)[places]
-        told = np.flatnonzero(doc[entry] > ex.smallest(rank, doc[entry]))
+        known = doc[entry] > ex.smallest(rank, doc[entry])
+        # Neighbouring strings of an entry go back as one run.
+        joined = known[1:] & known[:-1] & (entry[1:] == entry[:-1])
+        begin = np.flatnonzero(known & ~np.concatenate([[False], joined]))
+        stop = np.flatnonzero(known & ~np.concatenate([joined, [False]])) + 1
+        at = fp.consecutive(start, windows.astype(np.int64))
         return pa.RecordBatch.from_pydict({
-            "doc": doc[entry][told], "digest": digest[entry][told],
-            "start": fp.consecutive(start, windows.astype(np.int64))[told].astype(np.int32),
-            "windows": np.ones(len(told), np.int32)})
+            "doc": doc[entry][begin], "digest": digest[entry][begin],
+            "start": at[begin].astype(np.int32), "windows": (stop - begin).astype(np.int32)})
     return judge
 
 
