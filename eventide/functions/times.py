@@ -93,5 +93,5 @@ def with_event_time(df, column: str, unit: str = "s", delay: str = "2 seconds",
 
 def with_ascending_time(df, column: str, unit: str = "s", name: str = "event_time"):
     """Event time for input assumed to arrive in time order: the watermark
-    trails the newest event by nothing, so equal timestamps are not late."""
-    return with_event_time(df, column, unit, "0 seconds", name)
+    trails the newest event by a millisecond, so equal timestamps are not late."""
+    return with_event_time(df, column, unit, "1 millisecond", name)

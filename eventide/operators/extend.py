@@ -66,7 +66,7 @@ def map_rows(df: DataFrame, fn: Callable[[pd.Series], pd.Series], column: str,
 def aggregate_with(df: DataFrame, keys: list[str], fn: Callable[[pd.Series], object],
                    column: str, output: str, return_type: str) -> DataFrame:
     """A grouped aggregate written in pandas (series in, scalar out)."""
-    udf = F.pandas_udf(fn, return_type)
+    udf = F.pandas_udf(fn, return_type, F.PandasUDFType.GROUPED_AGG)
     return df.groupBy(*keys).agg(udf(F.col(column)).alias(output))
 
 

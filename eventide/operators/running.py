@@ -6,7 +6,7 @@ a key to one task, which fails when one sensor or one user holds a third of
 the feed, and degenerates to a single task when there is no key at all.
 
 :func:`ordered_scan` therefore splits the order column into ranges
-(buckets) of bounded size:
+(buckets) that follow the distribution of its values:
 
 1. aggregate each (key, bucket) -- a partial aggregate, combined map-side;
 2. take the prefix of those aggregates over the buckets of each key, a
@@ -17,8 +17,7 @@ the feed, and degenerates to a single task when there is no key at all.
 
 Only associative aggregates (count, sum, max, min, max/min of structs for
 "the row holding the extreme", and string concatenation) can be split this
-way. When the input
-fits in one bucket and has a key, the plain window is used.
+way.
 """
 
 from __future__ import annotations
@@ -27,13 +26,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_BUCKETS = 1 << 18
-
-
 @dataclass(frozen=True)
 class Scan:
     """One running aggregate: ``kind`` of ``expr`` over earlier rows.
@@ -90,6 +87,19 @@ def _bucket_source(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("long")
 
 
+def with_ranges(df: DataFrame, value: Column, ranges: int) -> DataFrame:
+    """Add ``_bucket``: which of about ``ranges`` equally full ranges of ``value`` a row
+    falls into. Equal values share a range, so one very frequent value may fill it."""
+    cuts = []
+    if ranges > 1:
+        shares = [i / ranges for i in range(1, ranges)]
+        cuts = df.agg(F.percentile_approx(value, shares, max(10_000, 10 * ranges))).first()[0] or []
+    splits = [-math.inf, *sorted({float(cut) for cut in cuts or [0]}), math.inf]
+    placed = Bucketizer(splits=splits, inputCol="_value", outputCol="_range").transform(
+        df.withColumn("_value", value.cast("double")))
+    return placed.withColumn("_bucket", F.col("_range").cast("long")).drop("_value", "_range")
+
+
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  scans: Sequence[Scan], rows_per_bucket: int = 2_000_000,
                  min_buckets: int | None = None) -> DataFrame:
@@ -102,32 +112,13 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     order = list(order)
     spark = df.sparkSession
     src = _bucket_source(df, order[0])
-    stats = df.agg(F.min(src).alias("lo"), F.max(src).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    n_rows = stats["n"] or 0
     if min_buckets is None:
         min_buckets = spark.sparkContext.defaultParallelism if not keys else 1
-    n_buckets = max(min_buckets, math.ceil(n_rows / rows_per_bucket))
-    n_buckets = min(n_buckets, MAX_BUCKETS)
+    bucketed = with_ranges(df, src, max(min_buckets, math.ceil(df.count() / rows_per_bucket)))
 
     def within_frame(partition: list) -> Window:
         return Window.partitionBy(*partition).orderBy(*order)
 
-    if n_rows == 0 or (keys and n_buckets <= 1):
-        w = within_frame(keys)
-        out = df
-        for s in scans:
-            frame = w.rowsBetween(Window.unboundedPreceding,
-                                  0 if s.inclusive else -1)
-            out = out.withColumn(s.name, _over(s.kind, s.expr, frame))
-            if s.kind == "count":
-                out = out.withColumn(s.name, F.col(s.name).cast("long"))
-        return out
-
-    lo, hi = stats["lo"], stats["hi"]
-    width = max(1, math.ceil((hi - lo + 1) / n_buckets))
-    bucketed = df.withColumn("_bucket", F.call_function("div", src - F.lit(lo), F.lit(width)))
-
     def bucket_partial(s: Scan) -> Column:
         if s.kind == "concat":
             # Concatenation is associative but not commutative: order the
@@ -153,9 +144,6 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         *[F.col(k).alias(f"_k_{k}") for k in keys],
         F.col("_bucket").alias("_k_bucket"),
         *[bucket_prefix(s, before_w).alias(f"_b_{s.name}") for s in scans])
-    if not keys:
-        # One row per bucket and at most MAX_BUCKETS buckets: a bounded table.
-        prefix = F.broadcast(prefix)
     cond = [bucketed["_bucket"] == prefix["_k_bucket"]]
     cond += [bucketed[k].eqNullSafe(prefix[f"_k_{k}"]) for k in keys]
     joined = bucketed.join(prefix, cond, "left")

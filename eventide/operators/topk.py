@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.times import duration_us
 
 
 def top_n_per(df: DataFrame, group: Sequence[str], order: Sequence[Column],
@@ -40,118 +39,3 @@ def sliding_top_n(df: DataFrame, key: str, ts: str | Column, size: str, slide: s
     counts = sliding_count(df, [key], ts, size, slide)
     top = top_n_per(counts, ["window_end"], [F.col("cnt").desc(), F.col(key).asc()], n)
     return top.select("window_end", "rnk", key, "cnt")
-
-
-# Inputs estimated above this size take the pruned plan; below it the extra
-# stages of the pruning cost more than expanding every pane.
-PRUNE_ABOVE_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan's output (no job is run)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def ranked_sliding_top_n(df: DataFrame, key: str, ts: str | Column, size: str, slide: str,
-                         n: int) -> DataFrame:
-    """Top ``n`` per sliding window, pruning the long tail on large inputs."""
-    if estimated_bytes(df) > PRUNE_ABOVE_BYTES:
-        return pruned_sliding_top_n(df, key, ts, size, slide, n)
-    return sliding_top_n(df, key, ts, size, slide, n)
-
-
-def pruned_sliding_top_n(df: DataFrame, key: str, ts: str | Column, size: str, slide: str,
-                         n: int) -> DataFrame:
-    """:func:`sliding_top_n` that skips the long tail before expanding windows.
-
-    A long tail of rarely seen keys makes almost every (window, key) count
-    distinct, so expanding pane counts into ``size / slide`` windows is the
-    dominant cost although only ``n`` rows per window survive; see
-    :func:`top_n_from_panes` for the exact pruning.
-    """
-    from .windows import pane_index
-
-    size_us = duration_us(size)
-    slide_us = duration_us(slide)
-    if size_us % slide_us:
-        return sliding_top_n(df, key, ts, size, slide, n)
-    panes = (df.select(pane_index(ts, slide_us).alias("_pane"), key)
-             .groupBy("_pane", key).agg(F.count(F.lit(1)).alias("_n"))
-             .withColumn("_j0", F.lit(1).cast("long")))
-    top = top_n_from_panes(panes, key, size_us // slide_us, n)
-    return top.select(F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"),
-                      "rnk", key, "cnt")
-
-
-def top_n_from_panes(panes: DataFrame, key: str, per: int, n: int, prune: bool = True
-                     ) -> DataFrame:
-    """Top ``n`` keys per sliding window from pane counts, pruning exactly.
-
-    ``panes`` holds ``_pane, <key>, _n, _j0``: ``_n`` rows of the key in the
-    pane, counted in the windows ending at panes ``_pane + _j0`` through
-    ``_pane + per`` (``_j0`` is 1 unless late rows left earlier windows).
-    Returns ``_end`` (window end pane), ``rnk``, the key and ``cnt``.
-
-    * Blocks are ``per``-pane aligned tumbling windows; a sliding window lies
-      in its start block and the next, so a key's count in it is at most the
-      key's total in those two blocks (upper bound).
-    * The keys in the top ``n`` of any block are counted exactly in every
-      window; the n-th largest of those counts is a lower bound of the
-      window's n-th largest count.
-    * A pane count is kept when, for a window start block holding the pane,
-      the key's two-block total reaches the smallest lower bound of the
-      windows starting in that block.
-
-    A key that can rank in a window keeps all of its panes in that window,
-    so its count and the ranking are exact; pruned keys can only be
-    undercounted in windows where they cannot rank. ``prune=False`` expands
-    every pane (cheaper when the panes are few or are read from storage
-    several times).
-    """
-    if not prune:
-        counts = _expand_panes(panes.select("_pane", key, "_n", "_j0"), key, per)
-        top = top_n_per(counts, ["_end"], [F.col("cnt").desc(), F.col(key).asc()], n)
-        return top.select("_end", "rnk", key, F.col("cnt").cast("long").alias("cnt"))
-
-    def block_of(c: Column) -> Column:
-        return F.call_function("div", c, F.lit(per))
-
-    blocks = panes.groupBy(block_of(F.col("_pane")).alias("_b"), key).agg(F.sum("_n").alias("_h"))
-    # At most n keys per block of event time: bounded by the time span.
-    heavy = top_n_per(blocks, ["_b"], [F.col("_h").desc(), F.col(key).asc()], n, "_r") \
-        .select(key).distinct()
-    heavy_counts = _expand_panes(panes.join(F.broadcast(heavy), key, "left_semi"), key, per)
-    w = Window.partitionBy("_end").orderBy(F.col("cnt").desc(), F.col(key).asc())
-    lower = (heavy_counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == n)
-             .select(block_of(F.col("_end") - per).alias("_b"), F.col("cnt").alias("_l"))
-             .groupBy("_b").agg(F.min("_l").alias("_lmin"), F.count(F.lit(1)).alias("_nw")))
-    # A block whose windows do not all have n heavy keys gets no bound.
-    bounds = lower.select("_b", F.when(F.col("_nw") == per, F.col("_lmin"))
-                          .otherwise(F.lit(0)).alias("_lmin"))
-
-    wb = Window.partitionBy(key).orderBy("_b")
-    neighbours = blocks.select(
-        "_b", key, "_h",
-        F.sum("_h").over(wb.rangeBetween(-1, -1)).alias("_h_prev"),
-        F.sum("_h").over(wb.rangeBetween(1, 1)).alias("_h_next"))
-    # One row per block of event time: bounded by the time span, not the rows.
-    bound_prev = F.broadcast(bounds.select((F.col("_b") + 1).alias("_b"),
-                                           F.col("_lmin").alias("_l_prev")))
-    bound_here = F.broadcast(bounds.select("_b", F.col("_lmin").alias("_l_here")))
-    marked = (panes.withColumn("_b", block_of(F.col("_pane")))
-              .join(neighbours, ["_b", key])
-              .join(bound_prev, "_b", "left").join(bound_here, "_b", "left"))
-    keep = ((F.coalesce(F.col("_h_prev"), F.lit(0)) + F.col("_h")
-             >= F.coalesce(F.col("_l_prev"), F.lit(0)))
-            | (F.col("_h") + F.coalesce(F.col("_h_next"), F.lit(0))
-               >= F.coalesce(F.col("_l_here"), F.lit(0))))
-    counts = _expand_panes(marked.where(keep).select("_pane", key, "_n", "_j0"), key, per)
-    top = top_n_per(counts, ["_end"], [F.col("cnt").desc(), F.col(key).asc()], n)
-    return top.select("_end", "rnk", key, F.col("cnt").cast("long").alias("cnt"))
-
-
-def _expand_panes(panes: DataFrame, key: str, per: int) -> DataFrame:
-    """Pane counts -> counts per (window end pane, key)."""
-    ends = F.explode(F.sequence(F.col("_pane") + F.col("_j0"), F.col("_pane") + per))
-    return (panes.select(ends.alias("_end"), key, "_n")
-            .groupBy("_end", key).agg(F.sum("_n").alias("cnt")))

@@ -203,18 +203,20 @@ def load_cells(spark: SparkSession, name: str, cells: DataFrame, max_versions: i
         .write.mode("append").insertInto(name)
 
 
-def cell_table_admin(spark: SparkSession, base_dir: str, namespace: str = "cells",
+def cell_table_admin(spark: SparkSession, base_dir: str, namespace: str | None = None,
                      table: str = "store") -> DataFrame:
     """Create a namespace and a one-version cell table, load the store into it
     and report what the table holds per family, with its properties.
 
-    The table lives in a fresh folder under the shared checkpoint root.
+    The table lives in a fresh folder under the shared checkpoint root, by default in a
+    namespace of its own; an existing table of the given name is an error.
     """
     root = new_work_dir(spark, "cell_tables")
+    namespace = namespace or f"cells_{root.rsplit('/', 1)[-1]}"
     create_namespace(spark, namespace, {"purpose": "versioned cells"}, f"{root}/{namespace}.db")
     name = f"{namespace}.{table}"
-    drop_cell_table(spark, name)
-    create_cell_table(spark, name, ["info", "stats"], f"{root}/{namespace}.db/{table}")
+    if not create_cell_table(spark, name, ["info", "stats"], f"{root}/{namespace}.db/{table}"):
+        raise ValueError(f"the table {name} exists already")
     load_cells(spark, name, cell_store(spark, base_dir))
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
     summary = spark.table(name).groupBy("family").agg(

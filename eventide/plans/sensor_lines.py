@@ -12,8 +12,8 @@ from ..sources.tables import read_table
 
 # Field 1: optional minus and digits. Field 2: a decimal number with optional
 # sign, point and exponent. No white space is allowed inside either.
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_reading_lines(lines: DataFrame) -> DataFrame:

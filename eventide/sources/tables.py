@@ -91,9 +91,13 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one feed of ``base_dir`` as a stream of newly landed files.
 
-    The file source watches the folder; only files named like the feed are
-    picked up, so several feeds may share one landing folder.
+    A feed stored as a folder of parts is watched itself. Otherwise the shared
+    folder is, and only files named like the feed are picked up.
     """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return stream_folder(spark, table_path(base_dir, name), name, max_files_per_trigger)
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("pathGlobFilter", f"{name}.parquet"))
     if max_files_per_trigger:

@@ -57,19 +57,9 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
 
 
 def once_per_arrival(stream: DataFrame, seq: str = "seq") -> DataFrame:
-    """Drop replayed deliveries of a feed that arrives in ``seq`` order.
+    """Drop replayed deliveries: a copy repeats its seq.
 
-    A copy repeats its seq, so once a later seq has been seen every earlier
-    one is settled: ``seq`` doubles as the arrival clock, a zero-delay
-    watermark on it evicts settled keys, and the deduplication state holds
-    only the newest seqs instead of every seq ever seen. A row arriving
-    behind the newest seq (a copy by the feed's order) is dropped.
+    Parts of a feed may be read in any order, so no seq is ever taken for settled: the
+    state store keeps each one (on disk, eight bytes and a key), and no row is lost.
     """
-    from pyspark.sql import functions as F
-
-    # Shifted by a second: state at event time 0 would count as expired under
-    # the initial watermark of 0.
-    arrival = F.timestamp_micros(F.col(seq) + F.lit(1_000_000))
-    return (stream.withColumn("_arrival", arrival)
-            .withWatermark("_arrival", "0 seconds")
-            .dropDuplicatesWithinWatermark([seq]).drop("_arrival"))
+    return stream.dropDuplicates([seq])

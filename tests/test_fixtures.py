@@ -149,21 +149,29 @@ def test_sensor_line_parsing(spark):
     assert texts[1] == "SensorReading{id='sensor_1', timestamp=1547718199, temperature=35.8}"
 
 
-def _logins(spark, step_s):
-    start = dt.datetime(2024, 1, 1)
-    # Made-up login attempts of two users.
-    outcomes = [("A", "fail"), ("A", "fail"), ("B", "fail"), ("B", "fail"), ("A", "fail"),
-                ("A", "fail"), ("B", "success")]
-    rows = [(i + 1, u, "10.0.0.1", o, start + dt.timedelta(seconds=(i + 1) * step_s))
-            for i, (u, o) in enumerate(outcomes)]
-    return feeds_folder(spark, {"login_events": rows})
-
-
 def test_login_failures_overlap_and_strict_limit(spark):
-    alerts = by(logins.login_fail_alerts(spark, _logins(spark, 0.5)), "user_id", "seq",
-                "first_seq")
-    assert alerts == [("A", 5, 1), ("A", 6, 2)]
-    assert logins.login_fail_alerts(spark, _logins(spark, 0.75)).count() == 0
+    # Made up for the test: seconds after the start, user, outcome.
+    attempts = [(0.0, "m", "fail"), (0.2, "n", "fail"), (0.9, "m", "fail"), (1.1, "n", "fail"),
+                (1.4, "m", "fail"), (1.5, "n", "FAIL"), (1.9, "n", "fail"), (2.6, "m", "fail"),
+                (2.7, "m", "success"), (2.8, "m", "fail"), (3.0, "n", None), (4.0, "m", "fail"),
+                (5.8, "m", "fail"), (6.9, "m", "fail")]
+    start = dt.datetime(2024, 5, 6)
+    rows = [(i, user, "10.1.1.1", outcome, start + dt.timedelta(seconds=after))
+            for i, (after, user, outcome) in enumerate(attempts)]
+    base = feeds_folder(spark, {"login_events": rows})
+    # m: failures 0, 2, 4 and 2, 4, 7 overlap; 9, 11, 12 take exactly three seconds.
+    assert by(logins.login_fail_alerts(spark, base), "user_id", "seq", "first_seq") == [
+        ("m", 4, 0), ("m", 7, 2), ("m", 13, 11)]
+
+
+def test_text_around_values_makes_a_message_bad(spark):
+    base = feeds_folder(spark, {"sensor_lines": [(1, "sensor_1,1547718199,35.8\r"), (2, "sensor_1,5\n,1.0"),
+                                                 (3, "sensor_1,5,1.0")]})
+    assert by(sensor_lines.parse_sensor_lines(spark, base), "seq") == [(3,)]
+    start, good = dt.datetime(2024, 5, 6), '{"userId":"1","orderId":"2","behave":"pay"}'
+    values = [good, good + " x", good + ",null", good + good, f" {good} "]
+    base = feeds_folder(spark, {"order_messages": [(0, i, start, None, v) for i, v in enumerate(values)]})
+    assert by(orders.parse_order_messages(spark, base), "offset") == [(0,), (4,)]
 
 
 def test_order_pattern(spark):

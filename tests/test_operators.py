@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.patterns import with_following
 from eventide.operators.routing import redistribute
-from eventide.operators.running import Scan, ordered_scan
+from eventide.operators.running import Scan, ordered_scan, with_ranges
 from eventide.operators.windows import sliding_count
 from eventide.plans.sensors import readings
 
@@ -86,39 +86,18 @@ def test_redistribute_keeps_rows(spark, hot, how):
         assert parts.groupBy("id").agg(F.countDistinct("p").alias("k")).where("k > 1").count() == 0
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_pruned_top_n_equals_full_ranking(spark, seed):
-    import random
+def test_one_outlying_time_leaves_the_ranges_balanced(spark):
+    df = spark.range(20_000).select(F.when(F.col("id") == 0, 0).otherwise(
+        F.col("id") + 1_700_000_000_000_000).cast("long").alias("t"))
+    placed = with_ranges(df, F.col("t"), 20)
+    largest = placed.groupBy("_bucket").count().agg(F.max("count")).first()[0]
+    assert largest < 2_000
 
-    from eventide.operators.topk import pruned_sliding_top_n, sliding_top_n
 
-    rng = random.Random(seed)
-    rows = []
-    for i in range(4000):
-        t = rng.randrange(0, 6 * 3600)
-        r = rng.random()
-        # One hot key, a few popular keys with many ties, and a long tail.
-        key = 0 if r < 0.1 else (rng.randrange(1, 8) if r < 0.4 else rng.randrange(8, 3000))
-        rows.append((i, key, t))
-    df = spark.createDataFrame(rows, "seq long, key long, t long") \
-        .withColumn("ts", F.timestamp_seconds("t"))
-    full = sliding_top_n(df, "key", "ts", "1 hour", "5 minutes", 5)
-    pruned = pruned_sliding_top_n(df, "key", "ts", "1 hour", "5 minutes", 5)
-    assert oracle.spark_rows(pruned) == oracle.spark_rows(full)
-
-
-def test_large_inputs_take_the_pruned_plan(spark, monkeypatch):
-    import eventide.operators.topk as topk
-
-    df = spark.range(100).select(F.col("id").alias("key"),
-                                 F.timestamp_seconds(F.col("id") * 60).alias("ts"))
-    assert topk.estimated_bytes(df) > 0
-    small = topk.ranked_sliding_top_n(df, "key", "ts", "1 hour", "5 minutes", 5)
-    monkeypatch.setattr(topk, "PRUNE_ABOVE_BYTES", 0)
-    large = topk.ranked_sliding_top_n(df, "key", "ts", "1 hour", "5 minutes", 5)
-    assert "_h_prev" not in str(small._jdf.queryExecution().analyzed())
-    assert "_h_prev" in str(large._jdf.queryExecution().analyzed())
-    assert oracle.spark_rows(small) == oracle.spark_rows(large)
+def test_equal_times_share_a_range(spark):
+    df = spark.range(1_000).select((F.col("id") % 3).alias("t"))
+    placed = with_ranges(df, F.col("t"), 10)
+    assert placed.groupBy("t").agg(F.countDistinct("_bucket").alias("n")).agg(F.max("n")).first()[0] == 1
 
 
 def test_retract_changelog_folds_to_final_aggregates(spark, hot):
