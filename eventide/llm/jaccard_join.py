@@ -12,8 +12,9 @@ join is exact and compares few pairs:
   they can share (suffix filter); only then they are verified, once, on the full sets.
 
 Documents with equal sets form one class, and only classes are compared. To find groups
-it isn't necessary to compare all pairs of a large one: the first round compares each
-class with one partner per shingle, and the second only those not yet in one group.
+it isn't necessary to compare all pairs of a large one: the first rounds compare each
+class with its next few partners at a shingle, and the last one all that are left, but
+only classes not yet in one group.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from eventide.llm.components import connected
 
 _BUCKETS = 2 ** 20
 _SLICES = 64
+#: Partners at each shingle by round; the last round has no limit.
+_PARTNERS = (2, 16, 64, None)
 
 
 def _shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,9 +119,9 @@ def _required(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return -(-(a + b) * percent // (100 + percent))
 
 
-def _candidates(classes: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
+def _candidates(classes: DataFrame, percent: int, partners: int | None) -> DataFrame:
     """Pairs of classes that share a prefix shingle, pass the length and positional
-    filters and aren't in one group yet: one partner per class and shingle, or all."""
+    filters and aren't in one group yet: the next ``partners`` of each at a shingle, or all."""
     def entries(batch: pa.RecordBatch) -> list[ex.Part]:
         prefix = batch.column("prefix")
         count = pa.compute.binary_length(prefix).to_numpy() // 8
@@ -143,19 +146,13 @@ def _candidates(classes: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
             if len(found):
                 pairs.append(np.unique(found, axis=0))
 
-        at = np.arange(len(token))
-        if all_pairs:
-            # Entries of a shingle stand in order of size: look ahead until the sizes differ too much.
-            ahead = 1
-            while len(at := at[at + ahead < len(token)]):
-                at = at[(token[at] == token[at + ahead])
-                        & (100 * size[at].astype(np.int64) >= percent * size[at + ahead].astype(np.int64))]
-                keep(at, at + ahead)
-                ahead += 1
-        elif len(token):
-            low = ex.smallest(token, digest)
-            centre = at[digest == low]
-            keep(centre[np.searchsorted(token[centre], token)], at)
+        # Entries of a shingle stand in order of size: look ahead until the sizes differ too much.
+        at, ahead = np.arange(len(token)), 1
+        while len(at := at[at + ahead < len(token)]) and (partners is None or ahead <= partners):
+            at = at[(token[at] == token[at + ahead])
+                    & (100 * size[at].astype(np.int64) >= percent * size[at + ahead].astype(np.int64))]
+            keep(at, at + ahead)
+            ahead += 1
         found = np.unique(np.concatenate(pairs), axis=0)
         return pa.RecordBatch.from_pydict({"a": found[:, 0], "b": found[:, 1]})
 
@@ -212,14 +209,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"),
         F.first("prefix").alias("prefix")), "shingle-classes")
 
-    pairs = ex.written(_candidates(classes.withColumn("group", F.col("digest")), percent, False), "pairs")
-    links = ex.written(_verified(pairs, docs, classes, size, percent), "links")
-    groups = connected(links)
-    labelled = classes.join(groups.withColumnRenamed("item", "digest"), "digest", "left").withColumn(
-        "group", F.coalesce("component", "digest"))
-    more = ex.written(_candidates(labelled, percent, True).join(pairs, ["a", "b"], "left_anti"), "pairs")
-    links = links.unionAll(_verified(more, docs, classes, size, percent))
-    groups = connected(links).withColumnRenamed("item", "digest")
+    groups = checked = None
+    for partners in _PARTNERS:
+        labelled = classes.withColumn("group", F.col("digest")) if groups is None else classes.join(
+            groups, "digest", "left").withColumn("group", F.coalesce("component", "digest"))
+        pairs = _candidates(labelled, percent, partners)
+        pairs = ex.written(pairs if checked is None else pairs.join(checked, ["a", "b"], "left_anti"), "pairs")
+        links = _verified(pairs, docs, classes, size, percent)
+        if groups is not None:
+            links = links.unionAll(groups.select("digest", "component"))
+        groups = connected(links).withColumnRenamed("item", "digest")
+        checked = pairs if checked is None else checked.unionAll(pairs)
 
     member = classes.select("digest", "doc_id").join(groups, "digest", "left").select(
         "digest", "doc_id", F.coalesce("component", "digest").alias("group"))
