@@ -8,13 +8,14 @@ join is exact and compares few pairs:
   last and bring nobody together.
 * Of documents that meet at a prefix shingle, those too different in size (length
   filter) or meeting too late in their order (positional filter) are dropped.
-* Pairs are made distinct. How both sets spread over parts of the hash range bounds what
-  they can share (suffix filter); only then they are verified, once, on the full sets.
+* Each set has a summary: for each of 256 parts of its shingles, whether their number is
+  odd. Summaries that differ in too many parts rule a pair out (suffix filter).
+* Pairs are made distinct and verified, once, on the full sets.
 
 Documents with equal sets form one class, and only classes are compared. To find groups
-it isn't necessary to compare all pairs of a large one: the first rounds compare each
-class with its next few partners at a shingle, and the last one all that are left, but
-only classes not yet in one group.
+it isn't necessary to compare all pairs of a large one: the first pass compares each
+class with a few hubs at a shingle, the same for most shingles of a group, and the second
+one compares all that are left, but only classes not yet in one group.
 """
 
 from __future__ import annotations
@@ -32,8 +33,11 @@ from eventide.llm.components import connected
 
 _BUCKETS = 2 ** 20
 _SLICES = 64
-#: Partners at each shingle by round; the last round has no limit.
-_PARTNERS = (2, 16, 64, None)
+#: Parts of a set's summary, a bit each.
+_PARTS = 256
+_SUMMARY = f"V{_PARTS // 8}"
+#: Classes at a shingle that the first pass compares the others with, for each range of sizes.
+_HUBS = 8
 
 
 def _shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,17 +105,20 @@ def _shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             count = np.diff(first)
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(fp.mix(ranked), dtype=np.uint64)])
             digest = fp.mix(total[first[1:]] - total[first[:-1]] + count.astype(np.uint64))
+            part = (fp.mix(ranked) % np.uint64(_PARTS)).astype(np.int64) + np.repeat(np.arange(len(count)), count) * _PARTS
+            summary = np.packbits((np.bincount(part, minlength=len(count) * _PARTS) & 1).astype(bool))
             prefix = np.where(count > 0, count - (count * percent + 99) // 100 + 1, 0)
             chosen = ranked[fp.consecutive(first[:-1], prefix)]
             ends = np.concatenate([[0], np.cumsum(prefix)]).astype(np.int32) * 8
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"),
                 "n_shingles": count, "digest": digest.view(np.int64),
+                "summary": [x.tobytes() for x in summary.reshape(len(count), -1)],
                 "prefix": pa.Array.from_buffers(pa.binary(), batch.num_rows,
                                                 [None, pa.py_buffer(ends), pa.py_buffer(chosen)])})
 
     return docs.select("doc_id", "text", ex.text_key().alias("text_key")).mapInArrow(
-        run, "doc_id long, text_key long, n_shingles long, digest long, prefix binary")
+        run, "doc_id long, text_key long, n_shingles long, digest long, summary binary, prefix binary")
 
 
 def _required(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -119,48 +126,71 @@ def _required(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return -(-(a + b) * percent // (100 + percent))
 
 
-def _candidates(classes: DataFrame, percent: int, partners: int | None) -> DataFrame:
+def _candidates(classes: DataFrame, percent: int, hubs: int | None) -> DataFrame:
     """Pairs of classes that share a prefix shingle, pass the length and positional
-    filters and aren't in one group yet: the next ``partners`` of each at a shingle, or all."""
+    filters and aren't in one group yet: those with one of ``hubs`` classes, or all."""
     def entries(batch: pa.RecordBatch) -> list[ex.Part]:
         prefix = batch.column("prefix")
         count = pa.compute.binary_length(prefix).to_numpy() // 8
         token = np.frombuffer(b"".join(prefix.to_pylist()), np.uint64)
         columns = {name: np.repeat(batch.column(name).to_numpy(), count) for name in ("digest", "group")}
         size = np.repeat(batch.column("n_shingles").to_numpy(), count).astype(np.int32)
+        summary = np.repeat(np.frombuffer(b"".join(batch.column("summary").to_pylist()), _SUMMARY), count)
         return [(fp.mix(token), {"token": token, **columns, "size": size,
-                                 "place": fp.consecutive(np.zeros(len(count), np.int64), count).astype(np.int32)})]
+                                 "place": fp.consecutive(np.zeros(len(count), np.int64), count).astype(np.int32),
+                                 "summary": summary})]
 
-    def judge(token, digest, group, size, place) -> pa.RecordBatch:
+    def judge(token, digest, group, size, place, summary) -> pa.RecordBatch:
         order = np.flatnonzero(ex.repeated(token))
-        order = order[np.lexsort((digest[order], size[order], token[order]))]
-        token, digest, group, size, place = (x[order] for x in (token, digest, group, size, place))
+        # Sizes of one range are never too different; those of the next one may be similar too.
+        span = (np.log(size) / np.log(100 / min(percent, 99))).astype(np.int64)
+        order = order[np.lexsort((digest[order], size[order] if hubs is None else span[order], token[order]))]
+        token, digest, group, size, place, span = (
+            x[order] for x in (token, digest, group, size, place, span))
+        bits = summary[order].view(np.uint64).reshape(len(order), -1)
         pairs = [np.zeros((0, 2), np.int64)]
 
         def keep(i: np.ndarray, j: np.ndarray) -> None:
             small, large = np.minimum(size[i], size[j]).astype(np.int64), np.maximum(size[i], size[j]).astype(np.int64)
             shared = np.minimum(size[i] - place[i], size[j] - place[j])
-            good = (group[i] != group[j]) & (100 * small >= percent * large) & (
-                shared >= _required(small, large, percent))
+            need = _required(small, large, percent)
+            good = np.flatnonzero((group[i] != group[j]) & (100 * small >= percent * large) & (shared >= need))
+            unlike = np.bitwise_count(bits[i[good]] ^ bits[j[good]]).sum(axis=1, dtype=np.int64)
+            good = good[unlike <= (small + large - 2 * need)[good]]
             found = np.sort(np.stack([digest[i[good]], digest[j[good]]], axis=1), axis=1)
             if len(found):
                 pairs.append(np.unique(found, axis=0))
 
-        # Entries of a shingle stand in order of size: look ahead until the sizes differ too much.
-        at, ahead = np.arange(len(token)), 1
-        while len(at := at[at + ahead < len(token)]) and (partners is None or ahead <= partners):
-            at = at[(token[at] == token[at + ahead])
-                    & (100 * size[at].astype(np.int64) >= percent * size[at + ahead].astype(np.int64))]
-            keep(at, at + ahead)
-            ahead += 1
+        at = np.arange(len(token))
+        if hubs is None:
+            # Entries of a shingle stand in order of size: look ahead until the sizes differ too much.
+            ahead = 1
+            while len(at := at[at + ahead < len(token)]):
+                at = at[(token[at] == token[at + ahead])
+                        & (100 * size[at].astype(np.int64) >= percent * size[at + ahead].astype(np.int64))]
+                keep(at, at + ahead)
+                ahead += 1
+        elif len(at):
+            # The first entries of a range are its hubs, and also those of the range before.
+            opens = np.flatnonzero(np.append(True, (token[1:] != token[:-1]) | (span[1:] != span[:-1])))
+            ends = np.append(opens[1:], len(token))
+            own = np.repeat(np.arange(len(opens)), ends - opens)
+            for step in (0, 1):
+                others = np.minimum(own + step, len(opens) - 1)
+                for hub in range(hubs):
+                    j = opens[others] + hub
+                    fit = np.flatnonzero(j < ends[others])
+                    fit = fit[(token[fit] == token[j[fit]]) & (span[fit] + step == span[j[fit]])]
+                    keep(fit, j[fit])
         found = np.unique(np.concatenate(pairs), axis=0)
         return pa.RecordBatch.from_pydict({"a": found[:, 0], "b": found[:, 1]})
 
     groups = ex.targets(classes.sparkSession)
-    sent = classes.select("digest", "group", "n_shingles", "prefix").mapInArrow(
-        ex.sends(entries, groups), "target int, token binary, digest binary, group binary, size binary, place binary")
-    return ex.exchanged(sent, {"token": "<u8", "digest": "<i8", "group": "<i8", "size": "<i4", "place": "<i4"},
-                        judge, "a long, b long").distinct()
+    sent = classes.select("digest", "group", "n_shingles", "summary", "prefix").mapInArrow(
+        ex.sends(entries, groups),
+        "target int, token binary, digest binary, group binary, size binary, place binary, summary binary")
+    return ex.exchanged(sent, {"token": "<u8", "digest": "<i8", "group": "<i8", "size": "<i4", "place": "<i4",
+                               "summary": _SUMMARY}, judge, "a long, b long").distinct()
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -173,14 +203,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int,
                 "shingles": [ranked[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
         for batch in batches:
             good = []
             for one, other in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist(), strict=True):
                 one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-                need = _required(len(one), len(other), percent)
-                spread = (np.diff(np.searchsorted(x, parts), prepend=0, append=len(x)) for x in (one, other))
-                good.append(np.minimum(*spread).sum() >= need and len(np.intersect1d(one, other, assume_unique=True)) >= need)
+                shared = len(np.intersect1d(one, other, assume_unique=True))
+                good.append(shared >= _required(len(one), len(other), percent))
             chosen = pa.array(good, pa.bool_())
             yield pa.RecordBatch.from_pydict({name: batch.column(name).filter(chosen) for name in ("a", "b")})
 
@@ -207,19 +235,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets = ex.written(_shingle_sets(docs, size, percent), "shingle-prefixes")
     classes = ex.written(sets.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"),
-        F.first("prefix").alias("prefix")), "shingle-classes")
+        F.first("summary").alias("summary"), F.first("prefix").alias("prefix")), "shingle-classes")
 
     groups = checked = None
-    for partners in _PARTNERS:
+    for hubs in (_HUBS, None):
         labelled = classes.withColumn("group", F.col("digest")) if groups is None else classes.join(
             groups, "digest", "left").withColumn("group", F.coalesce("component", "digest"))
-        pairs = _candidates(labelled, percent, partners)
+        pairs = _candidates(labelled, percent, hubs)
         pairs = ex.written(pairs if checked is None else pairs.join(checked, ["a", "b"], "left_anti"), "pairs")
         links = _verified(pairs, docs, classes, size, percent)
         if groups is not None:
             links = links.unionAll(groups.select("digest", "component"))
         groups = connected(links).withColumnRenamed("item", "digest")
-        checked = pairs if checked is None else checked.unionAll(pairs)
+        checked = pairs
 
     member = classes.select("digest", "doc_id").join(groups, "digest", "left").select(
         "digest", "doc_id", F.coalesce("component", "digest").alias("group"))
