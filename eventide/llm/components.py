@@ -41,3 +41,12 @@ def connected(links: DataFrame) -> DataFrame:
         before, now = now, totals(links)
     return links.select(F.col("a").alias("item"), F.col("b").alias("component")).unionAll(
         links.select(F.col("b").alias("item"), F.col("b").alias("component")).distinct())
+
+
+def partly_connected(links: DataFrame) -> DataFrame:
+    """Like ``connected`` after one round only, for a quick estimate: items of equal
+    ``component`` are linked, but a large group may still have several."""
+    near = written(_round(written(_pointed(links), "links")), "links")
+    return near.select(F.col("a").alias("item"), F.col("b").alias("component")).unionAll(
+        near.select(F.col("b").alias("item"), F.col("b").alias("component"))).groupBy("item").agg(
+        F.min("component").alias("component"))

@@ -13,8 +13,8 @@ join is exact and compares few pairs:
 * Pairs are made distinct and verified, once, on the full sets.
 
 Documents with equal sets form one class, and only classes are compared. To find groups
-it isn't necessary to compare all pairs of a large one: the first pass compares each
-class with a few hubs at a shingle, the same for most shingles of a group, and the second
+it isn't necessary to compare all pairs of a large one: the first passes compare each
+class with some hubs at a shingle, the same for most shingles of a group, and the last
 one compares all that are left, but only classes not yet in one group.
 """
 
@@ -29,15 +29,16 @@ from pyspark.sql import functions as F
 
 from eventide.llm import exchange as ex
 from eventide.llm import fingerprints as fp
-from eventide.llm.components import connected
+from eventide.llm.components import connected, partly_connected
 
 _BUCKETS = 2 ** 20
 _SLICES = 64
 #: Parts of a set's summary, a bit each.
 _PARTS = 256
 _SUMMARY = f"V{_PARTS // 8}"
-#: Classes at a shingle that the first pass compares the others with, for each range of sizes.
-_HUBS = 8
+#: Classes at a shingle that each pass compares the others with, for each range of sizes;
+#: the last pass compares all.
+_HUBS = (8, 64, None)
 
 
 def _shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +114,7 @@ def _shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"),
                 "n_shingles": count, "digest": digest.view(np.int64),
-                "summary": [x.tobytes() for x in summary.reshape(len(count), -1)],
+                "summary": [x.tobytes() for x in summary.reshape(len(count), _PARTS // 8)],
                 "prefix": pa.Array.from_buffers(pa.binary(), batch.num_rows,
                                                 [None, pa.py_buffer(ends), pa.py_buffer(chosen)])})
 
@@ -147,7 +148,7 @@ def _candidates(classes: DataFrame, percent: int, hubs: int | None) -> DataFrame
         order = order[np.lexsort((digest[order], size[order] if hubs is None else span[order], token[order]))]
         token, digest, group, size, place, span = (
             x[order] for x in (token, digest, group, size, place, span))
-        bits = summary[order].view(np.uint64).reshape(len(order), -1)
+        bits = summary[order].view(np.uint64).reshape(len(order), _PARTS // 64)
         pairs = [np.zeros((0, 2), np.int64)]
 
         def keep(i: np.ndarray, j: np.ndarray) -> None:
@@ -238,7 +239,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.first("summary").alias("summary"), F.first("prefix").alias("prefix")), "shingle-classes")
 
     groups = checked = None
-    for hubs in (_HUBS, None):
+    for hubs in _HUBS:
         labelled = classes.withColumn("group", F.col("digest")) if groups is None else classes.join(
             groups, "digest", "left").withColumn("group", F.coalesce("component", "digest"))
         pairs = _candidates(labelled, percent, hubs)
@@ -246,8 +247,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         links = _verified(pairs, docs, classes, size, percent)
         if groups is not None:
             links = links.unionAll(groups.select("digest", "component"))
-        groups = connected(links).withColumnRenamed("item", "digest")
-        checked = pairs
+        groups = (partly_connected if hubs else connected)(links).withColumnRenamed("item", "digest")
+        checked = pairs if checked is None else checked.unionAll(pairs)
 
     member = classes.select("digest", "doc_id").join(groups, "digest", "left").select(
         "digest", "doc_id", F.coalesce("component", "digest").alias("group"))
