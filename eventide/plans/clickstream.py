@@ -203,17 +203,13 @@ def unique_visitors_hourly(spark: SparkSession, base_dir: str, size: str = HOUR)
 
 def bitmap_visitors(rows: DataFrame, user: str = "user_id", seed: int = DEFAULT_SEED,
                     bits: int = DEFAULT_BITS) -> DataFrame:
-    """Distinct hash slots per window, counted in bitmaps.
+    """Distinct hash slots per window.
 
-    Each window's slots are set in fixed-size bitmap chunks (32,768 bits
-    each), OR-ed map-side and across tasks, so a window's state is bounded by
-    ``2^bits`` bits however many rows it has.
+    Tasks send each (window, slot) pair once, a few bytes, so a window costs at most
+    ``2^bits`` pairs a task however many rows it has.
     """
-    slots = rows.select("window_end", slot_hash(user, seed, bits).alias("slot"))
-    chunks = (slots.groupBy("window_end", F.bitmap_bucket_number("slot").alias("chunk"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bm")))
-    return (chunks.groupBy("window_end")
-            .agg(F.sum(F.bitmap_count("bm")).cast("long").alias("uv_slots")))
+    slots = rows.select("window_end", slot_hash(user, seed, bits).alias("slot")).distinct()
+    return slots.groupBy("window_end").agg(F.count("slot").alias("uv_slots"))
 
 
 def bitmap_visitors_hourly(spark: SparkSession, base_dir: str, bits: int = DEFAULT_BITS,
