@@ -16,9 +16,25 @@ def java_number_text(c: str | Column) -> Column:
     """Numbers as the JVM prints them: ``35.0``, ``-3.5``, ``1.0E7``.
 
     Doubles keep at least one digit after the point and switch to the
-    exponent form at 1e7 and above or below 1e-3 in size.
+    exponent form at 1e7 and above or below 1e-3 in size. The text is the
+    shortest that reads back as the same double: where the cast gives 16 digits or
+    more, rounding to 15, 16 and 17 is tried first.
     """
-    return _col(c).cast("string")
+    value = _col(c).cast("double")
+    text, size = value.cast("string"), F.abs(value)
+
+    def without_zeros(number: Column) -> Column:
+        return F.regexp_replace(number, r"(\.\d+?)0*$", "$1")
+
+    shortest = F.when(F.length(text) < 17, text)
+    for digits in (15, 16, 17):
+        rounded = F.format_string(f"%.{digits - 1}e", value)
+        parts = F.split(rounded, "e")
+        exponent = F.concat(without_zeros(parts[0]), F.lit("E"), parts[1].try_cast("int").cast("string"))
+        plain = without_zeros(rounded.try_cast("decimal(38,20)").cast("string"))
+        shortest = shortest.when(rounded.try_cast("double") == value,
+                                 F.when((size >= 1e7) | (size < 1e-3), exponent).otherwise(plain))
+    return shortest.otherwise(text)
 
 
 def sensor_record_text(id_col: str | Column, epoch_col: str | Column,

@@ -64,7 +64,9 @@ def sliding_count(df: DataFrame, keys: Sequence[str], ts: str | Column,
             .withColumn("_end_pane", F.col("_end_pane") + 1) \
             .withColumnRenamed("_n", count_col)
     else:
-        counted = (panes
+        # Dealt by key, the panes are expanded and summed in place: the shuffle carries
+        # pane counts, not one count for each of the windows that hold a pane.
+        counted = ((panes.repartition(*keys) if keys else panes)
                    .select(F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + per_window))
                            .alias("_end_pane"), *keys, "_n")
                    .groupBy("_end_pane", *keys).agg(F.sum("_n").alias(count_col)))

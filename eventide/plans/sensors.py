@@ -226,12 +226,15 @@ def sensor_split_threshold(spark: SparkSession, base_dir: str, limit: float = HI
     return out.select("seq", "id", "epoch_s", "temperature", "output")
 
 
-def sensor_route(spark: SparkSession, base_dir: str, limit: float = HIGH) -> DataFrame:
-    """High, low or other by temperature; the first matching rule wins."""
+def temperature_route(df: DataFrame, limit: float = HIGH) -> DataFrame:
+    """Add ``route``: high, low or other by temperature; the first matching rule wins."""
     t = F.col("temperature")
-    out = route(readings(spark, base_dir),
-                [(t.isNull(), "other"), (t > F.lit(limit), "high")], "low", "route")
-    return out.select("seq", "id", "temperature", "route")
+    return route(df, [(t.isNull(), "other"), (t > F.lit(limit), "high")], "low", "route")
+
+
+def sensor_route(spark: SparkSession, base_dir: str, limit: float = HIGH) -> DataFrame:
+    """Each reading with its route by temperature."""
+    return temperature_route(readings(spark, base_dir), limit).select("seq", "id", "temperature", "route")
 
 
 def write_routes(df: DataFrame, column: str, out_path: str) -> None:

@@ -37,6 +37,23 @@ def sensor_select_stream(spark: SparkSession, base_dir: str, target: str = "sens
     return spark.read.parquet(f"{work}/sink")
 
 
+def sensor_route_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The readings of all three temperature outputs of a replayed stream, each with
+    the name of the output that holds it."""
+    work = _work(spark, "sensor_route_stream")
+    keyed.route_stream(stream_table(spark, base_dir, "sensor_readings"), f"{work}/routes",
+                       f"{work}/checkpoint")
+    columns = "seq long, id string, epoch_s long, temperature double, route string"
+    return spark.read.schema(columns).parquet(f"{work}/routes")
+
+
+SENSOR_ROUTE_STREAM_SQL = """
+SELECT DISTINCT seq, id, epoch_s, temperature,
+       CASE WHEN temperature IS NULL THEN 'other' WHEN temperature > 30 THEN 'high' ELSE 'low' END AS route
+FROM sensor_readings
+"""
+
+
 def sensor_count_avg_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     work = _work(spark, "sensor_count_avg_stream")
     keyed.count_avg_stream(stream_table(spark, base_dir, "sensor_readings"), f"{work}/table",

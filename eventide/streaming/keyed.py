@@ -1,7 +1,7 @@
 """Streams with per-key results: landing, selection, upserts, counts, jumps.
 
-These use Structured Streaming's own state: deduplication keeps only the
-newest delivery keys (feeds arrive in seq order, see ``once_per_arrival``),
+These use Structured Streaming's own state: deduplication keeps the
+delivery keys seen (see ``once_per_arrival``),
 aggregations keep one row per key, and the jump detector keeps each
 sensor's last reading in ``applyInPandasWithState``.
 """
@@ -17,46 +17,32 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..plans.sensor_lines import parse_reading_lines
+from ..plans.sensors import temperature_route
 from ..functions.records import sensor_record_text
-from .common import once_per_arrival, path_exists, read_batches, run_available, write_batch
-
-
-LANDED = T.StructType([T.StructField("partition", T.IntegerType()),
-                       T.StructField("max_offset", T.LongType()),
-                       T.StructField("batch_id", T.LongType())])
+from .common import once_per_arrival, path_exists, run_available, write_batch
 
 
 def land_topic(messages: DataFrame, table_path: str, checkpoint: str) -> None:
     """Append each (partition, offset) once to a raw parquet table.
 
-    Offsets rise within a partition, so a redelivered copy repeats an offset
-    at or below the highest one already landed for its partition. Each
-    micro-batch drops its own copies, then every offset not above the
-    partition's landed high mark (one row per partition, kept beside the
-    table), and writes its rows and new high marks under its batch id; a
-    replayed batch rewrites the same folder, so nothing repeats or goes
-    missing across restarts.
+    Redelivered copies are dropped by the stream's own state, in whatever order the
+    offsets arrive; the file sink commits each micro-batch once, across restarts.
     """
-    spark = messages.sparkSession
-    marks_root = f"{table_path}_high_marks"
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        marks = (read_batches(spark, marks_root, LANDED).where(F.col("batch_id") < batch_id)
-                 .groupBy("partition").agg(F.max("max_offset").alias("max_offset")))
-        # One row per topic partition: bounded by the topic's partition count.
-        fresh = (batch.dropDuplicates(["partition", "offset"])
-                 .join(F.broadcast(marks), "partition", "left")
-                 .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
-                 .select("partition", "offset", "ts", "key", "value")).persist()
-        try:
-            write_batch(fresh, table_path, batch_id)
-            new_marks = fresh.groupBy("partition").agg(F.max("offset").alias("max_offset")) \
-                .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            write_batch(new_marks.drop("batch_id"), marks_root, batch_id)
-        finally:
-            fresh.unpersist()
+    rows = messages.dropDuplicates(["partition", "offset"]).select(
+        "partition", "offset", "ts", "key", "value")
+    run_available(rows.writeStream.format("parquet").option("path", table_path)
+                  .outputMode("append"), checkpoint)
+
 
-    run_available(messages.writeStream.foreachBatch(land), checkpoint)
+def route_stream(readings: DataFrame, sink_path: str, checkpoint: str) -> None:
+    """Send each distinct reading to one of three outputs by temperature.
+
+    The outputs are the folders ``route=other`` (no temperature), ``route=high`` and
+    ``route=low`` under ``sink_path``, written in one pass.
+    """
+    rows = once_per_arrival(readings.select("seq", "id", "epoch_s", "temperature"))
+    run_available(temperature_route(rows).writeStream.format("parquet").option("path", sink_path)
+                  .partitionBy("route").outputMode("append"), checkpoint)
 
 
 def select_sensor(readings: DataFrame, sink_path: str, checkpoint: str,

@@ -259,3 +259,47 @@ def test_bucketed_cell_snapshot_skips_the_store_shuffle(spark, tmp_out):
     assert "Exchange" not in plan
     assert by(latest, "row_key", "family", "qualifier", "version") == \
         by(cells.cell_scan_latest(spark, base), "row_key", "family", "qualifier", "version")
+
+
+def test_numbers_print_as_their_shortest_text(spark):
+    import random
+
+    from eventide.functions.records import java_number_text
+
+    draw = random.Random(5)
+    values = [2e23, -2e23, 8.41e21, 0.1 + 0.2, 35.8, 35.0, -3.5, 0.0, 1e7, 9999999.5, 0.001, 9.5e-4, 1 / 3]
+    values += [draw.choice((-1, 1)) * 10 ** draw.uniform(-30, 30) for _ in range(300)]
+    values += [float(f"{draw.randint(1, 99999)}e{draw.randint(-30, 30)}") for _ in range(300)]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", java_number_text("v").alias("t")).collect()
+    text = {row.v: row.t for row in rows}
+    assert [text[v] for v in values[:12]] == [
+        "2.0E23", "-2.0E23", "8.41E21", "0.30000000000000004", "35.8", "35.0", "-3.5", "0.0", "1.0E7", "9999999.5",
+        "0.001", "9.5E-4"]
+
+    def digits(number: str) -> str:
+        return number.lower().split("e")[0].replace(".", "").strip("-0")
+
+    for value, printed in text.items():
+        assert float(printed) == value and len(digits(printed)) == len(digits(repr(value)))
+
+
+def test_login_after_a_burst_of_failures(spark):
+    # Login attempts made up for this test: (seq, user, outcome, seconds).
+    attempts = [(1, "ada", "fail", 0), (2, "ada", "fail", 1), (3, "ada", "fail", 2), (4, "ada", "fail", 60),
+                (5, "ada", "success", 61), (6, "ada", "success", 62),
+                (7, "bob", "fail", 0), (8, "bob", "fail", 1), (9, "bob", "FAIL", 2), (10, "bob", "fail", 2),
+                (11, "bob", "success", 3),
+                (12, "eve", "fail", 0), (13, "eve", "fail", 1), (14, "eve", "fail", 3), (15, "eve", "success", 4)]
+    table = spark.createDataFrame(attempts, "seq long, user_id string, outcome string, s long").selectExpr(
+        "seq", "user_id", "'10.0.0.1' AS ip", "outcome", "timestamp_seconds(s) AS ts")
+    got = [(r.user_id, r.seq, r.failures) for r in logins.breach_alerts(table).collect()]
+    assert got == [("ada", 5, 4)]
+
+
+def test_sessions_end_after_more_than_the_gap(spark):
+    from eventide.plans.visitors import sessions
+
+    actions = [(1, 7, "pv", 1799), (1, 7, "buy", 3599), (1, 8, None, 5400), (2, 7, "pv", 0)]
+    table = spark.createDataFrame(actions, "user_id long, item_id long, behavior string, epoch_s long")
+    got = sorted((r.user_id, r.start_s, r.end_s, r.actions, r.views, r.buys, r["items"]) for r in sessions(table).collect())
+    assert got == [(1, 1799, 3599, 2, 1, 1, 1), (1, 5400, 5400, 1, 0, 0, 1), (2, 0, 0, 1, 1, 0, 1)]
