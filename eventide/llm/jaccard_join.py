@@ -238,16 +238,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"),
         F.first("summary").alias("summary"), F.first("prefix").alias("prefix")), "shingle-classes")
 
-    groups = checked = None
+    groups = checked = links = None
     for hubs in _HUBS:
         labelled = classes.withColumn("group", F.col("digest")) if groups is None else classes.join(
             groups, "digest", "left").withColumn("group", F.coalesce("component", "digest"))
         pairs = _candidates(labelled, percent, hubs)
         pairs = ex.written(pairs if checked is None else pairs.join(checked, ["a", "b"], "left_anti"), "pairs")
-        links = _verified(pairs, docs, classes, size, percent)
-        if groups is not None:
-            links = links.unionAll(groups.select("digest", "component"))
-        groups = (partly_connected if hubs else connected)(links).withColumnRenamed("item", "digest")
+        # Groups between passes only save comparisons: the last ones need the links of all passes.
+        found = ex.written(_verified(pairs, docs, classes, size, percent), "verified-links")
+        links = found if links is None else links.unionAll(found)
+        known = links if groups is None else links.unionAll(groups.select("digest", "component"))
+        groups = (partly_connected if hubs else connected)(known).withColumnRenamed("item", "digest")
         checked = pairs if checked is None else checked.unionAll(pairs)
 
     member = classes.select("digest", "doc_id").join(groups, "digest", "left").select(

@@ -104,6 +104,29 @@ def test_near_duplicates(docs, texts, size, percent):
     assert sum(group[i] != i for i in group) >= 3
 
 
+def test_near_duplicates_along_chains_and_trees(spark):
+    # Made-up revisions: each changes one word of an earlier text, so most are similar to few others.
+    rng, texts, tree = random.Random(7), [], []
+    for number in range(150):
+        revisions = [[f"w{rng.randrange(10 ** 9)}" for _ in range(24)]]
+        for step in range(rng.randint(3, 9)):
+            words = list(revisions[-1] if number % 2 else rng.choice(revisions))
+            words[(step * 7 + 3) % 24] = f"w{rng.randrange(10 ** 9)}"
+            revisions.append(words)
+        texts += revisions
+        tree += [number] * len(revisions)
+    sets = [{tuple(words[at:at + 2]) for at in range(23)} for words in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if tree[i] == tree[j] and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if x == high else x for x in group]
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(table, 2, 80).collect()}
+    assert [found[i] for i in range(len(texts))] == group and len(set(group)) < len(texts) / 3
+
+
 @pytest.mark.parametrize("block_bytes", [16_000_000, 300])
 def test_benchmark_passages(spark, docs, texts, block_bytes):
     items = {1: texts[8], 2: " ".join((texts[12] or "").split()[5:20]), 10: "One Two", 11: "", 12: None}
