@@ -113,7 +113,7 @@ def build_rules() -> list[Rule]:
     rules = [Rule(label, phrase, phrase, 0.8, base=True) for phrase, label in BASE.items()]
     rules += [Rule(*notice) for notice in NOTICES]
     for label, name, keyword, versions in VERSIONED:
-        rules.append(Rule(label, "licen", f"under (?:the )?(?:terms of )?(?:the )?{name}", 0.8))
+        rules.append(Rule(label, keyword, f"under (?:the )?(?:terms of )?(?:the )?{name}", 0.8))
         for version in versions:
             major, _, minor = version.partition(" ")
             number = f"{major}(?: {minor})?" if minor == "0" else version

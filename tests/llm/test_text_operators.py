@@ -7,8 +7,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm import (decontamination, jaccard_join, license_scan, sharding, substring_dedup,
-                          suffix_dedup)
+from eventide.llm import (decontamination, jaccard_join, license_rules, license_scan, sharding,
+                          substring_dedup, suffix_dedup)
 from tests.conftest import spark
 
 __all__ = ["spark"]
@@ -159,6 +159,16 @@ def test_licenses_keep_the_surest_and_the_base(spark):
     assert labels[4] == [("gpl-3.0", 0)] and labels[5] == [("cc-by-nc-4.0", 0)]
 
 
+def test_keywords_of_license_rules_drop_no_match():
+    rules = license_rules.build_rules()
+    gated, all_rules = (license_scan.gate_rules(x) for x in (rules, [rule._replace(keyword="") for rule in rules]))
+    names = ["gpl", "gnu lgpl", "agpl", "gfdl", "fdl", "apache", "mpl", "epl", "eupl", "cddl", "osl", "afl", "apsl", "lppl", "cecill b"]
+    for name in [*names, "mozilla public license", "gnu general public licence", "php license"]:
+        for text in (f" released under the {name} ", f" under terms of the {name} 2 0 or any later version "):
+            found = license_scan.find_licenses(text.encode(), gated)
+            assert found and found == license_scan.find_licenses(text.encode(), all_rules)
+
+
 def test_shards_are_even_and_rebalancing_moves_little(spark, docs, tmp_path):
     placed = sharding.assign_shards(docs, shards=3, slots=512).collect()
     sizes, slots = defaultdict(int), defaultdict(list)
