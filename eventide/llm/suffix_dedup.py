@@ -1,8 +1,8 @@
 """Removal of byte strings that an earlier document already holds, by prefix-free parsing.
 
-Texts are parsed into phrases wherever a rolling hash triggers; a phrase holds all
-strings of ``length`` bytes that share its trigger, so neighbouring phrases overlap and
-no string is cut. Equal strings always lie in phrases with equal triggers.
+Texts are parsed into phrases: runs of strings of ``length`` bytes that share their
+trigger, the piece with the smallest hash. Neighbouring phrases overlap, so no string is
+cut. Equal strings always lie in phrases with equal triggers.
 
 * The dictionary keeps each distinct phrase once, with the smallest document id that has
   it. In highly repetitive text nearly every phrase of a copy ends here.
