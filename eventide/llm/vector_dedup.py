@@ -41,21 +41,22 @@ def _buckets(unit: np.ndarray) -> np.ndarray:
     return hashed
 
 
-def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of length one in double precision, and which rows have one: not null, not
-    zero, all components finite and as many as most rows of the batch have."""
+def _units(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each number of components, vectors of length one in double precision and which
+    rows have one: not null, not zero and all components finite."""
     size = np.nan_to_num(column.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
     values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    width = int(np.bincount(size).argmax()) if size.any() else 0
-    rows = np.flatnonzero((size == width) & (size > 0))
     first = np.cumsum(size) - size
-    vectors = values[first[rows][:, None] + np.arange(width)]
-    with np.errstate(all="ignore"):
-        largest = np.abs(vectors).max(axis=1, initial=0)
-        scaled = vectors / largest[:, None]
-        unit = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-    good = np.isfinite(unit).all(axis=1)
-    return unit[good], rows[good]
+    for width in np.unique(size[size > 0]):
+        rows = np.flatnonzero(size == width)
+        vectors = values[first[rows][:, None] + np.arange(width)]
+        with np.errstate(all="ignore"):
+            largest = np.abs(vectors).max(axis=1, initial=0)
+            scaled = vectors / largest[:, None]
+            unit = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+        good = np.isfinite(unit).all(axis=1)
+        if good.any():
+            yield unit[good], rows[good]
 
 
 def _linked(key: np.ndarray, unit: np.ndarray, table: np.ndarray, block: np.ndarray, cosine: float):
@@ -86,16 +87,15 @@ def vector_links(vectors: DataFrame, cosine: float) -> DataFrame:
     were found. ``vectors`` has ``key``, ``label`` and ``embedding``."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit, rows = _units(batch.column("embedding"))
-            if not len(rows):
-                continue
-            label = fp.mix(batch.column("label").to_numpy()[rows].view(np.uint64))
-            held = np.ascontiguousarray(unit).view(f"V{8 * unit.shape[1]}").ravel().tolist()
-            buckets = _buckets(unit)
-            for table in range(TABLES):
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": fp.mix(buckets[:, table] ^ label).view(np.int64), "table": np.full(len(rows), table, np.int32),
-                    "key": batch.column("key").to_numpy()[rows], "unit": pa.array(held, pa.binary())})
+            for unit, rows in _units(batch.column("embedding")):
+                # Only vectors of one label and one number of components meet.
+                kind = fp.mix(fp.mix(batch.column("label").to_numpy()[rows].view(np.uint64)) + np.uint64(unit.shape[1]))
+                held = np.ascontiguousarray(unit).view(f"V{8 * unit.shape[1]}").ravel().tolist()
+                buckets = _buckets(unit)
+                for table in range(TABLES):
+                    yield pa.RecordBatch.from_pydict({
+                        "bucket": fp.mix(buckets[:, table] ^ kind).view(np.int64), "table": np.full(len(rows), table, np.int32),
+                        "key": batch.column("key").to_numpy()[rows], "unit": pa.array(held, pa.binary())})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
@@ -135,7 +135,7 @@ def vector_links(vectors: DataFrame, cosine: float) -> DataFrame:
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
-    """Link vectors of one label whose cosine is at least ``cosine``.
+    """Link vectors of one label and length whose cosine is at least ``cosine``.
 
     Takes ``vec_id``, ``label`` and ``embedding``; ignores other columns. Returns a row for
     each input row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links

@@ -64,3 +64,12 @@ def test_vectors_link_like_all_pairs(spark, monkeypatch):
     close = (unit @ unit.T >= 0.98) & (np.array(labels)[:, None] == labels) & ~np.eye(len(rows), dtype=bool)
     assert [found[i]["n_links"] for i in range(len(rows))] == close.sum(axis=1).tolist() and close.sum() > 500
     assert all(found[i]["n_links"] == 0 and found[i]["component_id"] == i and found[i]["kept"] for i, _, _ in odd)
+
+
+def test_vectors_of_every_length_are_linked(spark):
+    random_ = np.random.default_rng(3)
+    vectors = [random_.normal(size=24) for _ in range(12)] + [random_.normal(size=16) for _ in range(5)]
+    rows = [(i, 0, v.tolist()) for i, v in enumerate([*vectors, *vectors])]
+    table = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>").coalesce(1)
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_dedup.near_vectors(table).collect()}
+    assert found == {i: (1, i % len(vectors)) for i in range(len(rows))}
