@@ -15,7 +15,9 @@ join is exact and compares few pairs:
 Documents with equal sets form one class, and only classes are compared. To find groups
 it isn't necessary to compare all pairs of a large one: the first passes compare each
 class with some hubs at a shingle, the same for most shingles of a group, and the last
-one compares all that are left, but only classes not yet in one group.
+one compares all that are left, but only classes not yet in one group. A shingle that
+more than ``BLOCK_ENTRIES`` classes have is left out once they are all in one group;
+before, they are cut into blocks that are compared in separate tasks.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ from eventide.llm import fingerprints as fp
 from eventide.llm.components import connected, partly_connected
 
 _BUCKETS = 2 ** 20
+#: A shingle's upper bits, from this one on, say how common it is at most.
+_POWER_BIT = 58
 _SLICES = 64
 #: Parts of a set's summary, a bit each.
 _PARTS = 256
@@ -39,6 +43,7 @@ _SUMMARY = f"V{_PARTS // 8}"
 #: Classes at a shingle that each pass compares the others with, for each range of sizes;
 #: the last pass compares all.
 _HUBS = (8, 64, None)
+BLOCK_ENTRIES = 2 ** 14
 
 
 def _shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +107,7 @@ def _shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         for batch in batches:
             hashes, texts = _shingles(batch.column("text"), size)
             power = powers.value[(hashes % np.uint64(_BUCKETS)).astype(np.int64)].astype(np.uint64)
-            ranked, first = _sorted_sets((power << np.uint64(58)) | (hashes >> np.uint64(6)), texts, batch.num_rows)
+            ranked, first = _sorted_sets((power << np.uint64(_POWER_BIT)) | (hashes >> np.uint64(6)), texts, batch.num_rows)
             count = np.diff(first)
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(fp.mix(ranked), dtype=np.uint64)])
             digest = fp.mix(total[first[1:]] - total[first[:-1]] + count.astype(np.uint64))
@@ -127,27 +132,99 @@ def _required(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return -(-(a + b) * percent // (100 + percent))
 
 
-def _candidates(classes: DataFrame, percent: int, hubs: int | None) -> DataFrame:
+def _prefixes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles of all classes of a batch, and how many each class has."""
+    prefix = batch.column("prefix")
+    return np.frombuffer(b"".join(prefix.to_pylist()), np.uint64), pa.compute.binary_length(prefix).to_numpy() // 8
+
+
+def _group_ranges(token: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of entries in order of shingles: where each shingle's begin, and the smallest and
+    the largest group among them."""
+    first = np.flatnonzero(np.concatenate([np.ones(len(token[:1]), bool), token[1:] != token[:-1]]))
+    return first, np.minimum.reduceat(low, first), np.maximum.reduceat(high, first)
+
+
+def _common_shingles(classes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that more than ``BLOCK_ENTRIES`` classes have among their first ones, in
+    rising order, and the number of blocks for each: none if all are in one group."""
+    most = BLOCK_ENTRIES
+    least_power = np.uint64(np.log2(most + 1))
+
+    def count(batch: pa.RecordBatch) -> list[ex.Part]:
+        token, per_class = _prefixes(batch)
+        group = np.repeat(batch.column("group").to_numpy(), per_class)
+        some = np.flatnonzero(token >> np.uint64(_POWER_BIT) >= least_power)
+        some = some[np.argsort(token[some], kind="stable")]
+        first, low, high = _group_ranges(token[some], group[some], group[some])
+        return [(fp.mix(token[some][first]), {"token": token[some][first], "low": low, "high": high,
+                                              "entries": np.diff(np.append(first, len(some)))})]
+
+    def add(token, low, high, entries) -> pa.RecordBatch:
+        order = np.argsort(token, kind="stable")
+        first, low, high = _group_ranges(token[order], low[order], high[order])
+        entries = np.add.reduceat(entries[order], first)
+        common = entries > most
+        return pa.RecordBatch.from_pydict({
+            "token": token[order][first][common].view(np.int64),
+            "blocks": np.where(low == high, 0, -(-entries // most))[common]})
+
+    sent = classes.select("group", "prefix").mapInArrow(
+        ex.sends(count, ex.targets(classes.sparkSession)), "target int, token binary, low binary, high binary, entries binary")
+    rows = ex.exchanged(sent, {"token": "<u8", "low": "<i8", "high": "<i8", "entries": "<i8"}, add,
+                        "token long, blocks long").collect()
+    token = np.array([row["token"] for row in rows], np.int64).view(np.uint64)
+    order = np.argsort(token)
+    return token[order], np.array([row["blocks"] for row in rows], np.int64)[order]
+
+
+def _in_blocks(token: np.ndarray, digest: np.ndarray, common: tuple[np.ndarray, np.ndarray],
+               hubs: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where entries are compared: their numbers, the shingle or the pair of its blocks, and
+    which of two blocks they are from (0 if there is one)."""
+    shingles, blocks = common
+    at = np.searchsorted(shingles, token)
+    found = np.flatnonzero(at < len(shingles))
+    found = found[shingles[at[found]] == token[found]]
+    rare = np.ones(len(token), bool)
+    rare[found] = False
+    total = blocks[at[found]]
+    # Each pass deals blocks anew, so that its hubs link the blocks of the one before.
+    own = (fp.mix(digest[found].view(np.uint64) + np.uint64(hubs or 0)) % np.maximum(total, 1).astype(np.uint64)).astype(np.int64)
+    # In the last pass, a block meets itself and every other one.
+    times = total if hubs is None else np.minimum(total, 1)
+    other = fp.consecutive(np.zeros(len(found), np.int64), times) if hubs is None else np.repeat(own, times)
+    found, own = np.repeat(found, times), np.repeat(own, times)
+    low, high = np.minimum(own, other).astype(np.uint64), np.maximum(own, other).astype(np.uint64)
+    pair = fp.mix(fp.mix(token[found] + low) * np.uint64(31) + high)
+    rare = np.flatnonzero(rare)
+    return (np.concatenate([rare, found]), np.concatenate([token[rare], pair]),
+            np.concatenate([np.zeros(len(rare), np.uint8), np.sign(own - other).astype(np.int8).view(np.uint8)]))
+
+
+def _candidates(classes: DataFrame, percent: int, hubs: int | None, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Pairs of classes that share a prefix shingle, pass the length and positional
     filters and aren't in one group yet: those with one of ``hubs`` classes, or all."""
     def entries(batch: pa.RecordBatch) -> list[ex.Part]:
-        prefix = batch.column("prefix")
-        count = pa.compute.binary_length(prefix).to_numpy() // 8
-        token = np.frombuffer(b"".join(prefix.to_pylist()), np.uint64)
+        token, count = _prefixes(batch)
         columns = {name: np.repeat(batch.column(name).to_numpy(), count) for name in ("digest", "group")}
         size = np.repeat(batch.column("n_shingles").to_numpy(), count).astype(np.int32)
         summary = np.repeat(np.frombuffer(b"".join(batch.column("summary").to_pylist()), _SUMMARY), count)
-        return [(fp.mix(token), {"token": token, **columns, "size": size,
-                                 "place": fp.consecutive(np.zeros(len(count), np.int64), count).astype(np.int32),
-                                 "summary": summary})]
+        place = fp.consecutive(np.zeros(len(count), np.int64), count).astype(np.int32)
+        entry, token, block = _in_blocks(token, columns["digest"], common, hubs)
+        columns |= {"size": size, "place": place, "summary": summary}
+        return [(fp.mix(token), {"token": token, "block": block, **{name: x[entry] for name, x in columns.items()}})]
 
-    def judge(token, digest, group, size, place, summary) -> pa.RecordBatch:
+    def judge(token, block, digest, group, size, place, summary) -> pa.RecordBatch:
         order = np.flatnonzero(ex.repeated(token))
+        order = order[np.argsort(token[order], kind="stable")]
+        first, low, high = _group_ranges(token[order], group[order], group[order])
+        order = order[np.repeat(low != high, np.diff(np.append(first, len(order))))]
         # Sizes of one range are never too different; those of the next one may be similar too.
         span = (np.log(size) / np.log(100 / min(percent, 99))).astype(np.int64)
         order = order[np.lexsort((digest[order], size[order] if hubs is None else span[order], token[order]))]
-        token, digest, group, size, place, span = (
-            x[order] for x in (token, digest, group, size, place, span))
+        token, block, digest, group, size, place, span = (
+            x[order] for x in (token, block, digest, group, size, place, span))
         bits = summary[order].view(np.uint64).reshape(len(order), _PARTS // 64)
         pairs = [np.zeros((0, 2), np.int64)]
 
@@ -155,7 +232,7 @@ def _candidates(classes: DataFrame, percent: int, hubs: int | None) -> DataFrame
             small, large = np.minimum(size[i], size[j]).astype(np.int64), np.maximum(size[i], size[j]).astype(np.int64)
             shared = np.minimum(size[i] - place[i], size[j] - place[j])
             need = _required(small, large, percent)
-            good = np.flatnonzero((group[i] != group[j]) & (100 * small >= percent * large) & (shared >= need))
+            good = np.flatnonzero((group[i] != group[j]) & ((block[i] != block[j]) | (block[i] == 0)) & (100 * small >= percent * large) & (shared >= need))
             unlike = np.bitwise_count(bits[i[good]] ^ bits[j[good]]).sum(axis=1, dtype=np.int64)
             good = good[unlike <= (small + large - 2 * need)[good]]
             found = np.sort(np.stack([digest[i[good]], digest[j[good]]], axis=1), axis=1)
@@ -189,9 +266,9 @@ def _candidates(classes: DataFrame, percent: int, hubs: int | None) -> DataFrame
     groups = ex.targets(classes.sparkSession)
     sent = classes.select("digest", "group", "n_shingles", "summary", "prefix").mapInArrow(
         ex.sends(entries, groups),
-        "target int, token binary, digest binary, group binary, size binary, place binary, summary binary")
-    return ex.exchanged(sent, {"token": "<u8", "digest": "<i8", "group": "<i8", "size": "<i4", "place": "<i4",
-                               "summary": _SUMMARY}, judge, "a long, b long").distinct()
+        "target int, token binary, block binary, digest binary, group binary, size binary, place binary, summary binary")
+    return ex.exchanged(sent, {"token": "<u8", "block": "u1", "digest": "<i8", "group": "<i8", "size": "<i4",
+                               "place": "<i4", "summary": _SUMMARY}, judge, "a long, b long").distinct()
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -238,17 +315,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"),
         F.first("summary").alias("summary"), F.first("prefix").alias("prefix")), "shingle-classes")
 
-    groups = checked = links = None
+    groups = checked = links = common = None
     for hubs in _HUBS:
         labelled = classes.withColumn("group", F.col("digest")) if groups is None else classes.join(
             groups, "digest", "left").withColumn("group", F.coalesce("component", "digest"))
-        pairs = _candidates(labelled, percent, hubs)
+        if common is None or len(common[0]):
+            common = _common_shingles(labelled)
+        pairs = _candidates(labelled, percent, hubs, common)
         pairs = ex.written(pairs if checked is None else pairs.join(checked, ["a", "b"], "left_anti"), "pairs")
         # Groups between passes only save comparisons: the last ones need the links of all passes.
         found = ex.written(_verified(pairs, docs, classes, size, percent), "verified-links")
         links = found if links is None else links.unionAll(found)
         known = links if groups is None else links.unionAll(groups.select("digest", "component"))
-        groups = (partly_connected if hubs else connected)(known).withColumnRenamed("item", "digest")
+        groups = (partly_connected if hubs and not len(common[0]) else connected)(known).withColumnRenamed("item", "digest")
         checked = pairs if checked is None else checked.unionAll(pairs)
 
     member = classes.select("digest", "doc_id").join(groups, "digest", "left").select(

@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,8 +87,9 @@ def test_suffix_ranks_follow_byte_order():
     assert [sorted(set(heads)).index(h) for h in heads] == ranks.tolist()
 
 
-@pytest.mark.parametrize("size,percent", [(4, 85), (2, 50)])
-def test_near_duplicates(docs, texts, size, percent):
+@pytest.mark.parametrize("size,percent,block", [(4, 85, 2 ** 14), (2, 50, 2 ** 14), (2, 50, 3)])
+def test_near_duplicates(docs, texts, monkeypatch, size, percent, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK_ENTRIES", block)
     sets = {}
     for i, text in texts.items():
         w = re.findall(SPACED, lower(text))
@@ -104,6 +105,20 @@ def test_near_duplicates(docs, texts, size, percent):
     assert sum(group[i] != i for i in group) >= 3
 
 
+def test_a_common_shingle_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_ENTRIES", 32, raising=False)
+    exchanged, sent = jaccard_join.ex.exchanged, []
+    monkeypatch.setattr(jaccard_join.ex, "exchanged", lambda df, *more: sent.append(df) or exchanged(df, *more))
+    table = spark.createDataFrame([(i, f"common phrase u{i}") for i in range(300)], "doc_id long, text string")
+    assert all(r["component_id"] == r["doc_id"] for r in jaccard_join.near_duplicates(table, 1, 60).collect())
+    compared = [df for df in sent if "summary" in df.columns]
+    for df in compared:
+        tokens = b"".join(bytes(r["token"]) for r in df.select("token").collect())
+        together = Counter(tokens[at:at + 8] for at in range(0, len(tokens), 8))
+        assert 10 < max(together.values()) < 120
+    assert len(compared) == 3
+
+
 def test_near_duplicates_along_chains_and_trees(spark):
     # Made-up revisions: each changes one word of an earlier text, so most are similar to few others.
     rng, texts, tree = random.Random(7), [], []
