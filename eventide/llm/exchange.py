@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eventide.session import new_work_dir
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _PER_TASK = 4
 #: Entries that a task gathers before it packs and sends them.
 _PACK = 1_000_000
@@ -26,16 +27,21 @@ Part = tuple[np.ndarray, dict[str, np.ndarray]]
 
 def prepare(spark: SparkSession) -> None:
     """Bounded Arrow batches, and shuffle files that go once their stage is written."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
+    spark.conf.set(_BATCH_ROWS, "256")
     spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write a stage to the shared checkpoint folder and read it back, so that later
     stages don't repeat it and survive lost executors."""
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, purpose)
+    rows = spark.conf.get(_BATCH_ROWS)
+    spark.conf.set(_BATCH_ROWS, str(min(256, int(rows))))  # texts may be long
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_BATCH_ROWS, rows)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def targets(spark: SparkSession) -> int:

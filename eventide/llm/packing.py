@@ -17,6 +17,7 @@ import os
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -62,10 +63,10 @@ class TokenTable(dict):
             self.ids, self.start, self.size, self.chars = self.ids[:0], self.start[:0], self.size[:0], 0
         words = [np.fromiter(map(self.__getitem__, text.replace("\n", " ").split(" ")), np.int64) if text else np.zeros(0, np.int64) for text in texts]
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(self.fresh, add_special_tokens=False)]
-        size = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        size = np.fromiter(map(len, encoded), np.int64)
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
         self.size = np.concatenate([self.size, size])
-        self.ids = np.concatenate([self.ids, *(np.array(ids, np.uint32) for ids in encoded)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)])
         self.fresh = []
         for text in words:
             size = self.size[text]

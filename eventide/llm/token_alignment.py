@@ -18,9 +18,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,16 +42,6 @@ _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 _NO_PREFIX = b"\x1a\x02\x18\x00"
 
 
-@dataclass
-class Aligned:
-    """A word's groups as text, its numbers of tokens, groups and links, and its linked pairs
-    of ids (the first one times 2^32, plus the second) with how often each is linked."""
-    groups: str
-    sizes: tuple[int, int, int, int]
-    pairs: list[int]
-    links: list[int]
-
-
 def byte_letters() -> dict[str, int]:
     """The letter by which byte-level vocabularies write each byte: printable Latin-1
     characters stand for themselves, the others take the letters from 256 on."""
@@ -61,18 +50,16 @@ def byte_letters() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
-def token_ends(spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
-    """Byte at which each token ends. A span stands where it is as long as its token's bytes;
-    tokens that share a character with others are placed by their bytes."""
-    ends, at = [], 0
-    for (begin, end), token in zip(spans, tokens, strict=True):
-        at = end if begin == at and end - begin == len(token) else at + len(token)
-        ends.append(at)
-    return ends
+def token_ends(begin: np.ndarray, end: np.ndarray, size: np.ndarray, running: np.ndarray) -> np.ndarray:
+    """Byte at which each token ends. A span stands where it is as long as its token's bytes
+    (``size``); tokens that share a character with others are placed by the ``running`` sum."""
+    return np.where((end - begin == size) & (begin == running - size), end, running)
 
 
 class Aligner(dict):
-    """Numbers distinct words and aligns each once."""
+    """Numbers distinct words and aligns each once. By word: whether both tokenizers keep its
+    text, its numbers of tokens (both), groups and links, its groups as text, and its linked
+    pairs of ids (the first one times 2^32, plus the second) with how often each is linked."""
 
     def __init__(self, byte_tokenizer: bytes, piece_model: bytes):
         super().__init__()
@@ -81,16 +68,25 @@ class Aligner(dict):
         self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model + _NO_PREFIX)
         letters = byte_letters()
-        self.first_bytes = {i: bytes(letters[c] for c in token) for token, i in self.first.get_vocab(with_added_tokens=False).items()
-                            if letters.keys() >= set(token)}
+        tokens = [self.first.id_to_token(i) or "" for i in range(self.first.get_vocab_size())]
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         if any(re.search("[^▁]▁", piece) for piece in pieces):
             raise ValueError("the model has pieces that reach across words")
-        self.second_bytes = [bytes.fromhex(found[1]) if (found := _BYTE_PIECE.fullmatch(piece)) else piece.replace("▁", " ").encode()
-                             for piece in pieces]
-        self.words: list[Aligned | None] = []
+        # The bytes of every id, and its text before another id of its side and before the next side.
+        self.raw = [[bytes(letters.get(c, 0) for c in token) for token in tokens],
+                    [bytes.fromhex(found[1]) if (found := _BYTE_PIECE.fullmatch(piece)) else piece.replace("▁", " ").encode()
+                     for piece in pieces]]
+        self.size = [np.array([len(token) for token in side]) for side in self.raw]
+        self.text = np.array([f"{i}{mark}" for side, last in zip(self.raw, "|;", strict=True) for mark in ("," + last)
+                              for i in range(len(side))], object)
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
         self.fresh: list[str] = []
         self.chars = 0
+        self.whole, self.sizes, self.groups = np.zeros(0, bool), np.zeros((0, 4), np.int64), []
+        self.n_pairs, self.pairs, self.links = (np.zeros(0, np.int64) for _ in range(3))
 
     def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
@@ -102,92 +98,116 @@ class Aligner(dict):
         return np.fromiter(map(self.__getitem__, _WORD.split(text)), np.int64)
 
     def align_fresh(self) -> None:
-        encoded = self.first.encode_batch(self.fresh, add_special_tokens=False)
-        self.words += map(self.align, self.fresh, encoded)
-        self.fresh = []
-
-    def forget(self) -> None:
-        self.clear()
-        self.words, self.chars = [], 0
-
-    def align(self, word: str, encoded) -> Aligned | None:
-        """Groups of a word and the space before it; none if a tokenizer changes its text."""
-        raw, a = word.encode(), encoded.ids
-        pieces = self.second.encode(word, return_type="proto").pieces
-        b = [piece.id for piece in pieces]
-        a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
-            return None
-        spans = encoded.offsets
-        if len(raw) > len(word):
-            at = np.concatenate([[0], np.cumsum([len(c.encode()) for c in word])]).tolist()
-            spans = [(at[begin], at[end]) for begin, end in spans]
-        a_ends, b_ends = token_ends(spans, a_bytes), token_ends([(p.begin, p.end) for p in pieces], b_bytes)
-        cuts = set(a_ends) & set(b_ends)
-        groups, linked, links, i, j = [], Counter(), 0, 0, 0
-        while i < len(a):
-            k, m = i + 1, j + 1
-            while a_ends[k - 1] not in cuts:
-                k += 1
-            while b_ends[m - 1] != a_ends[k - 1]:
-                m += 1
-            groups.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])))
-            links += (k - i) * (m - j)
-            for one, n in Counter(a[i:k]).items():
-                for other, count in Counter(b[j:m]).items():
-                    linked[one << 32 | other] += n * count
-            i, j = k, m
-        return Aligned(";".join(groups), (len(a), len(b), len(groups), links), [*linked], [*linked.values()])
+        """Align the words that came up since the last call, all at once."""
+        words, self.fresh = self.fresh, []
+        if not words:
+            return
+        first = self.first.encode_batch(words, add_special_tokens=False)
+        pieces = [found.pieces for found in self.second.encode(words, return_type="proto", num_threads=1)]
+        flat = chain.from_iterable
+        ids = [np.fromiter(flat(e.ids for e in first), np.int64), np.fromiter((p.id for p in flat(pieces)), np.int64)]
+        spans = [np.fromiter(flat(flat(e.offsets for e in first)), np.int64).reshape(-1, 2),
+                 np.fromiter(flat((p.begin, p.end) for p in flat(pieces)), np.int64).reshape(-1, 2)]
+        of = [np.repeat(np.arange(len(words)), [len(e.ids) for e in first]), np.repeat(np.arange(len(words)), [*map(len, pieces)])]
+        # Where each word begins, in characters and in bytes, and the byte of each character.
+        raw = "".join(words).encode()
+        at = np.append(np.flatnonzero(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80), len(raw))
+        chars = np.cumsum([0, *map(len, words)])
+        begin = at[chars]
+        spans[0] = at[spans[0] + chars[of[0]][:, None]] - begin[of[0]][:, None]
+
+        whole = np.ones(len(words), bool)
+        for side in (0, 1):
+            decoded = b"".join(map(self.raw[side].__getitem__, ids[side].tolist()))
+            if decoded != raw:
+                ends = np.cumsum(np.bincount(of[side], self.size[side][ids[side]], len(words)).astype(np.int64)).tolist()
+                whole &= [decoded[a:b] == raw[c:d] for a, b, c, d in zip([0, *ends], ends, begin.tolist(), begin[1:].tolist())]
+
+        ends = []
+        for side in (0, 1):
+            kept = whole[of[side]]
+            ids[side], of[side], span = ids[side][kept], of[side][kept], spans[side][kept]
+            size = self.size[side][ids[side]]
+            running = np.cumsum(size)
+            running -= (running - size)[np.searchsorted(of[side], of[side])]
+            ends.append(of[side] << 40 | token_ends(span[:, 0], span[:, 1], size, running))
+        cuts = np.intersect1d(*ends, assume_unique=True)
+        group = [np.searchsorted(cuts, side) for side in ends]
+        self._keep(len(words), whole, ids, of, group, cuts >> 40)
+
+    def _keep(self, n: int, whole: np.ndarray, ids: list, of: list, group: list, word_of: np.ndarray) -> None:
+        # Each group's distinct ids and their number, by side; every two of them are linked.
+        distinct = [np.unique(group[side] << 32 | ids[side], return_counts=True) for side in (0, 1)]
+        partners = np.bincount(distinct[1][0] >> 32, minlength=len(word_of))
+        n_partners = partners[distinct[0][0] >> 32]
+        one = np.repeat(np.arange(len(n_partners)), n_partners)
+        other = np.arange(len(one)) + np.repeat((np.cumsum(partners) - partners)[distinct[0][0] >> 32] - np.cumsum(n_partners) + n_partners, n_partners)
+        links = distinct[0][1][one] * distinct[1][1][other]
+        word = word_of[distinct[0][0][one] >> 32]
+        total = np.zeros(n, np.int64)
+        np.add.at(total, word, links)
+        counts = [np.bincount(values, minlength=n) for values in (*of, word_of)]
+        self.pairs = np.concatenate([self.pairs, (distinct[0][0][one] & 0xFFFFFFFF) << 32 | distinct[1][0][other] & 0xFFFFFFFF])
+        self.links = np.concatenate([self.links, links])
+        self.n_pairs = np.concatenate([self.n_pairs, np.bincount(word, minlength=n)])
+        self.sizes = np.concatenate([self.sizes, np.stack([*counts, total], axis=1)])
+        self.whole = np.concatenate([self.whole, whole])
+
+        place = np.concatenate([group[0] * 2, group[1] * 2 + 1])
+        order = np.argsort(place, kind="stable")
+        last = np.append(place[order][1:] != place[order][:-1], True)[:len(order)]
+        sides = [len(side) for side in self.raw]
+        text = np.concatenate([ids[0], ids[1] + 2 * sides[0]])[order] + last * np.where(order < len(ids[0]), *sides)
+        tokens = self.text[text].tolist()
+        ends = np.cumsum(counts[0] + counts[1]).tolist()
+        self.groups += ["".join(tokens[a:b]) for a, b in zip([0, *ends], ends)]
 
 
 _TOTALS = "n_a long, n_b long, n_groups long, n_links long, groups string"
 
 
-def _block(aligner: Aligner, number: int, ids: list[pa.Array], texts: list[np.ndarray]) -> pa.RecordBatch:
+def _block(aligner: Aligner, number: int, ids: list[pa.Array], texts: list[np.ndarray], digest: bool) -> pa.RecordBatch:
     """Rows of a block's documents: totals, pairs by their place in the block's list, and how
     often each is linked. The first row also holds the list, with each pair's documents."""
     aligner.align_fresh()
-    words = aligner.words
-    whole = [len(text) > 0 and all(words[w] is not None for w in np.unique(text).tolist()) for text in texts]
-    texts = [text if good else text[:0] for text, good in zip(texts, whole, strict=True)]
+    texts = [text if aligner.whole[text].all() else text[:0] for text in texts]
     used, word = np.unique(np.concatenate(texts), return_inverse=True)
     doc = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
-    known = [words[w] for w in used.tolist()]
     totals = np.zeros((len(texts), 4), np.int64)
-    sizes = np.array([w.sizes for w in known], np.int64).reshape(-1, 4)
-    for column in range(4):
-        np.add.at(totals[:, column], doc, sizes[word, column])
+    np.add.at(totals, doc, aligner.sizes[used][word])
     # Each document's distinct words with their number, then the pairs of those words.
     key, times = np.unique(doc * max(1, len(used)) + word, return_counts=True)
     doc, word = np.divmod(key, max(1, len(used)))
-    n_pairs = np.array([len(w.pairs) for w in known], np.int64)
-    pairs, place = np.unique(np.array([p for w in known for p in w.pairs], np.int64), return_inverse=True)
-    links = np.array([n for w in known for n in w.links], np.int64)
-    n = n_pairs[word]
-    at = np.repeat((np.cumsum(n_pairs) - n_pairs)[word] - np.cumsum(n) + n, n) + np.arange(n.sum())
-    key, entry = np.unique(np.repeat(doc, n) * max(1, len(pairs)) + place[at], return_inverse=True)
+    n = aligner.n_pairs[used][word]
+    at = np.repeat((np.cumsum(aligner.n_pairs) - aligner.n_pairs)[used][word] - np.cumsum(n) + n, n) + np.arange(n.sum())
+    pairs, place = np.unique(aligner.pairs[at], return_inverse=True)
+    key, entry = np.unique(np.repeat(doc, n) * max(1, len(pairs)) + place, return_inverse=True)
     linked = np.zeros(len(key), np.int64)
-    np.add.at(linked, entry, np.repeat(times, n) * links[at])
+    np.add.at(linked, entry, np.repeat(times, n) * aligner.links[at])
     doc, pair = np.divmod(key, max(1, len(pairs)))
     ends = np.searchsorted(doc, np.arange(len(texts) + 1)).astype(np.int32)
+    groups = ["".join(map(aligner.groups.__getitem__, text.tolist()))[:-1] for text in texts]
+    if digest:
+        groups = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in groups]
     lists = lambda values: pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
     only_first = lambda values: pa.array([values, *[None] * (len(texts) - 1)], pa.list_(pa.int64()))
     return pa.RecordBatch.from_pydict({
         "doc_id": pa.concat_arrays(ids), "block": np.full(len(texts), number),
         **{name: totals[:, i] for i, name in enumerate(("n_a", "n_b", "n_groups", "n_links"))},
-        "groups": [";".join([words[w].groups for w in text.tolist()]) for text in texts],
+        "groups": groups,
         "places": lists(pair.astype(np.int32)), "times": lists(linked),
         "pairs": only_first(pairs), "docs": only_first(np.bincount(pair, minlength=len(pairs)))})
 
 
 def align_documents(docs: DataFrame, byte_tokenizer: bytes, piece_model: bytes,
-                    block_chars: int = BLOCK_CHARS) -> tuple[DataFrame, DataFrame]:
+                    digest: bool = False, block_chars: int = BLOCK_CHARS) -> tuple[DataFrame, DataFrame]:
     """Align the tokens of each ``text`` by a byte-level tokenizer and a SentencePiece model.
 
     Returns documents with ``doc_id``, numbers of tokens (``n_a``, ``n_b``), groups and links,
     ``n_best`` (links to the id that most documents link with the first one), ``count_sum``
     (documents that share a link, summed over links) and ``groups`` as text, like
-    ``1,2|7;3|8,9``; and pairs of ids ``a`` and ``b`` with ``docs``, the number of documents
+    ``1,2|7;3|8,9``, or with ``digest`` the SHA-256 of that text, which is longer than the
+    document; and pairs of ids ``a`` and ``b`` with ``docs``, the number of documents
     that link them, and ``best``. Texts that are null, empty, or that a tokenizer changes have
     no tokens. Repeated rows count as documents of their own; other columns are ignored.
     """
@@ -201,14 +221,14 @@ def align_documents(docs: DataFrame, byte_tokenizer: bytes, piece_model: bytes,
                 chars += len(text or "")
                 if chars >= block_chars:
                     ids.append(batch.column("doc_id").slice(begin, row + 1 - begin))
-                    yield _block(aligner, blocks, ids, texts)
+                    yield _block(aligner, blocks, ids, texts, digest)
                     begin, blocks, ids, texts, chars = row + 1, blocks + 1, [], [], 0
                     if aligner.chars > _CACHED_CHARS:
                         aligner.forget()
             if begin < batch.num_rows:
                 ids.append(batch.column("doc_id").slice(begin))
         if texts:
-            yield _block(aligner, blocks, ids, texts)
+            yield _block(aligner, blocks, ids, texts, digest)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = ex.written(docs.select("doc_id", "text").mapInArrow(
@@ -243,6 +263,5 @@ def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
     SentencePiece model of 32k ids, with a digest of its groups."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], _BYTE_TOKENIZER), "rb") as file:
         byte_tokenizer = file.read()
-    found, _ = align_documents(spark.read.parquet(f"{folder}/documents.parquet"), byte_tokenizer, read_model())
-    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    found, _ = align_documents(spark.read.parquet(f"{folder}/documents.parquet"), byte_tokenizer, read_model(), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")

@@ -1,9 +1,11 @@
 """Token alignment against whole texts encoded at once and compared pair by pair."""
 
+import hashlib
 import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -44,7 +46,7 @@ def test_alignment_of_odd_texts(spark, monkeypatch, block_chars):
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(1, 60))) for _ in range(80)]
     texts += [None, "", " ", "a ", "  ", "a▁b", "▁", texts[0], texts[0], "x" * 2000, " " * 700, "\x00 a"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_a int").repartition(3)
-    found, pairs = token_alignment.align_documents(docs, tokenizer, read_model(), block_chars)
+    found, pairs = token_alignment.align_documents(docs, tokenizer, read_model(), block_chars=block_chars)
 
     first, second = Tokenizer.from_buffer(tokenizer), sentencepiece.SentencePieceProcessor(model_proto=read_model())
     first.encode_special_tokens = True
@@ -64,7 +66,15 @@ def test_alignment_of_odd_texts(spark, monkeypatch, block_chars):
 
 def test_spans_are_refined_by_bytes():
     # The last character's four bytes are tokens of their own, all with the span of the character.
-    assert token_alignment.token_ends([(0, 2), (2, 6), (2, 6), (2, 6), (2, 6)], [b"ab", b"\xf0", b"\x9d", b"\x84", b"\x9e"]) == [2, 3, 4, 5, 6]
+    begin, end, size = np.array([0, 2, 2, 2, 2]), np.array([2, 6, 6, 6, 6]), np.array([2, 1, 1, 1, 1])
+    assert token_alignment.token_ends(begin, end, size, np.cumsum(size)).tolist() == [2, 3, 4, 5, 6]
+
+
+def test_digests_of_groups(spark, tmp_path):
+    spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in token_alignment.aligned_documents(spark, str(tmp_path)).collect()}
+    assert found[1]["groups_sha256"] == hashlib.sha256(b"257|264;275|287").hexdigest() and found[1]["count_sum"] == 2
+    assert found[2]["groups_sha256"] == "" and found[2]["n_a"] == 0
 
 
 def test_no_documents(spark, tmp_path):
