@@ -14,8 +14,10 @@ best of them.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, bisect_right
+from collections import deque
 from collections.abc import Iterator
 from itertools import chain
 
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventide.llm import exchange as ex
+from eventide.llm.fingerprints import byte_letters
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
@@ -34,19 +37,59 @@ END_TOKEN = 1
 EFFORT = 2_000
 _TOKENIZER = "word_bpe_49k.json"
 _TOKENIZER_BYTES = 64_000_000
-_CACHED_CHARS = 30_000_000
+_CACHED_CHARS = 10_000_000
+#: Plain letters: they have one lower-case letter each and never combine with a neighbour.
+_LETTER = "A-Za-zÀ-ÖØ-öø-įĲ-ňŊ-ſ"
+_LATIN = re.compile(f"[{_LETTER}]+")
+#: Between a letter and a punctuation mark that no contraction or special token contains.
+_PART = re.compile(rf"(?<=[{_LETTER}])(?=[!-&(-/:;=?@\[-`{{}}~])|(?<=[!-&(-/:;=?@\[-`{{}}~])(?=[{_LETTER}])")
+#: Unfinished branches that the search can go back to; each holds up to a few megabytes.
+_OPEN_BRANCHES = 50
 
 #: Copies of each length in a sequence, longest first, and how many sequences are filled so.
 Filling = tuple[tuple[tuple[int, int], ...], int]
 
 
+class PartIds(dict):
+    """Token ids of parts of words, found once each. Latin letters alone need none of the
+    tokenizer's rules for other text, only lower case and its byte letters."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.plain = all(self.of_letters(word) == self.of_any(word) for word in ("The", "naïve", "ŠTÍR", "x"))
+        if any(len(_PART.split(token.content)) > 1 for token in tokenizer.get_added_tokens_decoder().values()):
+            raise ValueError("the tokenizer has special tokens that reach across parts of words")
+
+    def of_letters(self, part: str) -> list[int]:
+        return [token.id for token in self.model.tokenize(part.lower().encode().decode("latin-1").translate(self.letters))]
+
+    def of_any(self, part: str) -> list[int]:
+        return self.tokenizer.encode(part, add_special_tokens=False).ids
+
+    def __missing__(self, part: str) -> list[int]:
+        low = part.lower()
+        if part != low and low in self and self.plain and _LATIN.fullmatch(part):
+            found = self[low]
+        else:
+            found = self.of_letters(part) if self.plain and _LATIN.fullmatch(part) else self.of_any(part)
+        self[part] = found
+        return found
+
+
 class TokenTable(dict):
     """Numbers distinct words and keeps their token ids; white space never joins a token."""
 
     def __init__(self, tokenizer: bytes):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        self.tokenizer = Tokenizer.from_buffer(tokenizer)
+        self.parts = PartIds(Tokenizer.from_buffer(tokenizer))
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.parts.clear()
         self.fresh: list[str] = []
         self.ids, self.start, self.size, self.chars = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64), 0
 
@@ -59,10 +102,10 @@ class TokenTable(dict):
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Token ids of each text."""
         if self.chars > _CACHED_CHARS:
-            self.clear()
-            self.ids, self.start, self.size, self.chars = self.ids[:0], self.start[:0], self.size[:0], 0
+            self.forget()
         words = [np.fromiter(map(self.__getitem__, text.replace("\n", " ").split(" ")), np.int64) if text else np.zeros(0, np.int64) for text in texts]
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(self.fresh, add_special_tokens=False)]
+        parts = self.parts
+        encoded = [parts[word] if word in parts else [i for part in _PART.split(word) for i in parts[part]] for word in self.fresh]
         size = np.fromiter(map(len, encoded), np.int64)
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
         self.size = np.concatenate([self.size, size])
@@ -198,8 +241,9 @@ def fillings(counts: dict[int, int], room: int, waste: int) -> Iterator[tuple[tu
 def plan_sequences(counts: dict[int, int], size: int, effort: int = EFFORT) -> list[Filling]:
     """Fillings that hold ``counts`` documents of each length in as few sequences as found.
 
-    The result is the best possible when the search ends by itself. After ``effort`` fillings
-    it stops and the best plan so far stands; every document is in it either way."""
+    The result is the best possible when the search ends by itself within ``_OPEN_BRANCHES``
+    fillings. It stops after trying ``effort`` of them, and the best plan so far stands; every
+    document is in it either way."""
     best = best_fit(counts, size)
     fewest, bound = sum(n for _, n in best), least_sequences(counts, size)
     tokens = sum(length * n for length, n in counts.items())
@@ -218,7 +262,7 @@ def plan_sequences(counts: dict[int, int], size: int, effort: int = EFFORT) -> l
                 yield tuple(sorted(used.items(), reverse=True)), sequences, waste * sequences
 
     # Each level holds the branches of a partial plan, what it has filled and what is left.
-    levels = [(branches(counts, 0), [], counts, 0)] if fewest > bound else []
+    levels = deque([(branches(counts, 0), [], counts, 0)] if fewest > bound else [], maxlen=_OPEN_BRANCHES)
     while levels and fewest > bound and effort > 0:
         options, done, left, wasted = levels[-1]
         choice = next(options, None)

@@ -30,11 +30,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventide.llm import exchange as ex
+from eventide.llm.fingerprints import byte_letters
 from eventide.llm.sentencepiece_codec import read_model
 
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 3_000_000
 _BYTE_TOKENIZER = "byte_bpe_50k.json"
-_CACHED_CHARS = 20_000_000
+_CACHED_CHARS = 5_000_000
+_WORDS_AT_ONCE = 30_000
 #: A space after any other character but white space begins a word.
 _WORD = re.compile(r"(?<=\S) ")
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
@@ -42,14 +44,6 @@ _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 _NO_PREFIX = b"\x1a\x02\x18\x00"
 
 
-def byte_letters() -> dict[str, int]:
-    """The letter by which byte-level vocabularies write each byte: printable Latin-1
-    characters stand for themselves, the others take the letters from 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
-
-
 def token_ends(begin: np.ndarray, end: np.ndarray, size: np.ndarray, running: np.ndarray) -> np.ndarray:
     """Byte at which each token ends. A span stands where it is as long as its token's bytes
     (``size``); tokens that share a character with others are placed by the ``running`` sum."""
@@ -98,10 +92,12 @@ class Aligner(dict):
         return np.fromiter(map(self.__getitem__, _WORD.split(text)), np.int64)
 
     def align_fresh(self) -> None:
-        """Align the words that came up since the last call, all at once."""
-        words, self.fresh = self.fresh, []
-        if not words:
-            return
+        """Align the words that came up since the last call, many at once."""
+        for at in range(0, len(self.fresh), _WORDS_AT_ONCE):
+            self._align(self.fresh[at:at + _WORDS_AT_ONCE])
+        self.fresh = []
+
+    def _align(self, words: list[str]) -> None:
         first = self.first.encode_batch(words, add_special_tokens=False)
         pieces = [found.pieces for found in self.second.encode(words, return_type="proto", num_threads=1)]
         flat = chain.from_iterable

@@ -11,6 +11,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from eventide.llm import token_alignment
+from eventide.llm.fingerprints import byte_letters
 from eventide.llm.sentencepiece_codec import read_model
 from tests.conftest import spark
 
@@ -50,7 +51,7 @@ def test_alignment_of_odd_texts(spark, monkeypatch, block_chars):
 
     first, second = Tokenizer.from_buffer(tokenizer), sentencepiece.SentencePieceProcessor(model_proto=read_model())
     first.encode_special_tokens = True
-    groups = [whole_text_groups(t, first, second, token_alignment.byte_letters()) if t else [] for t in texts]
+    groups = [whole_text_groups(t, first, second, byte_letters()) if t else [] for t in texts]
     links = [[(a, b) for one, other in doc for a in one for b in other] for doc in groups]
     count = Counter(pair for doc in links for pair in set(doc))
     highest = {a: max(n for (x, _), n in count.items() if x == a) for a, _ in count}
