@@ -33,9 +33,9 @@ from eventide.llm import exchange as ex
 from eventide.llm.fingerprints import byte_letters
 from eventide.llm.sentencepiece_codec import read_model
 
-BLOCK_CHARS = 3_000_000
+BLOCK_CHARS = 4_000_000
 _BYTE_TOKENIZER = "byte_bpe_50k.json"
-_CACHED_CHARS = 5_000_000
+_CACHED_CHARS = 10_000_000
 _WORDS_AT_ONCE = 30_000
 #: A space after any other character but white space begins a word.
 _WORD = re.compile(r"(?<=\S) ")
