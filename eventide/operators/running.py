@@ -45,7 +45,8 @@ class Scan:
     inclusive: bool = True
 
 
-def _agg(kind: str, expr: Column | None) -> Column:
+def aggregate(kind: str, expr: Column | None) -> Column:
+    """The scan's value over all rows of a group."""
     if kind == "concat":
         return F.array_join(F.collect_list(expr), "")
     if kind == "count":
@@ -62,10 +63,11 @@ def _agg(kind: str, expr: Column | None) -> Column:
 def _over(kind: str, expr: Column | None, frame: Window) -> Column:
     if kind == "concat":
         return F.array_join(F.collect_list(expr).over(frame), "")
-    return _agg(kind, expr).over(frame)
+    return aggregate(kind, expr).over(frame)
 
 
-def _combine(kind: str, before: Column, within: Column) -> Column:
+def combine(kind: str, before: Column, within: Column) -> Column:
+    """The value over two runs of rows, the second of which follows the first."""
     if kind == "concat":
         return F.concat(F.coalesce(before, F.lit("")), F.coalesce(within, F.lit("")))
     if kind == "count":
@@ -126,7 +128,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             pieces = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order],
                                                           s.expr.alias("_piece"))))
             return F.array_join(F.transform(pieces, lambda x: x["_piece"]), "")
-        return _agg(s.kind, s.expr)
+        return aggregate(s.kind, s.expr)
 
     def bucket_prefix(s: Scan, w: Window) -> Column:
         c = F.col(f"_p_{s.name}")
@@ -153,7 +155,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for s in scans:
         frame = w.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
         within = _over(s.kind, s.expr, frame)
-        out = out.withColumn(s.name, _combine(s.kind, F.col(f"_b_{s.name}"), within))
+        out = out.withColumn(s.name, combine(s.kind, F.col(f"_b_{s.name}"), within))
         if s.kind == "count":
             out = out.withColumn(s.name, F.col(s.name).cast("long"))
     drop = ["_bucket", "_k_bucket", *[f"_k_{k}" for k in keys],

@@ -88,16 +88,17 @@ def sensor_count_avg_sql(spark: SparkSession, base_dir: str, table: str = "senso
     return spark.sql(COUNT_AVG_STATEMENT.format(table=table))
 
 
-def count_avg_changelog(df: DataFrame) -> DataFrame:
-    """Retract changelog of the running count and mean per sensor.
+def changelog_scans() -> list[Scan]:
+    """Running values that ``changelog_rows`` needs. Sums are exact, so that a retraction
+    equals the addition it withdraws to the last digit."""
+    t = F.col("temperature").cast("decimal(38,18)")
+    return [Scan("cnt", "count"), Scan("_s", "sum", t), Scan("_c", "count", t),
+            Scan("_ps", "sum", t, inclusive=False), Scan("_pc", "count", t, inclusive=False)]
 
-    A sensor's first reading adds (cnt 1); every later one retracts the
-    previous (cnt, avg_temp) and adds the new one, both under its seq.
-    """
-    t = F.col("temperature")
-    scans = [Scan("cnt", "count"), Scan("_s", "sum", t), Scan("_c", "count", t),
-             Scan("_ps", "sum", t, inclusive=False), Scan("_pc", "count", t, inclusive=False)]
-    run = ordered_scan(df.select("seq", "id", "temperature"), ["id"], ["seq"], scans)
+
+def changelog_rows(run: DataFrame) -> DataFrame:
+    """Each reading's changes: unless it is the sensor's first, the previous count and mean
+    are retracted; then the new ones are added, both under its seq."""
     add = F.struct(F.lit(True).alias("is_add"), F.col("cnt").alias("cnt"),
                    (F.col("_s") / F.nullif(F.col("_c"), F.lit(0))).alias("avg_temp"))
     retract = F.struct(F.lit(False).alias("is_add"), (F.col("cnt") - 1).alias("cnt"),
@@ -108,6 +109,11 @@ def count_avg_changelog(df: DataFrame) -> DataFrame:
                       F.col("c.avg_temp").cast("double").alias("avg_temp"))
 
 
+def count_avg_changelog(df: DataFrame) -> DataFrame:
+    """Retract changelog of the running count and mean per sensor."""
+    return changelog_rows(ordered_scan(df.select("seq", "id", "temperature"), ["id"], ["seq"], changelog_scans()))
+
+
 def sensor_count_avg_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_avg_changelog(readings(spark, base_dir))
 
@@ -307,10 +313,13 @@ def sensor_window_min(spark: SparkSession, base_dir: str, size: str = WINDOW) ->
 
 
 def classify_readings(df: DataFrame, size: str = WINDOW, delay: str = DELAY,
-                      lateness: str = LATENESS) -> DataFrame:
-    """Add ``window_end`` and ``lateness`` (on_time / late / too_late)."""
+                      lateness: str = LATENESS, seen_before: Column | None = None) -> DataFrame:
+    """Add ``window_end`` and ``lateness`` (on_time / late / too_late). ``seen_before`` is the
+    largest event time of rows that arrived before all of ``df``."""
     ts = epoch_seconds("epoch_s")
     seen = with_max_seen(df, ts)
+    if seen_before is not None:
+        seen = seen.withColumn("max_seen", F.greatest("max_seen", seen_before))
     return (seen.withColumn("window_end", window_end_of(ts, size))
                 .withColumn("lateness", lateness_class("max_seen", "window_end", delay, lateness)))
 

@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import new_work_dir, use_utc
 from ..sources.tables import stream_table
-from . import keyed
+from . import keyed, running
+
+#: Files of a landing folder that one micro-batch takes, in the order they landed.
+FILES_PER_BATCH = 64
 
 
 def _work(spark: SparkSession, name: str) -> str:
@@ -162,3 +165,51 @@ def sensor_tumbling_count(spark: SparkSession, base_dir: str) -> DataFrame:
     keyed.tumbling_count_by_clock(stream_table(spark, base_dir, "sensor_readings"),
                                   f"{work}/counts", f"{work}/checkpoint")
     return keyed.latest_snapshot(spark, f"{work}/counts").select("id", "window_end", "cnt")
+
+
+# --- jobs that carry state between micro-batches ------------------------------------
+
+def _landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    return stream_table(spark, base_dir, name, FILES_PER_BATCH)
+
+
+def sensor_running_max_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running maximum per sensor: one update per reading."""
+    work = _work(spark, "running_max_stream")
+    running.running_max_stream(_landed(spark, base_dir, "sensor_readings"), work)
+    return running.results(spark, work, running.RUNNING_MAX)
+
+
+def message_count_or_time_batches_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batches of 19 messages, and each 20-second window's remainder."""
+    work = _work(spark, "message_batches_stream")
+    running.message_batches_stream(_landed(spark, base_dir, "order_messages"), work)
+    return running.message_batches(spark, work)
+
+
+def sensor_window_min_late_updates_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coldest reading per sensor and window, again for each accepted late reading."""
+    job = running.LateUpdates(spark, _work(spark, "late_updates_stream"))
+    job.run(_landed(spark, base_dir, "sensor_readings"))
+    return job.result()
+
+
+def sensor_count_window_avg_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """On every second reading of a sensor, the mean of its last ten."""
+    work = _work(spark, "count_windows_stream")
+    running.count_window_avg_stream(_landed(spark, base_dir, "sensor_readings"), work)
+    return running.results(spark, work, running.COUNT_WINDOWS)
+
+
+def sensor_count_avg_changelog_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retractions and additions of each sensor's count and mean."""
+    work = _work(spark, "changelog_stream")
+    running.count_avg_changelog_stream(_landed(spark, base_dir, "sensor_readings"), work)
+    return running.results(spark, work, running.CHANGELOG)
+
+
+def bitmap_visitors_running_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A new visitor count per hour whenever a view sets a new slot."""
+    work = _work(spark, "running_visitors_stream")
+    running.running_visitors_stream(_landed(spark, base_dir, "behavior_log"), work)
+    return running.results(spark, work, running.VISITOR_COUNTS)
