@@ -5,8 +5,8 @@ key. The plain plan -- a window partitioned by the key -- sends every row of
 a key to one task, which fails when one sensor or one user holds a third of
 the feed, and degenerates to a single task when there is no key at all.
 
-:func:`ordered_scan` therefore splits the order column into ranges
-(buckets) that follow the distribution of its values:
+:func:`ordered_scan` therefore writes its input once, splits the order column into
+ranges (buckets), and then works on what it wrote:
 
 1. aggregate each (key, bucket) -- a partial aggregate, combined map-side;
 2. take the prefix of those aggregates over the buckets of each key, a
@@ -31,6 +31,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.times import floor_div
+from ..session import stored
+
+#: Ranges by distribution are cut at points that pass through Spark's driver.
+MOST_RANGES = 10_000
+
 @dataclass(frozen=True)
 class Scan:
     """One running aggregate: ``kind`` of ``expr`` over earlier rows.
@@ -102,21 +108,26 @@ def with_ranges(df: DataFrame, value: Column, ranges: int) -> DataFrame:
     return placed.withColumn("_bucket", F.col("_range").cast("long")).drop("_value", "_range")
 
 
+def with_buckets(df: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
+    """Add ``_bucket``, rising with the first column of ``order``, so that a key has about
+    ``rows`` rows in each at most."""
+    if len(order) == 1 and isinstance(df.schema[order[0]].dataType, (T.LongType, T.IntegerType)):
+        # A number occurs once per key, so no range of that width holds more rows of it.
+        return df.withColumn("_bucket", floor_div(F.col(order[0]).cast("long"), rows))
+    return with_ranges(df, _bucket_source(df, order[0]), min(MOST_RANGES, math.ceil(df.count() / rows)))
+
+
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                 scans: Sequence[Scan], rows_per_bucket: int = 2_000_000,
-                 min_buckets: int | None = None) -> DataFrame:
+                 scans: Sequence[Scan], rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Add one column per scan with the running aggregate of its key.
 
-    ``order`` must order the rows of a key totally; its first column (a
-    number or timestamp) defines the buckets.
+    ``order`` must order the rows of a key totally; its first column is a number or a
+    timestamp. The input is stored first unless it is cached.
     """
     keys = list(keys)
     order = list(order)
-    spark = df.sparkSession
-    src = _bucket_source(df, order[0])
-    if min_buckets is None:
-        min_buckets = spark.sparkContext.defaultParallelism if not keys else 1
-    bucketed = with_ranges(df, src, max(min_buckets, math.ceil(df.count() / rows_per_bucket)))
+    level = df.storageLevel
+    bucketed = with_buckets(df if level.useMemory or level.useDisk else stored(df, "ordered-rows"), order, rows_per_bucket)
 
     def within_frame(partition: list) -> Window:
         return Window.partitionBy(*partition).orderBy(*order)

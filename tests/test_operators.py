@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.patterns import with_following
 from eventide.operators.routing import redistribute
-from eventide.operators.running import Scan, ordered_scan, with_ranges
+from eventide.operators.running import Scan, ordered_scan, with_buckets, with_ranges
 from eventide.operators.windows import sliding_count
 from eventide.plans.sensors import readings
 
@@ -49,10 +49,13 @@ def test_bucketed_scan_equals_window(spark, hot, keys):
     assert all(oracle.same_value(a, b) for a, b in zip(got, want))
 
 
-def test_bucketed_scan_spreads_a_hot_key(spark, hot):
-    split = ordered_scan(hot, ["id"], ["seq"], [Scan("n", "count")], rows_per_bucket=700)
-    plan = split._jdf.queryExecution().executedPlan().toString()
-    assert "_bucket" in plan
+@pytest.mark.parametrize("order", [["seq"], ["epoch_s", "seq"]])
+def test_buckets_split_a_hot_key(hot, order):
+    buckets = with_buckets(hot, order, 700)
+    largest = buckets.groupBy("id", "_bucket").count().agg(F.max("count")).first()[0]
+    assert largest <= 1000 < hot.where("id = 'sensor_hot'").count()
+    bounds = buckets.groupBy("_bucket").agg(F.min(order[0]).alias("low"), F.max(order[0]).alias("high")).orderBy("_bucket").collect()
+    assert all(a["high"] <= b["low"] for a, b in zip(bounds, bounds[1:]))
 
 
 def test_following_rows(spark, hot):
