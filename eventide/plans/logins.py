@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dedupe import once_per
@@ -14,17 +14,13 @@ from ..sources.tables import read_table
 FIELDS = ["user_id", "seq", "ip", "outcome", "ts"]
 
 
-def failure_alerts(logins: DataFrame, n: int = 3, within: str = "3 seconds") -> DataFrame:
-    """One alert per ``n`` adjacent failures of a user spanning < ``within``.
+def is_fail(step: Column) -> Column:
+    """Only the exact outcome ``fail`` is a failure."""
+    return F.coalesce(step["outcome"] == "fail", F.lit(False))
 
-    Adjacent means among all of the user's attempts ordered by time, then
-    seq; only the exact outcome ``fail`` is a failure. Matches overlap.
-    The alert carries the last attempt's fields and the first one's seq.
-    """
-    def is_fail(step):
-        return F.coalesce(step["outcome"] == "fail", F.lit(False))
 
-    tried = match_sequence(logins, "user_id", ["ts", "seq"], "ts", [is_fail] * n, within, FIELDS)
+def alerts_of(tried: DataFrame, n: int) -> DataFrame:
+    """Alerts of matched attempts: the last login's fields and the first one's seq."""
     last = f"step{n - 1}"
     return (tried.where(F.col("status") == "matched")
             .select(F.col(f"{last}.user_id").alias("user_id"), F.col(f"{last}.seq").alias("seq"),
@@ -32,6 +28,15 @@ def failure_alerts(logins: DataFrame, n: int = 3, within: str = "3 seconds") ->
                     F.col(f"{last}.outcome").alias("outcome"), F.col(f"{last}.ts").alias("ts")))
 
 
+def failure_alerts(logins: DataFrame, n: int = 3, within: str = "3 seconds") -> DataFrame:
+    """One alert per ``n`` adjacent failures of a user spanning < ``within``.
+
+    Adjacent means among all of the user's attempts ordered by time, then
+    seq. Matches overlap.
+    """
+    return alerts_of(match_sequence(logins, "user_id", ["ts", "seq"], "ts", [is_fail] * n, within, FIELDS), n)
+
+
 def login_events(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     return once_per(read_table(spark, base_dir, "login_events"), "seq")

@@ -49,6 +49,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def committed_batches(spark: SparkSession, root: str, before: int) -> dict[str, list[int]]:
+    """Completely written folders ``<kind>=<batch>`` under ``root`` of batches before one."""
+    found: dict[str, list[int]] = {}
+    if path_exists(spark, root):
+        paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        files = paths(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for status in files.listStatus(paths(root)):
+            kind, _, batch = status.getPath().getName().partition("=")
+            if batch.isdigit() and int(batch) < before and files.exists(paths(status.getPath(), "_SUCCESS")):
+                found.setdefault(kind, []).append(int(batch))
+    return found
+
+
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """All batch folders under ``root`` (an empty frame when none exist yet)."""
     if not path_exists(spark, root):

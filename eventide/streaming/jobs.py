@@ -11,10 +11,12 @@ results current.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..plans.orders import decode_order_messages
 from ..session import new_work_dir, use_utc
 from ..sources.tables import stream_table
-from . import keyed, running
+from . import keyed, patterns, running
 
 #: Files of a landing folder that one micro-batch takes, in the order they landed.
 FILES_PER_BATCH = 64
@@ -25,6 +27,10 @@ def _work(spark: SparkSession, name: str) -> str:
     return new_work_dir(spark, name)
 
 
+def _landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    return stream_table(spark, base_dir, name, FILES_PER_BATCH)
+
+
 def ingest_order_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the order topic once per (partition, offset) into a raw table."""
     work = _work(spark, "ingest_order_topic")
@@ -92,35 +98,29 @@ SELECT DISTINCT ON (partition, "offset") partition, "offset", ts, key, value FRO
 
 
 def login_fail_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Failed-login alerts of the login feed replayed as a stream, with the
-    attempts still buffered at the end of input matched as well."""
-    from . import sequences
-
-    work = _work(spark, "login_alerts_stream")
-    sequences.login_alert_stream(stream_table(spark, base_dir, "login_events"),
-                                 f"{work}/alerts", f"{work}/checkpoint", idle_batches=False)
-    return sequences.login_alerts_result(spark, f"{work}/alerts", f"{work}/checkpoint")
+    """Failed-login alerts, put out while the login feed arrives."""
+    job = patterns.login_alerts(spark, _work(spark, "login_alerts_stream"))
+    job.run(_landed(spark, base_dir, "login_events"), ["seq"])
+    job.close()
+    return spark.read.parquet(f"{job.work}/alerts").drop("batch_id")
 
 
 def order_pay_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Matched pays and timed-out orders of the order topic replayed as a stream.
+    """Matched pays and timed-out orders, written to two outputs while the topic arrives.
 
-    Undecodable messages are quarantined beside the outputs.
+    Undecodable messages are quarantined beside them.
     """
-    from pyspark.sql import functions as F
-
-    from ..plans.orders import EVENT_FIELDS, decode_order_messages
-    from . import sequences
-
-    work = _work(spark, "order_pay_stream")
-    decoded = decode_order_messages(stream_table(spark, base_dir, "order_messages"))
+    job = patterns.order_payments(spark, _work(spark, "order_pay_stream"))
+    decoded = decode_order_messages(_landed(spark, base_dir, "order_messages"))
     keyed.run_available(
         decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
-        .writeStream.format("parquet").option("path", f"{work}/quarantine").outputMode("append"),
-        f"{work}/quarantine_checkpoint")
-    events = decoded.where(F.col("reason").isNull()).select(*EVENT_FIELDS)
-    sequences.order_pay_stream(events, f"{work}/out", f"{work}/checkpoint", idle_batches=False)
-    return sequences.order_pay_result(spark, f"{work}/out", f"{work}/checkpoint")
+        .writeStream.format("parquet").option("path", f"{job.work}/quarantine").outputMode("append"),
+        f"{job.work}/quarantine_checkpoint")
+    job.run(decoded.where(F.col("reason").isNull()), ["partition", "offset"])
+    job.close()
+    matched, timed_out = (spark.read.parquet(f"{job.work}/{name}").select(
+        F.lit(name).alias("output"), "partition", "offset", "user_id", "order_id", "ts") for name in ("matched", "timed_out"))
+    return matched.unionByName(timed_out)
 
 
 def sensor_rising_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,10 +169,6 @@ def sensor_tumbling_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- jobs that carry state between micro-batches ------------------------------------
 
-def _landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return stream_table(spark, base_dir, name, FILES_PER_BATCH)
-
-
 def sensor_running_max_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running maximum per sensor: one update per reading."""
     work = _work(spark, "running_max_stream")

@@ -19,7 +19,7 @@ from ..operators.running import Scan, ordered_scan
 from ..operators.windows import window_end_of
 from ..plans.messages import MESSAGE_ORDER
 from ..plans.sensors import DELAY, LATENESS, WINDOW, changelog_rows, changelog_scans, classify_readings
-from .carried import CarriedTable, continued_scan, run_batches, with_carried
+from .carried import CarriedTable, NewestTime, continued_scan, run_batches, with_carried
 from .common import once_per_arrival, read_batches, write_batch
 
 
@@ -157,23 +157,6 @@ def message_batches(spark: SparkSession, work: str) -> DataFrame:
 WINDOW_UPDATES = "id string, window_end timestamp, emission int, seq long, epoch_s long, temperature double"
 
 
-class NewestTime:
-    """The largest event time (seconds) that a stream has brought up to each micro-batch."""
-
-    def __init__(self, spark: SparkSession, work: str):
-        self.table = CarriedTable(spark, f"{work}/newest", ["feed"], "feed int, epoch_s long")
-
-    def before(self, batch_id: int) -> int | None:
-        return self.table.before(batch_id).agg(F.max("epoch_s")).first()[0]
-
-    def advance(self, batch: DataFrame, batch_id: int) -> tuple[int | None, int]:
-        """The time before a batch and the one after it."""
-        before, newest = self.before(batch_id), batch.agg(F.max("epoch_s")).first()[0]
-        after = newest if before is None else max(before, newest)
-        self.table.write(batch.sparkSession.createDataFrame([(0, after)], "feed int, epoch_s long"), batch_id)
-        return before, after
-
-
 class LateUpdates:
     """The coldest reading per sensor and window, put out when the window fires and again for
     each late reading that is still accepted.
@@ -188,16 +171,16 @@ class LateUpdates:
         self.windows = CarriedTable(spark, f"{work}/windows", ["id", "window_end"],
                                     f"id string, window_end timestamp, first {coldest}, best {coldest}, emission long")
 
-    def _passed(self, epoch_s: int, wait: str) -> Column:
+    def _passed(self, time_us: int, wait: str) -> Column:
         """Whether a window's end and a wait after it have passed."""
-        return F.unix_micros("window_end") + duration_us(wait) <= F.lit(epoch_s * 1_000_000)
+        return F.unix_micros("window_end") + duration_us(wait) <= F.lit(time_us)
 
     def _first_emissions(self, windows: DataFrame) -> DataFrame:
         return windows.where("first is not null").select("id", "window_end", F.lit(0).alias("emission"), "first.seq", "first.epoch_s", "first.temperature")
 
     def step(self, batch: DataFrame, batch_id: int) -> None:
-        before, after = self.newest.advance(batch, batch_id)
-        seen = None if before is None else F.timestamp_seconds(F.lit(before))
+        before, after = self.newest.advance(batch, F.col("epoch_s") * 1_000_000, batch_id)
+        seen = None if before is None else F.timestamp_micros(F.lit(before))
         classes = classify_readings(batch, self.size, self.delay, self.lateness, seen).persist()
         try:
             write_batch(classes.where("lateness = 'too_late'").select("seq", "id", "epoch_s", "temperature", "window_end"), f"{self.work}/too_late", batch_id)
@@ -224,7 +207,7 @@ class LateUpdates:
 
     def result(self) -> DataFrame:
         """All emissions so far, and those of windows that fire when no more input comes."""
-        newest = self.newest.before(1 << 62)
+        newest = self.newest.before()
         waiting = self.windows.before()
         if newest is not None:
             waiting = waiting.where(~self._passed(newest, self.delay))
@@ -245,13 +228,13 @@ def running_visitors_stream(behavior: DataFrame, work: str, size: str = "1 hour"
     counts = CarriedTable(spark, f"{work}/counts", ["window_end"], "window_end timestamp, uv_so_far long")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        before, after = newest.advance(batch, batch_id)
+        before, after = newest.advance(batch, F.col("epoch_s") * 1_000_000, batch_id)
         seen = with_max_seen(batch, epoch_seconds("epoch_s"))
-        latest = F.greatest("max_seen", F.timestamp_seconds(F.lit(before).cast("long")))
+        latest = F.greatest("max_seen", F.timestamp_micros(F.lit(before).cast("long")))
         views = seen.where("behavior = 'pv'").withColumn("window_end", window_end_of(epoch_seconds("epoch_s"), size)).where(
             latest.isNull() | (latest < F.col("window_end")))
         first = views.groupBy("window_end", slot_hash("user_id", seed, bits).alias("slot")).agg(F.min("seq").alias("seq"))
-        open_ = F.col("window_end") > F.timestamp_seconds(F.lit(after))
+        open_ = F.col("window_end") > F.timestamp_micros(F.lit(after))
         fresh = first.join(slots.before(batch_id).select("window_end", "slot"), ["window_end", "slot"], "left_anti").persist()
         try:
             slots.write(fresh, batch_id, open_)

@@ -44,199 +44,6 @@ def _clock():
     return wm_us, next_timeout
 
 
-# --- failed logins -------------------------------------------------------------
-
-LOGIN_STATE = T.StructType([T.StructField("buffer", T.StringType()),
-                            T.StructField("tail", T.StringType())])
-LOGIN_OUT = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("seq", T.LongType()),
-    T.StructField("first_seq", T.LongType()), T.StructField("ip", T.StringType()),
-    T.StructField("outcome", T.StringType()), T.StructField("ts_us", T.LongType())])
-
-
-def _login_fold(n: int, within_us: int):
-    """Fold released attempts (seq, ts_us, ip, outcome) after the kept context."""
-    def fold(user: str, tail: list, released: list):
-        ctx = tail + sorted(released, key=lambda r: (r[1], r[0]))
-        out = []
-        for i in range(len(tail), len(ctx)):
-            if i < n - 1:
-                continue
-            window = ctx[i - n + 1:i + 1]
-            if all(r[3] == "fail" for r in window) and window[-1][1] - window[0][1] < within_us:
-                last = window[-1]
-                out.append((user, last[0], window[0][0], last[2], last[3], last[1]))
-        return out, (ctx[-(n - 1):] if n > 1 else [])
-    return fold
-
-
-def _login_step(n: int, within_us: int):
-    fold = _login_fold(n, within_us)
-    wm_us, next_timeout = _clock()
-    columns = LOGIN_OUT.fieldNames()
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        buffer, tail = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists \
-            else ([], [])
-        if not state.hasTimedOut:
-            for pdf in batches:
-                buffer += [list(r) for r in zip(pdf["seq"].tolist(), pdf["ts_us"].tolist(),
-                                                 pdf["ip"].tolist(), pdf["outcome"].tolist())]
-        wm = wm_us(state)
-        released = [r for r in buffer if r[1] <= wm]
-        buffer = [r for r in buffer if r[1] > wm]
-        alerts, tail = fold(key[0], tail, released)
-        state.update((json.dumps(buffer), json.dumps(tail)))
-        next_timeout(state, min((r[1] for r in buffer), default=None))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=columns)
-    return step
-
-
-def login_alert_stream(logins: DataFrame, sink_path: str, checkpoint: str, n: int = 3,
-                       within: str = "3 seconds", disorder: str = "2 minutes",
-                       idle_batches: bool = True) -> None:
-    """Failed-login alerts; each alert is appended once to the file sink."""
-    rows = (logins.withWatermark("ts", disorder).dropDuplicatesWithinWatermark(["seq"])
-            .select("user_id", "seq", F.unix_micros("ts").alias("ts_us"), "ip", "outcome", "ts"))
-    alerts = rows.groupBy("user_id").applyInPandasWithState(
-        _login_step(n, duration_us(within)), LOGIN_OUT, LOGIN_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    run_available(alerts.writeStream.format("parquet").option("path", sink_path)
-                  .outputMode("append"), checkpoint, spark=logins.sparkSession,
-                  idle_batches=idle_batches)
-
-
-def flush_logins(spark: SparkSession, checkpoint: str, n: int = 3,
-                 within: str = "3 seconds") -> DataFrame:
-    """Alerts of the rows still buffered when the input ended."""
-    fold = _login_fold(n, duration_us(within))
-    columns = LOGIN_OUT.fieldNames()
-
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for user, buffer, tail in zip(pdf["user_id"], pdf["buffer"], pdf["tail"]):
-                alerts, _ = fold(user, json.loads(tail), json.loads(buffer))
-                out += alerts
-            yield pd.DataFrame(out, columns=columns)
-
-    state = read_state(spark, checkpoint).select(
-        F.col("key.user_id").alias("user_id"), "value.groupState.buffer",
-        "value.groupState.tail")
-    return state.mapInPandas(finish, LOGIN_OUT)
-
-
-def login_alerts_result(spark: SparkSession, sink_path: str, checkpoint: str) -> DataFrame:
-    alerts = spark.read.schema(LOGIN_OUT).parquet(sink_path).unionByName(
-        flush_logins(spark, checkpoint))
-    return alerts.select("user_id", "seq", "first_seq", "ip", "outcome",
-                         F.timestamp_micros("ts_us").alias("ts"))
-
-
-# --- order, then pay --------------------------------------------------------------
-
-ORDER_STATE = T.StructType([T.StructField("buffer", T.StringType()),
-                            T.StructField("pending", T.StringType())])
-ORDER_OUT = T.StructType([
-    T.StructField("output", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("user_id", T.StringType()),
-    T.StructField("order_id", T.StringType()), T.StructField("ts_us", T.LongType())])
-_EVENT = ["ts_us", "partition", "offset", "order_id", "action"]
-
-
-def _order_fold(within_us: int):
-    """Fold released events (ts_us, partition, offset, order_id, action) in order."""
-    def fold(user: str, pending, released: list, wm: float):
-        out = []
-
-        def emit(kind: str, e) -> None:
-            out.append((kind, e[1], e[2], user, e[3], e[0]))
-
-        for e in sorted(released, key=lambda r: (r[0], r[1], r[2])):
-            if pending is not None:
-                if e[0] - pending[0] >= within_us:
-                    emit("timed_out", pending)
-                elif e[4] == "pay":
-                    emit("matched", e)
-                pending = None
-            if e[4] == "order":
-                pending = e
-        if pending is not None and wm >= pending[0] + within_us:
-            emit("timed_out", pending)
-            pending = None
-        return out, pending
-    return fold
-
-
-def _order_step(within_us: int):
-    fold = _order_fold(within_us)
-    wm_us, next_timeout = _clock()
-    columns = ORDER_OUT.fieldNames()
-    event = list(_EVENT)
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        if state.exists:
-            buffer, pending = json.loads(state.get[0]), json.loads(state.get[1])
-        else:
-            buffer, pending = [], None
-        if not state.hasTimedOut:
-            for pdf in batches:
-                buffer += [list(r) for r in zip(*(pdf[c].tolist() for c in event))]
-        wm = wm_us(state)
-        released = [r for r in buffer if r[0] <= wm]
-        buffer = [r for r in buffer if r[0] > wm]
-        out, pending = fold(key[0], pending, released, wm)
-        state.update((json.dumps(buffer), json.dumps(pending)))
-        wake = [r[0] for r in buffer] + ([pending[0] + within_us] if pending else [])
-        next_timeout(state, min(wake, default=None))
-        if out:
-            yield pd.DataFrame(out, columns=columns)
-    return step
-
-
-def order_pay_stream(events: DataFrame, sink_path: str, checkpoint: str,
-                     within: str = "3 seconds", disorder: str = "1 minute",
-                     idle_batches: bool = True) -> None:
-    """Matched pays and timed-out orders, written as two outputs (``output=``)."""
-    rows = (events.withWatermark("ts", disorder)
-            .dropDuplicatesWithinWatermark(["partition", "offset"])
-            .select("user_id", F.unix_micros("ts").alias("ts_us"), "partition", "offset",
-                    "order_id", "action", "ts"))
-    out = rows.groupBy("user_id").applyInPandasWithState(
-        _order_step(duration_us(within)), ORDER_OUT, ORDER_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    run_available(out.writeStream.format("parquet").option("path", sink_path)
-                  .partitionBy("output").outputMode("append"), checkpoint,
-                  spark=events.sparkSession, idle_batches=idle_batches)
-
-
-def flush_orders(spark: SparkSession, checkpoint: str, within: str = "3 seconds") -> DataFrame:
-    fold = _order_fold(duration_us(within))
-    columns = ORDER_OUT.fieldNames()
-    end = float("inf")
-
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for user, buffer, pending in zip(pdf["user_id"], pdf["buffer"], pdf["pending"]):
-                res, _ = fold(user, json.loads(pending), json.loads(buffer), end)
-                out += res
-            yield pd.DataFrame(out, columns=columns)
-
-    state = read_state(spark, checkpoint).select(
-        F.col("key.user_id").alias("user_id"), "value.groupState.buffer",
-        "value.groupState.pending")
-    return state.mapInPandas(finish, ORDER_OUT)
-
-
-def order_pay_result(spark: SparkSession, sink_path: str, checkpoint: str) -> DataFrame:
-    sink = spark.read.schema(ORDER_OUT).parquet(sink_path).select(*ORDER_OUT.fieldNames())
-    out = sink.unionByName(flush_orders(spark, checkpoint))
-    return out.select("output", "partition", "offset", "user_id", "order_id",
-                      F.timestamp_micros("ts_us").alias("ts"))
-
-
 # --- rising temperatures ---------------------------------------------------------------
 
 RISING_STATE = T.StructType([

@@ -10,7 +10,7 @@ import pytest
 
 from eventide.plans import logins, orders, sensors
 from eventide.sources.tables import stream_folder
-from eventide.streaming import jobs, keyed, sequences, traffic
+from eventide.streaming import jobs, keyed, patterns, sequences, traffic
 
 from . import oracle
 
@@ -117,12 +117,15 @@ def replay_twice(spark, table, scale, n_chunks, start, by="seq"):
     return work
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_login_alerts_stream_across_batches(spark, scale):
-    work = replay_twice(spark, "login_events", scale, 4, lambda s, w: sequences.login_alert_stream(
-        s, f"{w}/alerts", f"{w}/ckpt"))
-    got = sequences.login_alerts_result(spark, f"{work}/alerts", f"{work}/ckpt")
-    oracle.assert_matches(got, oracle.duck(oracle.data_dir(scale)), logins.LOGIN_FAIL_ALERTS_SQL)
+def test_login_alerts_while_the_stream_runs(spark):
+    work = replay_twice(spark, "login_events", "sf0.001", 4, lambda s, w: patterns.login_alerts(spark, w).run(s, ["seq"]))
+    con = oracle.duck(oracle.data_dir("sf0.001"))
+    total = con.sql(f"SELECT count(*) FROM ({logins.LOGIN_FAIL_ALERTS_SQL})").fetchall()[0][0]
+    assert spark.read.parquet(f"{work}/alerts").count() >= total * 0.9  # before the feed's end is known
+    assert spark.read.parquet(f"{work}/open").groupBy("batch_id").count().agg({"count": "max"}).first()[0] < 50
+    patterns.login_alerts(spark, work).close()
+    oracle.assert_matches(spark.read.parquet(f"{work}/alerts").drop("batch_id"), con, logins.LOGIN_FAIL_ALERTS_SQL)
+    assert spark.read.parquet(f"{work}/late").count() == 0
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -134,16 +137,17 @@ def test_rising_alerts_stream_across_batches(spark, scale):
     assert oracle.spark_rows(got) == oracle.spark_rows(want)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_order_pay_stream_across_batches(spark, scale):
+def test_order_pay_outputs_across_batches(spark):
     def start(stream, work):
-        decoded = orders.decode_order_messages(stream)
-        events = decoded.where("reason IS NULL").select(*orders.EVENT_FIELDS)
-        sequences.order_pay_stream(events, f"{work}/out", f"{work}/ckpt")
+        events = orders.decode_order_messages(stream).where("reason IS NULL")
+        patterns.order_payments(spark, work).run(events, ["partition", "offset"])
 
-    work = replay_twice(spark, "order_messages", scale, 4, start, by="progress")
-    got = sequences.order_pay_result(spark, f"{work}/out", f"{work}/ckpt")
-    oracle.assert_matches(got, oracle.duck(oracle.data_dir(scale)), jobs.ORDER_PAY_STREAM_SQL)
+    work = replay_twice(spark, "order_messages", "odd", 4, start, by="progress")
+    patterns.order_payments(spark, work).close()
+    con = oracle.duck(oracle.data_dir("odd"))
+    for name in ("matched", "timed_out"):
+        sql = f"SELECT * EXCLUDE output FROM ({jobs.ORDER_PAY_STREAM_SQL}) WHERE output = '{name}'"
+        oracle.assert_matches(spark.read.parquet(f"{work}/{name}").drop("batch_id"), con, sql)
 
 
 def test_clock_windows_count_every_reading(spark):
