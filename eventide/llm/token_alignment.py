@@ -99,12 +99,13 @@ class Aligner(dict):
 
     def _align(self, words: list[str]) -> None:
         first = self.first.encode_batch(words, add_special_tokens=False)
-        pieces = [found.pieces for found in self.second.encode(words, return_type="proto", num_threads=1)]
+        second = [found.pieces for found in self.second.encode(words, return_type="proto", num_threads=1)]
         flat = chain.from_iterable
-        ids = [np.fromiter(flat(e.ids for e in first), np.int64), np.fromiter((p.id for p in flat(pieces)), np.int64)]
+        pieces, a_ids = [*flat(second)], [e.ids for e in first]
+        ids = [np.fromiter(flat(a_ids), np.int64), np.array([p.id for p in pieces], np.int64)]
         spans = [np.fromiter(flat(flat(e.offsets for e in first)), np.int64).reshape(-1, 2),
-                 np.fromiter(flat((p.begin, p.end) for p in flat(pieces)), np.int64).reshape(-1, 2)]
-        of = [np.repeat(np.arange(len(words)), [len(e.ids) for e in first]), np.repeat(np.arange(len(words)), [*map(len, pieces)])]
+                 np.array([[p.begin for p in pieces], [p.end for p in pieces]], np.int64).T]
+        of = [np.repeat(np.arange(len(words)), [*map(len, tokens)]) for tokens in (a_ids, second)]
         # Where each word begins, in characters and in bytes, and the byte of each character.
         raw = "".join(words).encode()
         at = np.append(np.flatnonzero(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80), len(raw))
