@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventide.session import new_work_dir
 
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-_PER_TASK = 4
+_PER_TASK = 8
 #: Entries that a task gathers before it packs and sends them.
 _PACK = 1_000_000
 
@@ -45,7 +45,7 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def targets(spark: SparkSession) -> int:
-    """Number of packed groups; each task of an exchange takes several."""
+    """Number of packed groups; each task of an exchange takes several, one after the other."""
     return _PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -91,34 +91,45 @@ def sends(produce: Callable[[pa.RecordBatch], list[Part] | None],
     return run
 
 
+def _entries(column: pa.Array, kind: str, begin: int, end: int) -> np.ndarray:
+    """What neighbouring rows of a packed column hold, without a copy."""
+    first, last = np.frombuffer(column.buffers()[1], np.int32)[[column.offset + begin, column.offset + end]]
+    return np.frombuffer(column.buffers()[2], np.uint8)[first:last].view(kind)
+
+
 def exchanged(sent: DataFrame, columns: dict[str, str], judge: Callable[..., pa.RecordBatch],
               schema: str, with_target: bool = False) -> DataFrame:
-    """Bring equal routes together and call ``judge`` once a task with all it got.
+    """Bring equal routes together and call ``judge`` once a target with all it got.
 
-    ``columns`` names the packed columns and their numpy types; a task holds one
-    share of ``spark.sql.shuffle.partitions`` of the fingerprints. ``with_target`` also
-    hands over the group number of each entry.
+    ``columns`` names the packed columns and their numpy types. Spark sorts a task's rows by
+    target, on disk where memory is short, so a task holds the entries of one target at a
+    time. ``with_target`` also hands over the number of the target for each entry.
     """
+    def verdicts(target: int, parts: list[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        arrays = {name: np.concatenate([part[name] for part in parts]) for name in columns}
+        parts.clear()
+        if with_target:
+            arrays["target"] = np.full(len(arrays[next(iter(columns))]), target, np.int32)
+        result = judge(**arrays)
+        for at in range(0, result.num_rows, 100_000):
+            yield result.slice(at, 100_000)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[str, list[bytes]] = {name: [] for name in columns}
-        targets: list[np.ndarray] = []
+        current, parts = -1, []
         for batch in batches:
-            targets.append(batch.column("target").to_numpy())
-            for name in columns:
-                parts[name].extend(batch.column(name).to_pylist())
-        if targets:
-            first, kind = next(iter(columns.items()))
-            count = [len(part) // np.dtype(kind).itemsize for part in parts[first]]
-            arrays = {name: np.frombuffer(b"".join(parts.pop(name)), kind)
-                      for name, kind in columns.items()}
-            if with_target:
-                arrays["target"] = np.repeat(np.concatenate(targets), count)
-            result = judge(**arrays)
-            for at in range(0, result.num_rows, 100_000):
-                yield result.slice(at, 100_000)
+            target = batch.column("target").to_numpy()
+            edges = [*np.flatnonzero(np.append(True, target[1:] != target[:-1])[:len(target)]).tolist(), len(target)]
+            for begin, end in zip(edges[:-1], edges[1:], strict=True):
+                if target[begin] != current:
+                    if parts:
+                        yield from verdicts(current, parts)
+                    current = target[begin]
+                parts.append({name: _entries(batch.column(name), kind, begin, end) for name, kind in columns.items()})
+        if parts:
+            yield from verdicts(current, parts)
 
     partitions = int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sent.repartition(partitions, "target").mapInArrow(run, schema)
+    return sent.repartition(partitions, "target").sortWithinPartitions("target").mapInArrow(run, schema)
 
 
 def carried(df: DataFrame, *more: Column) -> DataFrame:
