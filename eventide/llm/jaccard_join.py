@@ -5,7 +5,8 @@ join is exact and compares few pairs:
 
 * Shingles are put in one order for all documents, rare ones first. Documents that are
   similar enough must share one of the first few (prefix filter); common phrases come
-  last and bring nobody together.
+  last and bring nobody together. First shingles that no other document has among its own
+  are left out before any comparison.
 * Of documents that meet at a prefix shingle, those too different in size (length
   filter) or meeting too late in their order (positional filter) are dropped.
 * Each set has a summary: for each of 256 parts of its shingles, whether their number is
@@ -132,6 +133,41 @@ def _required(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return -(-(a + b) * percent // (100 + percent))
 
 
+def _meeting(classes: DataFrame) -> DataFrame:
+    """Classes that share one of their first shingles with another, with only those
+    shingles as ``prefix`` and the shingles' ``places`` in the order of the set."""
+    def first_shingles(batch: pa.RecordBatch) -> list[ex.Part]:
+        token, count = _prefixes(batch)
+        mixed = fp.mix(token)
+        return [(mixed, {"token": (mixed >> np.uint64(32)).astype(np.uint32),
+                         "digest": np.repeat(batch.column("digest").to_numpy(), count),
+                         "place": fp.consecutive(np.zeros(len(count), np.int64), count).astype(np.int32)})]
+
+    def shared(token, digest, place) -> pa.RecordBatch:
+        told = np.flatnonzero(ex.repeated(token))
+        return pa.RecordBatch.from_pydict({"digest": digest[told], "place": place[told]})
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            token, count = _prefixes(batch)
+            places = batch.column("places")
+            kept = places.value_lengths().to_numpy()
+            place = places.flatten().to_numpy()
+            chosen = token[place + np.repeat(np.cumsum(count) - count, kept)]
+            ends = np.append(0, np.cumsum(kept)).astype(np.int32)
+            columns = {name: batch.column(name) for name in batch.schema.names}
+            for name, values in (("prefix", chosen), ("places", place.astype(np.int32))):
+                columns[name] = pa.Array.from_buffers(pa.binary(), batch.num_rows, [
+                    None, pa.py_buffer(ends * values.dtype.itemsize), pa.py_buffer(values)])
+            yield pa.RecordBatch.from_pydict(columns)
+
+    sent = classes.select("digest", "prefix").mapInArrow(
+        ex.sends(first_shingles, ex.targets(classes.sparkSession)), "target int, token binary, digest binary, place binary")
+    places = ex.exchanged(sent, {"token": "<u4", "digest": "<i8", "place": "<i4"}, shared, "digest long, place int")
+    return classes.drop("doc_id").join(places.groupBy("digest").agg(F.collect_list("place").alias("places")), "digest").mapInArrow(
+        keep, "digest long, text_key long, n_shingles long, summary binary, prefix binary, places binary")
+
+
 def _prefixes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The first shingles of all classes of a batch, and how many each class has."""
     prefix = batch.column("prefix")
@@ -210,7 +246,7 @@ def _candidates(classes: DataFrame, percent: int, hubs: int | None, common: tupl
         columns = {name: np.repeat(batch.column(name).to_numpy(), count) for name in ("digest", "group")}
         size = np.repeat(batch.column("n_shingles").to_numpy(), count).astype(np.int32)
         summary = np.repeat(np.frombuffer(b"".join(batch.column("summary").to_pylist()), _SUMMARY), count)
-        place = fp.consecutive(np.zeros(len(count), np.int64), count).astype(np.int32)
+        place = np.frombuffer(b"".join(batch.column("places").to_pylist()), np.int32)
         entry, token, block = _in_blocks(token, columns["digest"], common, hubs)
         columns |= {"size": size, "place": place, "summary": summary}
         return [(fp.mix(token), {"token": token, "block": block, **{name: x[entry] for name, x in columns.items()}})]
@@ -264,22 +300,30 @@ def _candidates(classes: DataFrame, percent: int, hubs: int | None, common: tupl
         return pa.RecordBatch.from_pydict({"a": found[:, 0], "b": found[:, 1]})
 
     groups = ex.targets(classes.sparkSession)
-    sent = classes.select("digest", "group", "n_shingles", "summary", "prefix").mapInArrow(
+    sent = classes.select("digest", "group", "n_shingles", "summary", "prefix", "places").mapInArrow(
         ex.sends(entries, groups),
         "target int, token binary, block binary, digest binary, group binary, size binary, place binary, summary binary")
     return ex.exchanged(sent, {"token": "<u8", "block": "u1", "digest": "<i8", "group": "<i8", "size": "<i4",
                                "place": "<i4", "summary": _SUMMARY}, judge, "a long, b long").distinct()
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs whose full sets are similar enough."""
+def _full_sets(asked: DataFrame, docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
+    """The whole shingle sets of the classes that ``asked`` names."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ranked, first = _sorted_sets(*_shingles(batch.column("text"), size), batch.num_rows)
             yield pa.RecordBatch.from_pydict({
                 "digest": batch.column("digest"),
-                "shingles": [ranked[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]})
+                "shingles": pa.Array.from_buffers(pa.binary(), batch.num_rows, [
+                    None, pa.py_buffer((first * 8).astype(np.int32)), pa.py_buffer(ranked)])})
 
+    wanted = classes.join(asked, "digest").select("digest", "text_key")
+    return docs.select("text", ex.text_key().alias("text_key")).join(wanted, "text_key").select(
+        "digest", "text").mapInArrow(sets, "digest long, shingles binary").dropDuplicates(["digest"])
+
+
+def _verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose full sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
@@ -290,10 +334,6 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int,
             chosen = pa.array(good, pa.bool_())
             yield pa.RecordBatch.from_pydict({name: batch.column(name).filter(chosen) for name in ("a", "b")})
 
-    asked = pairs.select(F.col("a").alias("digest")).unionAll(pairs.select(F.col("b").alias("digest"))).distinct()
-    wanted = classes.join(asked, "digest").select("digest", "text_key")
-    full = ex.written(docs.select("text", ex.text_key().alias("text_key")).join(wanted, "text_key").select(
-        "digest", "text").mapInArrow(sets, "digest long, shingles binary").dropDuplicates(["digest"]), "shingle-sets")
     return pairs.join(full.toDF("a", "one"), "a").join(full.toDF("b", "other"), "b").mapInArrow(
         compare, "a long, b long")
 
@@ -315,20 +355,28 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"),
         F.first("summary").alias("summary"), F.first("prefix").alias("prefix")), "shingle-classes")
 
-    groups = checked = links = common = None
+    meeting = ex.written(_meeting(classes), "shared-prefixes")
+    groups = checked = links = common = full = None
     for hubs in _HUBS:
-        labelled = classes.withColumn("group", F.col("digest")) if groups is None else classes.join(
+        labelled = meeting.withColumn("group", F.col("digest")) if groups is None else meeting.join(
             groups, "digest", "left").withColumn("group", F.coalesce("component", "digest"))
         if common is None or len(common[0]):
             common = _common_shingles(labelled)
         pairs = _candidates(labelled, percent, hubs, common)
         pairs = ex.written(pairs if checked is None else pairs.join(checked, ["a", "b"], "left_anti"), "pairs")
-        # Groups between passes only save comparisons: the last ones need the links of all passes.
-        found = ex.written(_verified(pairs, docs, classes, size, percent), "verified-links")
-        links = found if links is None else links.unionAll(found)
+        checked = pairs if checked is None else checked.unionAll(pairs)
+        if links is None or not pairs.isEmpty():
+            asked = pairs.select(F.col("a").alias("digest")).unionAll(pairs.select(F.col("b").alias("digest"))).distinct()
+            new = ex.written(_full_sets(asked if full is None else asked.join(full, "digest", "left_anti"),
+                                        docs, meeting, size), "shingle-sets")
+            full = new if full is None else full.unionAll(new)
+            # Groups between passes only save comparisons: the last ones need the links of all passes.
+            found = ex.written(_verified(pairs, full, percent), "verified-links")
+            links = found if links is None else links.unionAll(found)
+        elif hubs:
+            continue
         known = links if groups is None else links.unionAll(groups.select("digest", "component"))
         groups = (partly_connected if hubs and not len(common[0]) else connected)(known).withColumnRenamed("item", "digest")
-        checked = pairs if checked is None else checked.unionAll(pairs)
 
     member = classes.select("digest", "doc_id").join(groups, "digest", "left").select(
         "digest", "doc_id", F.coalesce("component", "digest").alias("group"))
