@@ -18,15 +18,18 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.llm import exchange as ex
+from eventide.llm.fingerprints import consecutive
 
 CHUNK_CHARS = 65_536
 _MODEL = "piece_bpe_32k.model"
@@ -48,22 +51,6 @@ class Codec:
             raise ValueError("the model has pieces that reach across words")
         self.surfaces = {piece.replace("▁", " ") for piece in pieces}
         self.longest = max(map(len, pieces))
-        self.words: dict[str, list[int]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        """Piece ids of a whole text."""
-        ids: list[int] = []
-        for word in _WORD.findall(" " + text.replace("▁", " ")) if text else ():
-            known = self.words.get(word)
-            if known is None:
-                if len(self.words) >= _CACHED_WORDS:
-                    self.words.clear()
-                known = self.words[word] = self.part.encode(word)
-            ids += known
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
-        return self.whole.decode(ids)
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """Where the pieces of a part of a text begin and end. Bytes of a character that
@@ -120,6 +107,75 @@ class Codec:
         return matrix
 
 
+class WordEncoder(dict):
+    """Numbers distinct words and encodes each once, those of a batch together."""
+
+    def __init__(self, codec: Codec):
+        super().__init__()
+        self.codec = codec
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.fresh: list[str] = []
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.fresh.append(word)
+        return number
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Piece ids of whole texts."""
+        if len(self) > _CACHED_WORDS:
+            self.forget()
+        words = [np.fromiter(map(self.__getitem__, _WORD.findall(" " + text.replace("▁", " "))), np.int64)
+                 if text else np.zeros(0, np.int64) for text in texts.to_pylist()]
+        fresh = self.codec.part.encode(self.fresh, num_threads=1)
+        self.fresh = []
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(fresh), np.int32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([*map(len, fresh)], dtype=np.int64)])
+        word = np.concatenate([np.zeros(0, np.int64), *words])
+        count = np.diff(self.ends)[word]
+        stops = np.append(0, np.cumsum(count))[np.cumsum([0, *map(len, words)])]
+        return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(self.ids[consecutive(self.ends[word], count)]),
+                                        mask=texts.is_null())
+
+
+class Decoder:
+    """Decodes many texts at once from a table of the pieces' bytes."""
+
+    def __init__(self, codec: Codec):
+        self.library = codec.whole
+        numbers = range(self.library.get_piece_size())
+        pieces = [self.library.id_to_piece(i) for i in numbers]
+        raw = [bytes([int(piece[3:5], 16)]) if self.library.is_byte(i) else piece.replace("▁", " ").encode()
+               for i, piece in enumerate(pieces)]
+        self.bytes, self.size = np.frombuffer(b"".join(raw), np.uint8), np.array([*map(len, raw)])
+        self.begin = np.cumsum(self.size) - self.size
+        self.spaced = np.array([piece.startswith("▁") for piece in pieces])
+        self.plain = np.array([not (self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_unused(i)) for i in numbers])
+
+    def decode(self, pieces: pa.Array) -> pa.Array:
+        """Texts of lists of ids. The library itself decodes batches with ids that stand for
+        no text, or with bytes that make no character."""
+        ids, length = pieces.flatten().to_numpy(), pieces.value_lengths().fill_null(0).to_numpy()
+        if self.plain[ids].all():
+            begin, size, first = self.begin[ids], self.size[ids], np.cumsum(length) - length
+            # The space that encoding put before a text goes again.
+            opens = first[length > 0]
+            opens = opens[self.spaced[ids[opens]]]
+            begin[opens] += 1
+            size[opens] -= 1
+            ends = np.append(0, np.cumsum(size))[np.append(first, len(ids))].astype(np.int32)
+            text = pa.Array.from_buffers(pa.binary(), len(pieces), [None, pa.py_buffer(ends), pa.py_buffer(self.bytes[consecutive(begin, size)])])
+            try:
+                return pc.if_else(pieces.is_null(), pa.scalar(None, pa.string()), text.cast(pa.string()))
+            except pa.ArrowInvalid:
+                pass
+        return pa.array([None if row is None else self.library.decode(row) for row in pieces.to_pylist()], pa.string())
+
+
 def max_plus(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Best sums over the states between two chunks."""
     return (one[:, :, None] + other[None, :, :]).max(axis=1)
@@ -158,10 +214,9 @@ def encode_texts(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS)
     schema = T.StructType([rows.schema["row"], ids])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        encoder = WordEncoder(Codec(shared.value))
         for batch in batches:
-            pieces = [None if text is None else codec.encode(text) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(pieces, pa.list_(pa.int32()))], names=["row", "pieces"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), encoder.encode(batch.column("text"))], names=["row", "pieces"])
 
     short = rows.where(size <= chunk_chars).mapInArrow(run, schema)
     giant = docs.where(size > chunk_chars)
@@ -237,10 +292,9 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     rows = ex.carried(encoded, F.col("pieces"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        decoder = Decoder(Codec(shared.value))
         for batch in batches:
-            texts = [None if ids is None else codec.decode(ids) for ids in batch.column("pieces").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], names=["row", "decoded"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), decoder.decode(batch.column("pieces"))], names=["row", "decoded"])
 
     schema = T.StructType([rows.schema["row"], T.StructField("decoded", T.StringType())])
     return ex.with_results(rows.mapInArrow(run, schema), encoded, ["decoded"])
