@@ -317,9 +317,10 @@ def _full_sets(asked: DataFrame, docs: DataFrame, classes: DataFrame, size: int)
                 "shingles": pa.Array.from_buffers(pa.binary(), batch.num_rows, [
                     None, pa.py_buffer((first * 8).astype(np.int32)), pa.py_buffer(ranked)])})
 
-    wanted = classes.join(asked, "digest").select("digest", "text_key")
-    return docs.select("text", ex.text_key().alias("text_key")).join(wanted, "text_key").select(
-        "digest", "text").mapInArrow(sets, "digest long, shingles binary").dropDuplicates(["digest"])
+    # Written first, so that Spark knows its size: texts are only shuffled if many are asked for.
+    wanted = ex.written(classes.join(asked, "digest").select("digest", "text_key"), "asked-classes")
+    return docs.select("text", ex.text_key().alias("text_key")).join(wanted, "text_key").dropDuplicates(["text_key"]).select(
+        "digest", "text").mapInArrow(sets, "digest long, shingles binary")
 
 
 def _verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
