@@ -1,4 +1,4 @@
-"""Removal of byte strings that an earlier document already holds, by prefix-free parsing.
+"""Removal of byte strings that an earlier document already holds, by a dictionary of phrases.
 
 Texts are parsed into phrases: runs of strings of ``length`` bytes that share their
 trigger, the piece with the smallest hash. Neighbouring phrases overlap, so no string is
