@@ -1,16 +1,10 @@
-"""Keyed sequence streams: failed logins, order-then-pay, rising temperatures.
-
-Each key's state lives in ``applyInPandasWithState`` with event-time
-timeouts. Logins and orders are matched in event-time order, so a key
-buffers its rows until the watermark (largest event time seen minus the
-allowed disorder) passes them, then folds them in order after the rows it
-kept as context. Rising temperatures are folded in arrival order and an open
-run fires by timer once the watermark passes its deadline.
-
-With an allowed disorder at least as large as the real one, the alerts equal
-the batch jobs'. When a bounded replay ends, :func:`flush_state` reads what
-is still open from the state store (Spark's state data source) and finishes
-it with the same fold, as the end of input would.
+"""Rising temperatures as a keyed stream.
+
+Each sensor's state lives in ``applyInPandasWithState``. Readings are folded in arrival
+order, and an open run fires by timer once the watermark (largest event time seen minus the
+allowed disorder) passes its deadline. When a bounded replay ends, :func:`flush_rising`
+reads the runs still open from the state store (Spark's state data source) and finishes
+them with the same fold, as the end of input would.
 """
 
 from __future__ import annotations
