@@ -11,12 +11,14 @@ join is exact and compares few pairs:
   filter) or meeting too late in their order (positional filter) are dropped.
 * Each set has a summary: for each of 256 parts of its shingles, whether their number is
   odd. Summaries that differ in too many parts rule a pair out (suffix filter).
-* Pairs are made distinct and verified, once, on the full sets.
+* Pairs are made distinct and verified, once, on the full sets. Tasks make those from the
+  texts, which take much less room on their way than the hashes of all shingles.
 
 Documents with equal sets form one class, and only classes are compared. To find groups
 it isn't necessary to compare all pairs of a large one: the first passes compare each
-class with some hubs at a shingle, the same for most shingles of a group, and the last
-one compares all that are left, but only classes not yet in one group. A shingle that
+class with one hub and then with some at a shingle, the same for most shingles of a group,
+and the last one compares all that are left, but only classes not yet in one group. So most
+texts of a group are sent once or twice, however large it is. A shingle that
 more than ``BLOCK_ENTRIES`` classes have is left out once they are all in one group;
 before, they are cut into blocks that are compared in separate tasks.
 """
@@ -43,7 +45,7 @@ _PARTS = 256
 _SUMMARY = f"V{_PARTS // 8}"
 #: Classes at a shingle that each pass compares the others with, for each range of sizes;
 #: the last pass compares all.
-_HUBS = (8, 64, None)
+_HUBS = (1, 32, None)
 BLOCK_ENTRIES = 2 ** 14
 
 
@@ -307,35 +309,31 @@ def _candidates(classes: DataFrame, percent: int, hubs: int | None, common: tupl
                                "place": "<i4", "summary": _SUMMARY}, judge, "a long, b long").distinct()
 
 
-def _full_sets(asked: DataFrame, docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
-    """The whole shingle sets of the classes that ``asked`` names."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ranked, first = _sorted_sets(*_shingles(batch.column("text"), size), batch.num_rows)
-            yield pa.RecordBatch.from_pydict({
-                "digest": batch.column("digest"),
-                "shingles": pa.Array.from_buffers(pa.binary(), batch.num_rows, [
-                    None, pa.py_buffer((first * 8).astype(np.int32)), pa.py_buffer(ranked)])})
-
+def _class_texts(asked: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """A text of each of the classes that ``asked`` names."""
     # Written first, so that Spark knows its size: texts are only shuffled if many are asked for.
     wanted = ex.written(classes.join(asked, "digest").select("digest", "text_key"), "asked-classes")
     return docs.select("text", ex.text_key().alias("text_key")).join(wanted, "text_key").dropDuplicates(["text_key"]).select(
-        "digest", "text").mapInArrow(sets, "digest long, shingles binary")
+        "digest", "text")
 
 
-def _verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs whose full sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            digests = np.concatenate([batch.column(name).to_numpy() for name in ("a", "b")])
+            _, first, place = np.unique(digests, return_index=True, return_inverse=True)
+            both = pa.chunked_array([batch.column("one"), batch.column("other")]).take(pa.array(first)).combine_chunks()
+            hashes, start = _sorted_sets(*_shingles(both, size), len(first))
             good = []
-            for one, other in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist(), strict=True):
-                one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+            for one, other in place.reshape(2, -1).T:
+                one, other = hashes[start[one]:start[one + 1]], hashes[start[other]:start[other + 1]]
                 shared = len(np.intersect1d(one, other, assume_unique=True))
                 good.append(shared >= _required(len(one), len(other), percent))
             chosen = pa.array(good, pa.bool_())
             yield pa.RecordBatch.from_pydict({name: batch.column(name).filter(chosen) for name in ("a", "b")})
 
-    return pairs.join(full.toDF("a", "one"), "a").join(full.toDF("b", "other"), "b").mapInArrow(
+    return pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b").mapInArrow(
         compare, "a long, b long")
 
 
@@ -357,7 +355,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.first("summary").alias("summary"), F.first("prefix").alias("prefix")), "shingle-classes")
 
     meeting = ex.written(_meeting(classes), "shared-prefixes")
-    groups = checked = links = common = full = None
+    groups = checked = links = common = texts = None
     for hubs in _HUBS:
         labelled = meeting.withColumn("group", F.col("digest")) if groups is None else meeting.join(
             groups, "digest", "left").withColumn("group", F.coalesce("component", "digest"))
@@ -368,11 +366,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         checked = pairs if checked is None else checked.unionAll(pairs)
         if links is None or not pairs.isEmpty():
             asked = pairs.select(F.col("a").alias("digest")).unionAll(pairs.select(F.col("b").alias("digest"))).distinct()
-            new = ex.written(_full_sets(asked if full is None else asked.join(full, "digest", "left_anti"),
-                                        docs, meeting, size), "shingle-sets")
-            full = new if full is None else full.unionAll(new)
+            new = ex.written(_class_texts(asked if texts is None else asked.join(texts, "digest", "left_anti"),
+                                          docs, meeting), "class-texts")
+            texts = new if texts is None else texts.unionAll(new)
             # Groups between passes only save comparisons: the last ones need the links of all passes.
-            found = ex.written(_verified(pairs, full, percent), "verified-links")
+            found = ex.written(_verified(pairs, texts.join(asked, "digest", "left_semi"), size, percent), "verified-links")
             links = found if links is None else links.unionAll(found)
         elif hubs:
             continue

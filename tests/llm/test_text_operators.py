@@ -119,6 +119,15 @@ def test_a_common_shingle_is_compared_in_blocks(spark, monkeypatch):
     assert len(compared) == 3
 
 
+def test_texts_of_a_large_group_are_sent_once_or_twice(spark, monkeypatch):
+    verified, sent = jaccard_join._verified, []
+    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *more: sent.append(pairs.count()) or verified(pairs, *more))
+    common = " ".join(f"w{i}" for i in range(60))
+    table = spark.createDataFrame([(i, f"{common} end{i}") for i in range(100)], "doc_id long, text string")
+    assert all(r["component_id"] == 0 for r in jaccard_join.near_duplicates(table, 2, 80).collect())
+    assert sum(sent) < 200
+
+
 def test_near_duplicates_along_chains_and_trees(spark):
     # Made-up revisions: each changes one word of an earlier text, so most are similar to few others.
     rng, texts, tree = random.Random(7), [], []
