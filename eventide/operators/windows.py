@@ -1,17 +1,16 @@
 """Event-time windows: tumbling and sliding counts, per-window extremes.
 
-Sliding windows are counted in panes: rows are first counted per
-(pane, key), where a pane is the slide, and only those counts are expanded
-into the ``size / slide`` windows that contain the pane. The expansion then
-multiplies aggregated counts instead of raw rows, and the first aggregate is
-combined map-side before any shuffle.
+Rows that lie in the same sliding windows are counted together first, combined
+map-side before any shuffle. Each of those counts changes a key's total at two
+windows, and the totals between two changes are equal, so only results are
+expanded into the ``size / slide`` windows that hold a row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import duration_us, floor_div, from_micros, to_micros
@@ -51,29 +50,40 @@ def sliding_count(df: DataFrame, keys: Sequence[str], ts: str | Column,
     size_us = duration_us(size)
     slide_us = duration_us(slide) if slide is not None else size_us
     keys = list(keys)
-    if size_us % slide_us != 0:
-        win = F.window(_col(ts), f"{size_us} microseconds", f"{slide_us} microseconds")
-        return (df.groupBy(win.alias("w"), *keys).agg(F.count(F.lit(1)).alias(count_col))
-                .select(F.col("w.start").alias("window_start"),
-                        F.col("w.end").alias("window_end"), *keys, count_col))
-    per_window = size_us // slide_us
-    panes = (df.select(pane_index(ts, slide_us).alias("_pane"), *keys)
-             .groupBy("_pane", *keys).agg(F.count(F.lit(1)).alias("_n")))
-    if per_window == 1:
-        counted = panes.withColumnRenamed("_pane", "_end_pane") \
-            .withColumn("_end_pane", F.col("_end_pane") + 1) \
-            .withColumnRenamed("_n", count_col)
+    spans = counted_spans(df, keys, ts, size_us, slide_us)
+    if size_us == slide_us:
+        counted = spans.withColumnRenamed("_from", "_window")
     else:
-        # Dealt by key, the panes are expanded and summed in place: the shuffle carries
-        # pane counts, not one count for each of the windows that hold a pane.
-        counted = ((panes.repartition(*keys) if keys else panes)
-                   .select(F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + per_window))
-                           .alias("_end_pane"), *keys, "_n")
-                   .groupBy("_end_pane", *keys).agg(F.sum("_n").alias(count_col)))
-    end_us = F.col("_end_pane") * F.lit(slide_us)
-    return counted.select(from_micros(end_us - F.lit(size_us)).alias("window_start"),
-                          from_micros(end_us).alias("window_end"), *keys,
-                          F.col(count_col).cast("long").alias(count_col))
+        counted = window_runs(spans, keys).withColumn("_window", F.explode(F.sequence("_from", F.col("_to") - 1)))
+    start_us = F.col("_window") * F.lit(slide_us)
+    return counted.select(from_micros(start_us).alias("window_start"),
+                          from_micros(start_us + F.lit(size_us)).alias("window_end"), *keys,
+                          F.col("_n").cast("long").alias(count_col))
+
+
+def counted_spans(df: DataFrame, keys: Sequence[str], ts: str | Column, size_us: int, slide_us: int) -> DataFrame:
+    """Rows per key and span of windows, as ``_n``: those that hold a time start at
+    ``_from * slide_us`` and so on, before ``_to * slide_us``."""
+    us = to_micros(_col(ts))
+    first, after = floor_div(us - F.lit(size_us), slide_us) + 1, floor_div(us, slide_us) + 1
+    return (df.select(first.alias("_from"), after.alias("_to"), *keys)
+            .groupBy("_from", "_to", *keys).agg(F.count(F.lit(1)).alias("_n")))
+
+
+def window_runs(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, runs of windows ``_from`` to before ``_to`` that all hold ``_n`` rows.
+
+    A span adds to the count at its first window and takes off after its last one, so a
+    key's counts follow from those changes in order. However many windows hold a row, it
+    is sorted twice, and no table of all windows and keys is kept in memory.
+    """
+    dealt = spans.repartition(*keys) if keys else spans
+    changes = dealt.select(*keys, F.inline(F.array(
+        F.struct(F.col("_from").alias("_at"), F.col("_n").alias("_change")),
+        F.struct(F.col("_to").alias("_at"), (-F.col("_n")).alias("_change")))))
+    in_order = Window.partitionBy(*keys).orderBy("_at")
+    return changes.select(*keys, F.col("_at").alias("_from"), F.lead("_at").over(in_order).alias("_to"),
+                          F.sum("_change").over(in_order).alias("_n")).where("_to > _from and _n > 0")
 
 
 def tumbling_count(df: DataFrame, keys: Sequence[str], ts: str | Column,
