@@ -10,3 +10,7 @@ def plan(df):
 def test_window_counts_are_expanded_last(spark, sf001):
     text = plan(clickstream.item_window_counts(spark, sf001))
     assert text.index("explode(sequence") < text.index("HashAggregate")
+
+
+def test_rankings_do_not_sort_the_counts_of_all_windows(spark, sf001):
+    assert "explode(sequence" not in plan(clickstream.hot_items_top5(spark, sf001))
