@@ -14,3 +14,7 @@ def test_window_counts_are_expanded_last(spark, sf001):
 
 def test_rankings_do_not_sort_the_counts_of_all_windows(spark, sf001):
     assert "explode(sequence" not in plan(clickstream.hot_items_top5(spark, sf001))
+
+
+def test_reports_do_not_sort_the_counts_of_all_windows(spark, sf001):
+    assert "explode(sequence" not in plan(clickstream.hot_items_report(spark, sf001))
