@@ -223,11 +223,11 @@ def bitmap_visitors_running(spark: SparkSession, base_dir: str, bits: int = DEFA
     """Per window, the running slot count at each view that sets a new slot.
 
     The first view of each (window, slot) is found with a partial min
-    aggregate; numbering those first views in arrival order is a running
+    aggregate, which copies of a delivery don't change; numbering those first views in arrival order is a running
     count per window, split by arrival ranges so one busy hour is not one
     task.
     """
-    pv = page_view_rows(spark, base_dir, "user_id", "epoch_s")
+    pv = behavior_rows(spark, base_dir).where(F.col("behavior") == "pv")
     firsts = (pv.select(window_end_of(epoch_seconds("epoch_s"), size).alias("window_end"),
                         slot_hash("user_id", seed, bits).alias("slot"), "seq")
               .groupBy("window_end", "slot").agg(F.min("seq").alias("seq")))

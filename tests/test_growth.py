@@ -1,5 +1,7 @@
 """What jobs keep, sort and send stays in proportion to their input."""
 
+from pyspark.sql import functions as F
+
 from eventide.plans import clickstream
 
 
@@ -18,3 +20,10 @@ def test_rankings_do_not_sort_the_counts_of_all_windows(spark, sf001):
 
 def test_reports_do_not_sort_the_counts_of_all_windows(spark, sf001):
     assert "explode(sequence" not in plan(clickstream.hot_items_report(spark, sf001))
+
+
+def test_first_views_of_slots_are_found_in_one_shuffle(spark, sf001, monkeypatch):
+    scanned = []
+    monkeypatch.setattr(clickstream, "ordered_scan", lambda df, *more: scanned.append(df) or df.withColumn("uv_so_far", F.lit(1)))
+    clickstream.bitmap_visitors_running(spark, sf001)
+    assert plan(scanned[0]).count("Exchange") == 1
