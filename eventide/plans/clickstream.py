@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import DEFAULT_BITS, DEFAULT_SEED, slot_hash
 from ..functions.records import csv_line
-from ..functions.times import epoch_seconds
+from ..functions.times import duration_us, epoch_seconds
 from ..operators.dedupe import once_per
 from ..operators.running import Scan, ordered_scan
 from ..operators.topk import sliding_top_n
@@ -150,14 +150,32 @@ def write_hot_items(spark: SparkSession, base_dir: str, out_path: str) -> None:
      .write.mode("errorifexists").partitionBy("day").parquet(out_path))
 
 
+# Views are counted per item and slide. Each of those counts enters the item's total at the
+# first window that holds it and leaves after the last one; totals are equal in between.
 ITEM_COUNTS_STATEMENT = """
-SELECT window.start AS window_start, window.end AS window_end, item_id,
-       count(*) AS cnt
-FROM (SELECT seq, any_value(item_id) AS item_id, any_value(epoch_s) AS epoch_s
-      FROM {view}
-      WHERE behavior = 'pv'
-      GROUP BY seq)
-GROUP BY window(timestamp_seconds(epoch_s), '{size}', '{slide}'), item_id
+WITH views AS (
+  SELECT any_value(item_id) AS item_id, any_value(epoch_s) * 1000000 AS us
+  FROM {view}
+  WHERE behavior = 'pv'
+  GROUP BY seq),
+counted AS (
+  SELECT item_id, us - {size} - pmod(us - {size}, {slide}) + {slide} AS enters,
+         us - pmod(us, {slide}) + {slide} AS leaves, count(*) AS n
+  FROM views
+  GROUP BY ALL),
+changes AS (
+  SELECT item_id, inline(array(struct(enters AS at, n AS change), struct(leaves AS at, -n AS change)))
+  FROM counted),
+totals AS (
+  SELECT item_id, at, lead(at) OVER in_order AS next, sum(change) OVER in_order AS cnt
+  FROM changes
+  WINDOW in_order AS (PARTITION BY item_id ORDER BY at)),
+runs AS (
+  SELECT item_id, cnt, explode(sequence(at, next - {slide}, {slide})) AS start
+  FROM totals
+  WHERE next > at AND cnt > 0)
+SELECT timestamp_micros(start) AS window_start, timestamp_micros(start + {size}) AS window_end, item_id, cnt
+FROM runs
 """
 
 
@@ -165,7 +183,8 @@ def item_window_counts_sql(spark: SparkSession, base_dir: str, view: str = "user
                            size: str = HOUR, slide: str = FIVE_MINUTES) -> DataFrame:
     """Sliding item counts as one SQL statement over a registered view."""
     behavior_rows(spark, base_dir).createOrReplaceTempView(view)
-    return spark.sql(ITEM_COUNTS_STATEMENT.format(view=view, size=size, slide=slide))
+    return spark.sql(ITEM_COUNTS_STATEMENT.format(
+        view=view, size=f"{duration_us(size)}L", slide=f"{duration_us(slide)}L"))
 
 
 # --- page views and visitors ---------------------------------------------------

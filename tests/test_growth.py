@@ -27,3 +27,8 @@ def test_first_views_of_slots_are_found_in_one_shuffle(spark, sf001, monkeypatch
     monkeypatch.setattr(clickstream, "ordered_scan", lambda df, *more: scanned.append(df) or df.withColumn("uv_so_far", F.lit(1)))
     clickstream.bitmap_visitors_running(spark, sf001)
     assert plan(scanned[0]).count("Exchange") == 1
+
+
+def test_window_counts_in_sql_are_expanded_last(spark, sf001):
+    text = plan(clickstream.item_window_counts_sql(spark, sf001))
+    assert text.index("explode(sequence") < text.index("HashAggregate")
