@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.times import duration_us
-from ..operators.topk import top_n_per
+from ..functions.times import duration_us, floor_div, from_micros
+from ..operators.topk import top_of_runs
+from ..operators.windows import window_runs
 from ..plans.access_log import parse_access_lines
 from ..session import new_work_dir, use_utc
 from ..sources.tables import stream_table
 from .common import once_per_arrival, run_available
-from .windows import (LateAwareWindows, expand_kept, exploded_windows, first_kept_window,
-                      kept_in_window, to_timestamp_col)
+from .windows import (LateAwareWindows, exploded_windows, first_kept_window,
+                      kept_in_window, kept_windows, to_timestamp_col)
 
 def TOP_COUNTS(key_type: T.DataType) -> T.StructType:
-    """Partial counts per window and key."""
-    return T.StructType([T.StructField("window_end_us", T.LongType()),
+    """Rows per key that count in the same windows, by the first and the last one's end."""
+    return T.StructType([T.StructField("first_end_us", T.LongType()), T.StructField("window_end_us", T.LongType()),
                          T.StructField("key", key_type), T.StructField("cnt", T.LongType())])
 
 
@@ -28,12 +29,15 @@ def RANKED(key: str, key_type: T.DataType) -> T.StructType:
                          T.StructField(key, key_type), T.StructField("cnt", T.LongType())])
 
 
-def _ranker(key: str, n: int):
+def _ranker(key: str, n: int, slide: str):
+    slide_us = duration_us(slide)
+
     def finalize(contrib: DataFrame) -> DataFrame:
-        counts = contrib.groupBy("window_end_us", "key").agg(F.sum("cnt").alias("cnt"))
-        top = top_n_per(counts, ["window_end_us"], [F.col("cnt").desc(), F.col("key").asc()], n)
-        return top.select(to_timestamp_col("window_end_us").alias("window_end"), "rnk",
-                          F.col("key").alias(key), F.col("cnt").cast("long"))
+        spans = contrib.select(F.col("key").alias(key), (floor_div(F.col("first_end_us") - 1, slide_us) + 1).alias("_from"),
+                               (floor_div(F.col("window_end_us"), slide_us) + 1).alias("_to"), F.col("cnt").alias("_n"))
+        top = top_of_runs(window_runs(spans, [key]), key, n)
+        return top.select(from_micros(F.col("_window") * F.lit(slide_us)).alias("window_end"), "rnk",
+                          key, F.col("_n").alias("cnt"))
     return finalize
 
 
@@ -41,9 +45,7 @@ def _counter(size: str, slide: str, delay_us: int, where=None):
     def contribute(seen: DataFrame) -> DataFrame:
         rows = seen if where is None else seen.where(where)
         marked = first_kept_window(rows, size, slide, delay_us)
-        grouped = marked.groupBy("_pane", "_j0", "key").agg(F.count(F.lit(1)).alias("cnt"))
-        w = expand_kept(grouped, size, slide)
-        return w.groupBy("window_end_us", "key").agg(F.sum("cnt").alias("cnt"))
+        return kept_windows(marked.groupBy("_pane", "_j0", "key").agg(F.count(F.lit(1)).alias("cnt")), size, slide)
     return contribute
 
 
@@ -58,7 +60,7 @@ def hot_items_stream_job(spark: SparkSession, work: str, n: int = 5,
             "seq", "epoch_s", F.when(F.col("behavior") == "pv", F.col("item_id")).alias("key")),
         contribute=_counter("1 hour", "5 minutes", delay_us, F.col("key").isNotNull()),
         contrib_schema=TOP_COUNTS(T.LongType()),
-        finalize=_ranker("item_id", n), delay=delay_us)
+        finalize=_ranker("item_id", n, "5 minutes"), delay=delay_us)
 
 
 def hot_items_top5_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,7 +92,7 @@ def hot_pages_stream_job(spark: SparkSession, work: str, n: int = 5, disorder: s
         spark, work, event_us=lambda df: F.unix_micros("ts"), rows=rows,
         contribute=lambda seen: _counter(size, slide, delay_us, get)(
             seen.withColumn("key", F.col("url"))),
-        contrib_schema=TOP_COUNTS(T.StringType()), finalize=_ranker("url", n),
+        contrib_schema=TOP_COUNTS(T.StringType()), finalize=_ranker("url", n, slide),
         delay=delay_us, side_outputs=sides)
     return job
 

@@ -48,7 +48,8 @@ class LateAwareWindows:
     ``event_us``      -- event time of a row in microseconds;
     ``rows``          -- the rows of a batch that advance ``m`` (after parsing);
     ``contribute``    -- (rows with ``_m``, delay) -> partial aggregates with a
-                         ``window_end_us`` column;
+                         ``window_end_us`` column; with ``first_end_us`` too,
+                         one counts in all windows that end from then on;
     ``contrib_schema``-- schema of those partial aggregates;
     ``finalize``      -- partial aggregates of some windows -> final rows;
     ``delay``         -- windows close for good at end + delay;
@@ -103,6 +104,11 @@ class LateAwareWindows:
 
     def _emit(self, contrib: DataFrame, lo_excl: int | None, hi_incl: int | None,
               target: str) -> None:
+        if "first_end_us" in contrib.columns:
+            first, last = F.col("first_end_us"), F.col("window_end_us")
+            contrib = contrib.withColumns({
+                "first_end_us": first if lo_excl is None else F.greatest(first, F.lit(lo_excl + 1)),
+                "window_end_us": last if hi_incl is None else F.least(last, F.lit(hi_incl))}).where("first_end_us <= window_end_us")
         ready = contrib.where(self._in_range(lo_excl, hi_incl))
         self.finalize(ready).write.mode("overwrite").parquet(target)
 
@@ -177,15 +183,15 @@ def first_kept_window(rows: DataFrame, size: str, slide: str | None, delay_us: i
     return rows.withColumn("_pane", pane).withColumn("_j0", j0.cast("long"))
 
 
-def expand_kept(grouped: DataFrame, size: str, slide: str | None) -> DataFrame:
-    """Expand (``_pane``, ``_j0``) groups into their kept ``window_end_us``."""
+def kept_windows(grouped: DataFrame, size: str, slide: str | None) -> DataFrame:
+    """Turn (``_pane``, ``_j0``) groups into the ends of their first and last kept window,
+    ``first_end_us`` and ``window_end_us``."""
     size_us = duration_us(size)
     slide_us = duration_us(slide) if slide else size_us
     per = size_us // slide_us
-    kept = grouped.where(F.col("_j0") <= per)
-    ends = F.sequence((F.col("_pane") + F.col("_j0")) * F.lit(slide_us),
-                      (F.col("_pane") + per) * F.lit(slide_us), F.lit(slide_us))
-    return kept.withColumn("window_end_us", F.explode(ends)).drop("_pane", "_j0")
+    ends = {"first_end_us": (F.col("_pane") + F.col("_j0")) * F.lit(slide_us),
+            "window_end_us": (F.col("_pane") + per) * F.lit(slide_us)}
+    return grouped.where(F.col("_j0") <= per).withColumns(ends).drop("_pane", "_j0")
 
 
 def exploded_windows(rows: DataFrame, size: str, slide: str | None) -> DataFrame:

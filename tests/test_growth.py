@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from eventide.plans import clickstream
+from eventide.streaming import traffic
 
 
 def plan(df):
@@ -32,3 +33,8 @@ def test_first_views_of_slots_are_found_in_one_shuffle(spark, sf001, monkeypatch
 def test_window_counts_in_sql_are_expanded_last(spark, sf001):
     text = plan(clickstream.item_window_counts_sql(spark, sf001))
     assert text.index("explode(sequence") < text.index("HashAggregate")
+
+
+def test_a_view_is_kept_once_for_all_its_windows(spark):
+    seen = spark.sql("select 7 as key, 1000000000L as _t, cast(null as long) as _m")
+    assert traffic._counter("1 hour", "5 minutes", 0)(seen).count() == 1
