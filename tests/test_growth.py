@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from eventide.operators.running import running_texts
 from eventide.plans import clickstream
 from eventide.streaming import traffic
 
@@ -38,3 +39,11 @@ def test_window_counts_in_sql_are_expanded_last(spark, sf001):
 def test_a_view_is_kept_once_for_all_its_windows(spark):
     seen = spark.sql("select 7 as key, 1000000000L as _t, cast(null as long) as _m")
     assert traffic._counter("1 hour", "5 minutes", 0)(seen).count() == 1
+
+
+def test_running_texts_over_several_chunks(spark):
+    rows = spark.range(20).select((F.col("id") % 2).alias("k"), (20 - F.col("id")).alias("at"), F.col("id").cast("string").alias("t"))
+    found = running_texts(rows, ["k"], ["at"], {"so_far": F.col("t")}, rows_per_chunk=3).collect()
+    assert len(found) == 20
+    for row in found:
+        assert row["so_far"] == "".join(str(i) for i in range(19, -1, -1) if i % 2 == row["k"] and 20 - i <= row["at"])
