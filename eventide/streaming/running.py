@@ -8,7 +8,7 @@ micro-batch than rows with a larger seq count as arriving then; none is left out
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,14 +73,17 @@ def folded_changelog(changes: DataFrame) -> DataFrame:
 
 # --- count windows and batches --------------------------------------------------------
 
+#: Readings of a sensor that one task takes in order.
+_STRETCH = 100_000
 COUNT_WINDOWS = "id string, seq long, avg_temp double"
 
 
 def count_window_avg_stream(readings: DataFrame, work: str, size: int = 10, slide: int = 2) -> None:
     """On every ``slide``-th reading of a sensor, the mean temperature of its last ``size``.
 
-    The state has each sensor's number of readings and its last ``size - 1``. A reading is
-    sent to the few windows that hold it, so a busy sensor's windows spread over tasks."""
+    The state has each sensor's number of readings and its last ``size - 1``. A sensor's
+    readings are cut into stretches that each get the few readings before them too, so a busy
+    sensor's windows spread over tasks and hardly any reading is sent twice."""
     spark = readings.sparkSession
     counts = CarriedTable(spark, f"{work}/counts", ["id"], "id string, n long")
     last = CarriedTable(spark, f"{work}/last", ["id"], "id string, rows array<struct<n: long, temperature: double>>")
@@ -91,11 +94,12 @@ def count_window_avg_stream(readings: DataFrame, work: str, size: int = 10, slid
             touched = counts.before(batch_id + 1).join(rows.select("id").distinct(), "id").withColumnRenamed("n", "total")
             kept = last.before(batch_id).join(touched.select("id"), "id").select("id", F.inline("rows"))
             known = rows.select("id", "n", "temperature", "seq").unionByName(kept, allowMissingColumns=True)
-            first_end = F.ceil(F.col("n") / slide) * slide
-            windows = known.withColumn("end", F.explode(F.sequence(first_end, F.col("n") + size - 1, F.lit(slide).cast("long"))))
-            out = windows.groupBy("id", "end").agg(
-                F.max(F.when(F.col("n") == F.col("end"), F.col("seq"))).alias("seq"), F.avg("temperature").alias("avg_temp"))
-            write_batch(out.where("seq is not null").select("id", "seq", "avg_temp"), f"{work}/out", batch_id)
+            stretch, needed_until = (F.floor((F.col("n") + more) / _STRETCH) for more in (0, size - 1))
+            dealt = known.withColumn("stretch", F.explode(F.array_distinct(F.array(stretch, needed_until))))
+            in_order = Window.partitionBy("id", "stretch").orderBy("n")
+            out = dealt.withColumn("avg_temp", F.avg("temperature").over(in_order.rowsBetween(1 - size, 0))).where(
+                (F.col("stretch") == stretch) & (F.col("n") % slide == 0) & F.col("seq").isNotNull())
+            write_batch(out.select("id", "seq", "avg_temp"), f"{work}/out", batch_id)
             recent = known.join(touched, "id").where(F.col("n") > F.col("total") - (size - 1))
             last.write(recent.groupBy("id").agg(F.collect_list(F.struct("n", "temperature")).alias("rows")), batch_id)
         finally:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.running import running_texts
 from eventide.plans import clickstream
-from eventide.streaming import traffic
+from eventide.streaming import running, traffic
 
 
 def plan(df):
@@ -47,3 +47,13 @@ def test_running_texts_over_several_chunks(spark):
     assert len(found) == 20
     for row in found:
         assert row["so_far"] == "".join(str(i) for i in range(19, -1, -1) if i % 2 == row["k"] and 20 - i <= row["at"])
+
+
+def test_count_windows_across_stretches(spark, sf001, tmp_out, monkeypatch):
+    readings = traffic.stream_table(spark, sf001, "sensor_readings")
+    found = []
+    for stretch in (running._STRETCH, 7):
+        monkeypatch.setattr(running, "_STRETCH", stretch)
+        running.count_window_avg_stream(readings, f"{tmp_out}/{stretch}")
+        found.append({(r["id"], r["seq"]): round(r["avg_temp"], 6) for r in running.results(spark, f"{tmp_out}/{stretch}", running.COUNT_WINDOWS).collect()})
+    assert found[0] == found[1] and len(found[0]) > 1000
