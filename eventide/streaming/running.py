@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from ..functions.hashing import slot_hash
 from ..functions.times import duration_us, epoch_seconds
-from ..operators.lateness import with_max_seen
 from ..operators.running import Scan, ordered_scan
 from ..operators.windows import window_end_of
 from ..plans.messages import MESSAGE_ORDER
@@ -73,9 +72,9 @@ def folded_changelog(changes: DataFrame) -> DataFrame:
 
 # --- count windows and batches --------------------------------------------------------
 
+COUNT_WINDOWS = "id string, seq long, avg_temp double"
 #: Readings of a sensor that one task takes in order.
 _STRETCH = 100_000
-COUNT_WINDOWS = "id string, seq long, avg_temp double"
 
 
 def count_window_avg_stream(readings: DataFrame, work: str, size: int = 10, slide: int = 2) -> None:
@@ -233,11 +232,16 @@ def running_visitors_stream(behavior: DataFrame, work: str, size: str = "1 hour"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         before, after = newest.advance(batch, F.col("epoch_s") * 1_000_000, batch_id)
-        seen = with_max_seen(batch, epoch_seconds("epoch_s"))
-        latest = F.greatest("max_seen", F.timestamp_micros(F.lit(before).cast("long")))
-        views = seen.where("behavior = 'pv'").withColumn("window_end", window_end_of(epoch_seconds("epoch_s"), size)).where(
-            latest.isNull() | (latest < F.col("window_end")))
-        first = views.groupBy("window_end", slot_hash("user_id", seed, bits).alias("slot")).agg(F.min("seq").alias("seq"))
+        placed = batch.withColumn("window_end", window_end_of(epoch_seconds("epoch_s"), size))
+        # An hour closes when the first row of any later one arrives, so it's enough to look at hours.
+        later = Window.orderBy("window_end").rowsBetween(1, Window.unboundedFollowing)
+        closed = placed.groupBy("window_end").agg(F.min("seq").alias("opened")).select(
+            "window_end", F.min("opened").over(later).alias("closed"))
+        views = placed.where("behavior = 'pv'")
+        if before is not None:
+            views = views.where(F.col("window_end") > F.timestamp_micros(F.lit(before)))
+        first = views.groupBy("window_end", slot_hash("user_id", seed, bits).alias("slot")).agg(F.min("seq").alias("seq")).join(
+            closed, "window_end").where("closed is null or seq < closed").drop("closed")
         open_ = F.col("window_end") > F.timestamp_micros(F.lit(after))
         fresh = first.join(slots.before(batch_id).select("window_end", "slot"), ["window_end", "slot"], "left_anti").persist()
         try:

@@ -57,3 +57,11 @@ def test_count_windows_across_stretches(spark, sf001, tmp_out, monkeypatch):
         running.count_window_avg_stream(readings, f"{tmp_out}/{stretch}")
         found.append({(r["id"], r["seq"]): round(r["avg_temp"], 6) for r in running.results(spark, f"{tmp_out}/{stretch}", running.COUNT_WINDOWS).collect()})
     assert found[0] == found[1] and len(found[0]) > 1000
+
+
+def test_visitor_counts_do_not_order_the_whole_feed(spark, sf001, tmp_out, monkeypatch):
+    ordered, scan = [], running.continued_scan
+    monkeypatch.setattr("eventide.operators.lateness.ordered_scan", lambda *args: ordered.append(args))
+    monkeypatch.setattr(running, "continued_scan", lambda df, *more: scan(df, *more))
+    running.running_visitors_stream(traffic.stream_table(spark, sf001, "behavior_log"), f"{tmp_out}/job")
+    assert not ordered and running.results(spark, f"{tmp_out}/job", running.VISITOR_COUNTS).count() > 1000
