@@ -16,9 +16,11 @@ def sessions(actions: DataFrame, gap_s: int = 1800) -> DataFrame:
 
     Actions in one stretch of ``gap_s`` seconds are never that far apart, so they are
     first counted per user, stretch and item. Only the stretches' first and last times
-    are put in order, which keeps a very busy user's part small.
+    are put in order, which keeps a very busy user's part small. Actions are dealt by user
+    and stretch once, for all that is made of a stretch.
     """
-    counted = actions.groupBy("user_id", floor_div(F.col("epoch_s"), gap_s).alias("stretch"), "item_id").agg(
+    dealt = actions.withColumn("stretch", floor_div(F.col("epoch_s"), gap_s)).repartition("user_id", "stretch")
+    counted = dealt.groupBy("user_id", "stretch", "item_id").agg(
         F.count("*").alias("actions"), F.count_if(F.col("behavior") == "pv").alias("views"),
         F.count_if(F.col("behavior") == "buy").alias("buys"),
         F.min("epoch_s").alias("first_s"), F.max("epoch_s").alias("last_s"))

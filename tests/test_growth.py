@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from eventide.operators.running import running_texts
-from eventide.plans import clickstream
+from eventide.plans import clickstream, visitors
 from eventide.streaming import running, traffic
 
 
@@ -65,3 +65,8 @@ def test_visitor_counts_do_not_order_the_whole_feed(spark, sf001, tmp_out, monke
     monkeypatch.setattr(running, "continued_scan", lambda df, *more: scan(df, *more))
     running.running_visitors_stream(traffic.stream_table(spark, sf001, "behavior_log"), f"{tmp_out}/job")
     assert not ordered and running.results(spark, f"{tmp_out}/job", running.VISITOR_COUNTS).count() > 1000
+
+
+def test_actions_are_dealt_once_for_their_stretches(spark):
+    actions = spark.range(10).selectExpr("1L as user_id", "id as item_id", "'pv' as behavior", "id * 1000 as epoch_s")
+    assert plan(visitors.sessions(actions)).count("hashpartitioning(user_id") <= 6
