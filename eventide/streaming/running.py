@@ -94,7 +94,7 @@ def count_window_avg_stream(readings: DataFrame, work: str, size: int = 10, slid
             kept = last.before(batch_id).join(touched.select("id"), "id").select("id", F.inline("rows"))
             known = rows.select("id", "n", "temperature", "seq").unionByName(kept, allowMissingColumns=True)
             stretch, needed_until = (F.floor((F.col("n") + more) / _STRETCH) for more in (0, size - 1))
-            dealt = known.withColumn("stretch", F.explode(F.array_distinct(F.array(stretch, needed_until))))
+            dealt = known.withColumn("stretch", F.explode(F.sequence(stretch, needed_until)))
             in_order = Window.partitionBy("id", "stretch").orderBy("n")
             out = dealt.withColumn("avg_temp", F.avg("temperature").over(in_order.rowsBetween(1 - size, 0))).where(
                 (F.col("stretch") == stretch) & (F.col("n") % slide == 0) & F.col("seq").isNotNull())
