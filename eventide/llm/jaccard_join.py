@@ -11,6 +11,8 @@ join is exact and compares few pairs:
   filter) or meeting too late in their order (positional filter) are dropped.
 * Each set has a summary: for each of 256 parts of its shingles, whether their number is
   odd. Summaries that differ in too many parts rule a pair out (suffix filter).
+* Long sets differ in most parts even if they are similar. They also have an outline, with
+  parts in proportion to their size, which does the same for each distinct pair.
 * Pairs are made distinct and verified, once, on the full sets. Tasks make those from the
   texts, which take much less room on their way than the hashes of all shingles.
 
@@ -112,9 +114,10 @@ def _shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             power = powers.value[(hashes % np.uint64(_BUCKETS)).astype(np.int64)].astype(np.uint64)
             ranked, first = _sorted_sets((power << np.uint64(_POWER_BIT)) | (hashes >> np.uint64(6)), texts, batch.num_rows)
             count = np.diff(first)
-            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(fp.mix(ranked), dtype=np.uint64)])
+            mixed = fp.mix(ranked)
+            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
             digest = fp.mix(total[first[1:]] - total[first[:-1]] + count.astype(np.uint64))
-            part = (fp.mix(ranked) % np.uint64(_PARTS)).astype(np.int64) + np.repeat(np.arange(len(count)), count) * _PARTS
+            part = (mixed % np.uint64(_PARTS)).astype(np.int64) + np.repeat(np.arange(len(count)), count) * _PARTS
             summary = np.packbits((np.bincount(part, minlength=len(count) * _PARTS) & 1).astype(bool))
             prefix = np.where(count > 0, count - (count * percent + 99) // 100 + 1, 0)
             chosen = ranked[fp.consecutive(first[:-1], prefix)]
@@ -123,11 +126,36 @@ def _shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 "doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"),
                 "n_shingles": count, "digest": digest.view(np.int64),
                 "summary": [x.tobytes() for x in summary.reshape(len(count), _PARTS // 8)],
+                "outline": _outlines(mixed, count),
                 "prefix": pa.Array.from_buffers(pa.binary(), batch.num_rows,
                                                 [None, pa.py_buffer(ends), pa.py_buffer(chosen)])})
 
     return docs.select("doc_id", "text", ex.text_key().alias("text_key")).mapInArrow(
-        run, "doc_id long, text_key long, n_shingles long, digest long, summary binary, prefix binary")
+        run, "doc_id long, text_key long, n_shingles long, digest long, summary binary, outline binary, prefix binary")
+
+
+def _outlines(mixed: np.ndarray, count: np.ndarray) -> pa.Array:
+    """For each set, ``count`` of the ``mixed`` shingles, one bit for each of its parts: whether
+    their number is odd. A set has half as many parts as shingles or more, in powers of two,
+    and no outline if its summary has as many."""
+    parts = np.where(count > 2 * _PARTS, 1 << np.ceil(np.log2(np.maximum(count, 2) / 2)).astype(np.int64), 0)
+    own, begin = np.repeat(parts, count), np.repeat(np.cumsum(parts) - parts, count)
+    long = own > 0
+    part = (mixed[long] % own[long].astype(np.uint64)).astype(np.int64) + begin[long]
+    bits = np.packbits((np.bincount(part, minlength=parts.sum()) & 1).astype(bool))
+    ends = (np.append(0, np.cumsum(parts)) // 8).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(count), [None, pa.py_buffer(ends), pa.py_buffer(bits)])
+
+
+def _unlike(one: bytes, other: bytes) -> int:
+    """Shingles that only one of two sets has, at least, by their outlines."""
+    sides = [np.frombuffer(side, np.uint8) for side in (one, other)]
+    parts = min(map(len, sides))
+    if not parts:
+        return 0
+    # Parts of the longer outline that fall together in the shorter one are added up.
+    few, many = (np.bitwise_xor.reduce(side.reshape(-1, parts), axis=0) for side in sides)
+    return int(np.bitwise_count(few ^ many).sum(dtype=np.int64))
 
 
 def _required(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -166,7 +194,7 @@ def _meeting(classes: DataFrame) -> DataFrame:
     sent = classes.select("digest", "prefix").mapInArrow(
         ex.sends(first_shingles, ex.targets(classes.sparkSession)), "target int, token binary, digest binary, place binary")
     places = ex.exchanged(sent, {"token": "<u4", "digest": "<i8", "place": "<i4"}, shared, "digest long, place int")
-    return classes.drop("doc_id").join(places.groupBy("digest").agg(F.collect_list("place").alias("places")), "digest").mapInArrow(
+    return classes.drop("doc_id", "outline").join(places.groupBy("digest").agg(F.collect_list("place").alias("places")), "digest").mapInArrow(
         keep, "digest long, text_key long, n_shingles long, summary binary, prefix binary, places binary")
 
 
@@ -309,6 +337,20 @@ def _candidates(classes: DataFrame, percent: int, hubs: int | None, common: tupl
                                "place": "<i4", "summary": _SUMMARY}, judge, "a long, b long").distinct()
 
 
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose outlines leave it open whether they are similar enough."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch.column("size").to_numpy() + batch.column("other_size").to_numpy()
+            outlines = (batch.column(name).to_pylist() for name in ("outline", "other_outline"))
+            unlike = np.fromiter(map(_unlike, *outlines), np.int64, batch.num_rows)
+            yield batch.select(["a", "b"]).filter(pa.array(unlike <= total - 2 * _required(total, 0, percent)))
+
+    sides = classes.select("digest", "n_shingles", "outline")
+    return pairs.join(sides.toDF("a", "size", "outline"), "a").join(sides.toDF("b", "other_size", "other_outline"), "b").mapInArrow(
+        keep, "a long, b long")
+
+
 def _class_texts(asked: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
     """A text of each of the classes that ``asked`` names."""
     # Written first, so that Spark knows its size: texts are only shuffled if many are asked for.
@@ -352,7 +394,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets = ex.written(_shingle_sets(docs, size, percent), "shingle-prefixes")
     classes = ex.written(sets.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"),
-        F.first("summary").alias("summary"), F.first("prefix").alias("prefix")), "shingle-classes")
+        F.first("summary").alias("summary"), F.first("outline").alias("outline"), F.first("prefix").alias("prefix")), "shingle-classes")
 
     meeting = ex.written(_meeting(classes), "shared-prefixes")
     groups = checked = links = common = texts = None
@@ -365,12 +407,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         pairs = ex.written(pairs if checked is None else pairs.join(checked, ["a", "b"], "left_anti"), "pairs")
         checked = pairs if checked is None else checked.unionAll(pairs)
         if links is None or not pairs.isEmpty():
-            asked = pairs.select(F.col("a").alias("digest")).unionAll(pairs.select(F.col("b").alias("digest"))).distinct()
+            likely = ex.written(_likely(pairs, classes, percent), "likely-pairs")
+            asked = likely.select(F.col("a").alias("digest")).unionAll(likely.select(F.col("b").alias("digest"))).distinct()
             new = ex.written(_class_texts(asked if texts is None else asked.join(texts, "digest", "left_anti"),
                                           docs, meeting), "class-texts")
             texts = new if texts is None else texts.unionAll(new)
             # Groups between passes only save comparisons: the last ones need the links of all passes.
-            found = ex.written(_verified(pairs, texts.join(asked, "digest", "left_semi"), size, percent), "verified-links")
+            found = ex.written(_verified(likely, texts.join(asked, "digest", "left_semi"), size, percent), "verified-links")
             links = found if links is None else links.unionAll(found)
         elif hubs:
             continue

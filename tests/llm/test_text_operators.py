@@ -128,6 +128,18 @@ def test_texts_of_a_large_group_are_sent_once_or_twice(spark, monkeypatch):
     assert sum(sent) < 200
 
 
+def test_texts_of_long_documents_that_differ_are_not_sent(spark, monkeypatch):
+    verified, sent = jaccard_join._verified, []
+    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *more: sent.extend(pairs.collect()) or verified(pairs, *more))
+    # Made-up texts: every two share a passage; the last two are near copies on either side of 1024 shingles.
+    texts = [[f"s{number // 2}w{i}" for i in range(200)] + [f"d{number}w{i}" for i in range(1400)] for number in range(6)]
+    texts += [[f"near{i}" for i in range(length)] for length in (1000, 1050)]
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(table, 2, 80).collect()}
+    assert found == {**{i: i for i in range(7)}, 7: 6}
+    assert len(sent) == 1
+
+
 def test_near_duplicates_along_chains_and_trees(spark):
     # Made-up revisions: each changes one word of an earlier text, so most are similar to few others.
     rng, texts, tree = random.Random(7), [], []
