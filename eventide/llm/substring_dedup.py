@@ -76,7 +76,7 @@ def _judge_runs(gram, right, left, whole, key, start, windows) -> pa.RecordBatch
 
 
 def _send_windows(docs: DataFrame, opened: DataFrame, length: int) -> DataFrame:
-    groups = ex.targets(docs.sparkSession)
+    groups = ex.targets(docs.sparkSession, opened.agg(F.sum("windows")).first()[0] or 0)
     runs = opened.groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 
     def windows(batch: pa.RecordBatch) -> list[ex.Part]:

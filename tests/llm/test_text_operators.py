@@ -62,6 +62,14 @@ def test_repeated_passages(docs, texts):
     assert removed > 100 and rows[46]["text"] is None
 
 
+def test_few_windows_are_sent_in_few_rows(spark):
+    table = spark.createDataFrame([(i, " ".join(f"w{i * j}" for j in range(100))) for i in range(200)], "doc_id long, text string")
+    opened = table.select(substring_dedup.ex.text_key().alias("key"), F.lit(0).alias("start"), F.lit(89).alias("windows"))
+    sent = substring_dedup._send_windows(table, opened, 12).collect()
+    assert sum(len(row["window"]) for row in sent) == 200 * 89 * 8
+    assert len(sent) <= 8  # one for each task
+
+
 def test_earlier_byte_strings(docs, texts):
     data, first = {i: (t or "").encode() for i, t in texts.items()}, {}
     for i, b in data.items():
