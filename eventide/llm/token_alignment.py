@@ -35,7 +35,7 @@ from eventide.llm.sentencepiece_codec import read_model
 
 BLOCK_CHARS = 4_000_000
 _BYTE_TOKENIZER = "byte_bpe_50k.json"
-_CACHED_CHARS = 10_000_000
+_CACHED_CHARS = 4_000_000
 _WORDS_AT_ONCE = 30_000
 #: A space after any other character but white space begins a word.
 _WORD = re.compile(r"(?<=\S) ")
@@ -80,7 +80,21 @@ class Aligner(dict):
         self.fresh: list[str] = []
         self.chars = 0
         self.whole, self.sizes, self.groups = np.zeros(0, bool), np.zeros((0, 4), np.int64), []
-        self.n_pairs, self.pairs, self.links = (np.zeros(0, np.int64) for _ in range(3))
+        self.n_pairs, self.pairs, self.links, self.blocks = (np.zeros(0, np.int64) for _ in range(4))
+
+    def forget_rare(self) -> None:
+        """Keep only words that several blocks had."""
+        words, groups, often = list(self), self.groups, self.blocks > 1
+        of_pairs = np.repeat(often, self.n_pairs)
+        kept = [x[often] for x in (self.whole, self.sizes, self.n_pairs)] + [x[of_pairs] for x in (self.pairs, self.links)]
+        self.forget()
+        places = np.flatnonzero(often).tolist()
+        chars = sum(len(words[i]) for i in places)
+        if 2 * chars > _CACHED_CHARS:
+            return
+        self.update((words[i], number) for number, i in enumerate(places))
+        self.chars, self.groups, self.blocks = chars, [groups[i] for i in places], np.zeros(len(places), np.int64)
+        self.whole, self.sizes, self.n_pairs, self.pairs, self.links = kept
 
     def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
@@ -149,6 +163,7 @@ class Aligner(dict):
         self.n_pairs = np.concatenate([self.n_pairs, np.bincount(word, minlength=n)])
         self.sizes = np.concatenate([self.sizes, np.stack([*counts, total], axis=1)])
         self.whole = np.concatenate([self.whole, whole])
+        self.blocks = np.append(self.blocks, np.zeros(n, np.int64))
 
         place = np.concatenate([group[0] * 2, group[1] * 2 + 1])
         order = np.argsort(place, kind="stable")
@@ -169,6 +184,7 @@ def _block(aligner: Aligner, number: int, ids: list[pa.Array], texts: list[np.nd
     aligner.align_fresh()
     texts = [text if aligner.whole[text].all() else text[:0] for text in texts]
     used, word = np.unique(np.concatenate(texts), return_inverse=True)
+    aligner.blocks[used] += 1
     doc = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
     totals = np.zeros((len(texts), 4), np.int64)
     np.add.at(totals, doc, aligner.sizes[used][word])
@@ -209,23 +225,24 @@ def align_documents(docs: DataFrame, byte_tokenizer: bytes, piece_model: bytes,
     no tokens. Repeated rows count as documents of their own; other columns are ignored.
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, blocks = Aligner(byte_tokenizer, piece_model), TaskContext.get().partitionId() << 32
-        ids, texts, chars = [], [], 0
-        for batch in batches:
-            begin = 0
-            for row, text in enumerate(batch.column("text").to_pylist()):
-                texts.append(aligner.numbers(text) if text else np.zeros(0, np.int64))
-                chars += len(text or "")
-                if chars >= block_chars:
-                    ids.append(batch.column("doc_id").slice(begin, row + 1 - begin))
-                    yield _block(aligner, blocks, ids, texts, digest)
-                    begin, blocks, ids, texts, chars = row + 1, blocks + 1, [], [], 0
-                    if aligner.chars > _CACHED_CHARS:
-                        aligner.forget()
-            if begin < batch.num_rows:
-                ids.append(batch.column("doc_id").slice(begin))
-        if texts:
-            yield _block(aligner, blocks, ids, texts, digest)
+        blocks = TaskContext.get().partitionId() << 32
+        with ex.reused(Aligner, byte_tokenizer, piece_model) as aligner:
+            ids, texts, chars = [], [], 0
+            for batch in batches:
+                begin = 0
+                for row, text in enumerate(batch.column("text").to_pylist()):
+                    texts.append(aligner.numbers(text) if text else np.zeros(0, np.int64))
+                    chars += len(text or "")
+                    if chars >= block_chars:
+                        ids.append(batch.column("doc_id").slice(begin, row + 1 - begin))
+                        yield _block(aligner, blocks, ids, texts, digest)
+                        begin, blocks, ids, texts, chars = row + 1, blocks + 1, [], [], 0
+                        if aligner.chars > _CACHED_CHARS:
+                            aligner.forget_rare()
+                if begin < batch.num_rows:
+                    ids.append(batch.column("doc_id").slice(begin))
+            if texts:
+                yield _block(aligner, blocks, ids, texts, digest)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = ex.written(docs.select("doc_id", "text").mapInArrow(

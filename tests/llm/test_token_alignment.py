@@ -71,6 +71,25 @@ def test_spans_are_refined_by_bytes():
     assert token_alignment.token_ends(begin, end, size, np.cumsum(size)).tolist() == [2, 3, 4, 5, 6]
 
 
+def test_words_that_recur_are_aligned_once(monkeypatch):
+    monkeypatch.setattr(token_alignment, "_CACHED_CHARS", 60)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+        sources = file.read(), read_model()
+    aligned, fresh = [], []
+    for task in range(3):
+        # Each task makes its own or gets the one that the last task left.
+        with token_alignment.ex.reused(token_alignment.Aligner, *sources) as aligner:
+            for block in range(2):
+                text = aligner.numbers(f"the cat sat on{task}{block} Straße")
+                fresh.append(len(aligner.fresh))
+                aligner.align_fresh()
+                aligner.blocks[text] += 1
+                aligned.append([aligner.groups[i] for i in text.tolist()])
+            aligner.forget_rare()
+    assert fresh == [5, 1, 1, 1, 1, 1]
+    assert all(words[:3] + words[4:] == aligned[0][:3] + aligned[0][4:] for words in aligned)
+
+
 def test_digests_of_groups(spark, tmp_path):
     spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = {r["doc_id"]: r for r in token_alignment.aligned_documents(spark, str(tmp_path)).collect()}
