@@ -8,7 +8,8 @@ sequence is planned once, with the number of sequences that get it.
 The plan is found by bin completion: around the longest document left, the fillings that no
 other one dominates are tried, those with the least waste first. Best-fit solutions serve as
 incumbents, and a branch is left once its waste rules out using fewer sequences than the
-best of them.
+best of them. The search begins with the sequences that best-fit leaves room in: they are few,
+and one less of them is one less of all.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import os
 import re
 import zlib
 from bisect import bisect_left, bisect_right
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from itertools import chain
 
@@ -92,6 +93,20 @@ class TokenTable(dict):
         self.parts.clear()
         self.fresh: list[str] = []
         self.ids, self.start, self.size, self.chars = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+        self.again, self.last, self.batch = np.zeros(0, bool), np.zeros(0, np.int32), 0
+
+    def forget_rare(self) -> None:
+        """Keep only words that several batches had."""
+        words, again, parts = list(self), self.again, dict(self.parts)
+        ids, size = self.ids[np.repeat(again, self.size)], self.size[again]
+        self.forget()
+        kept = [words[i] for i in np.flatnonzero(again).tolist()]
+        if 2 * sum(map(len, kept)) > _CACHED_CHARS:
+            return
+        self.update(zip(kept, range(len(kept))))
+        self.parts.update((word, parts[word]) for word in kept if word in parts)
+        self.ids, self.size, self.start, self.chars = ids, size, np.cumsum(size) - size, sum(map(len, kept))
+        self.again, self.last = np.zeros(len(kept), bool), np.zeros(len(kept), np.int32)
 
     def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
@@ -102,7 +117,7 @@ class TokenTable(dict):
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Token ids of each text."""
         if self.chars > _CACHED_CHARS:
-            self.forget()
+            self.forget_rare()
         words = [np.fromiter(map(self.__getitem__, text.replace("\n", " ").split(" ")), np.int64) if text else np.zeros(0, np.int64) for text in texts]
         parts = self.parts
         encoded = [parts[word] if word in parts else [i for part in _PART.split(word) for i in parts[part]] for word in self.fresh]
@@ -110,7 +125,11 @@ class TokenTable(dict):
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
         self.size = np.concatenate([self.size, size])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)])
-        self.fresh = []
+        self.again, self.last = (np.append(x, np.zeros(len(encoded), x.dtype)) for x in (self.again, self.last))
+        self.fresh, self.batch = [], self.batch + 1
+        used = np.concatenate(words) if words else np.zeros(0, np.int64)
+        self.again[used[(self.last[used] > 0) & (self.last[used] < self.batch)]] = True
+        self.last[used] = self.batch
         for text in words:
             size = self.size[text]
             # Each token's place: where its word's ids begin, plus its place in the word.
@@ -131,19 +150,19 @@ def document_pieces(docs: DataFrame, tokenizer: bytes, size: int = SEQUENCE_TOKE
     a sequence. Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``; other
     columns are ignored, and a repeated row gives its pieces again."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = TokenTable(tokenizer)
-        for batch in batches:
-            rows = []
-            for row, ids in enumerate(table.encode(batch.column("text").to_pylist())):
-                ids = np.append(ids, np.uint32(end_token)).astype("<u4")
-                for start in range(0, len(ids), size):
-                    part = ids[start:start + size]
-                    rows.append((row, start // size, start, len(part), zlib.crc32(part.tobytes())))
-            if rows:
-                row, *columns = np.array(rows, np.int64).T
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(row)), pa.array(columns[0].astype(np.int32)), *map(pa.array, columns[1:])],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        with ex.reused(TokenTable, tokenizer) as table:
+            for batch in batches:
+                rows = []
+                for row, ids in enumerate(table.encode(batch.column("text").to_pylist())):
+                    ids = np.append(ids, np.uint32(end_token)).astype("<u4")
+                    for start in range(0, len(ids), size):
+                        part = ids[start:start + size]
+                        rows.append((row, start // size, start, len(part), zlib.crc32(part.tobytes())))
+                if rows:
+                    row, *columns = np.array(rows, np.int64).T
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").take(pa.array(row)), pa.array(columns[0].astype(np.int32)), *map(pa.array, columns[1:])],
+                        names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
@@ -244,8 +263,22 @@ def plan_sequences(counts: dict[int, int], size: int, effort: int = EFFORT) -> l
     The result is the best possible when the search ends by itself within ``_OPEN_BRANCHES``
     fillings. It stops after trying ``effort`` of them, and the best plan so far stands; every
     document is in it either way."""
-    best = best_fit(counts, size)
-    fewest, bound = sum(n for _, n in best), least_sequences(counts, size)
+    best, bound = best_fit(counts, size), least_sequences(counts, size)
+    if sum(n for _, n in best) > bound:
+        full, loose, left = [], [], Counter()
+        for filling, sequences in best:
+            whole = sum(length * n for length, n in filling) == size
+            (full if whole else loose).append((filling, sequences))
+            for length, n in () if whole else filling:
+                left[length] += n * sequences
+        if full:
+            best = full + _search(left, size, effort, loose, least_sequences(left, size))
+    return _search(counts, size, effort, best, bound)
+
+
+def _search(counts: dict[int, int], size: int, effort: int, best: list[Filling], bound: int) -> list[Filling]:
+    """The best plan found for ``counts``, at least as good as ``best``."""
+    fewest = sum(n for _, n in best)
     tokens = sum(length * n for length, n in counts.items())
 
     def branches(left: dict[int, int], wasted: int) -> Iterator[tuple[tuple[tuple[int, int], ...], int, int]]:

@@ -55,6 +55,21 @@ def test_a_stopped_search_still_holds_every_document():
     assert sum(n for _, n in plan) <= sum(n for _, n in packing.best_fit(lengths, 4096))
 
 
+@pytest.mark.parametrize("seed", [0, 2, 4])
+def test_sequences_with_room_left_are_packed_anew(seed):
+    lengths = Counter(np.minimum(np.random.default_rng(seed).exponential(60, 4000).astype(int) + 5, 256).tolist())
+    fewest = packing.least_sequences(lengths, 256)
+    assert sum(n for _, n in packing.best_fit(lengths, 256)) > fewest
+    plan = packing.plan_sequences(lengths, 256, effort=200)
+    assert sum(n for _, n in plan) == fewest
+    held = Counter()
+    for filling, sequences in plan:
+        assert sum(length * n for length, n in filling) <= 256
+        for length, n in filling:
+            held[length] += n * sequences
+    assert held == lengths
+
+
 @pytest.mark.parametrize("cached", [30_000_000, 10])
 def test_documents_in_sequences(spark, monkeypatch, cached):
     monkeypatch.setattr(packing, "_CACHED_CHARS", cached)
@@ -84,6 +99,16 @@ def test_documents_in_sequences(spark, monkeypatch, cached):
     assert len(held) == packing.least_sequences(Counter(r["length"] for r in rows), 512)
 
 
+def test_words_that_recur_are_kept(monkeypatch):
+    monkeypatch.setattr(packing, "_CACHED_CHARS", 100)
+    model = packing.read_tokenizer()
+    table, whole = packing.TokenTable(model), Tokenizer.from_buffer(model)
+    for batch in range(12):
+        texts = [f"The cat, don't {batch}x new{batch}", None, f"sat The word{batch * 7} cat,"]
+        assert [ids.tolist() for ids in table.encode(texts)] == [whole.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert table["cat,"] < 5 and len(table) < 30
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(packing.document_pieces(docs, packing.read_tokenizer())).collect() == []
