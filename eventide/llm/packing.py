@@ -38,7 +38,7 @@ END_TOKEN = 1
 EFFORT = 2_000
 _TOKENIZER = "word_bpe_49k.json"
 _TOKENIZER_BYTES = 64_000_000
-_CACHED_CHARS = 10_000_000
+_CACHED_CHARS = 6_000_000
 #: Plain letters: they have one lower-case letter each and never combine with a neighbour.
 _LETTER = "A-Za-zÀ-ÖØ-öø-įĲ-ňŊ-ſ"
 _LATIN = re.compile(f"[{_LETTER}]+")
@@ -101,7 +101,7 @@ class TokenTable(dict):
         ids, size = self.ids[np.repeat(again, self.size)], self.size[again]
         self.forget()
         kept = [words[i] for i in np.flatnonzero(again).tolist()]
-        if 2 * sum(map(len, kept)) > _CACHED_CHARS:
+        if 4 * sum(map(len, kept)) > 3 * _CACHED_CHARS:
             return
         self.update(zip(kept, range(len(kept))))
         self.parts.update((word, parts[word]) for word in kept if word in parts)

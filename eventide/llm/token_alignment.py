@@ -35,7 +35,7 @@ from eventide.llm.sentencepiece_codec import read_model
 
 BLOCK_CHARS = 4_000_000
 _BYTE_TOKENIZER = "byte_bpe_50k.json"
-_CACHED_CHARS = 4_000_000
+_CACHED_CHARS = 2_500_000
 _WORDS_AT_ONCE = 30_000
 #: A space after any other character but white space begins a word.
 _WORD = re.compile(r"(?<=\S) ")
@@ -83,17 +83,17 @@ class Aligner(dict):
         self.n_pairs, self.pairs, self.links, self.blocks = (np.zeros(0, np.int64) for _ in range(4))
 
     def forget_rare(self) -> None:
-        """Keep only words that several blocks had."""
+        """Keep only words that several blocks had, or any since they were last kept."""
         words, groups, often = list(self), self.groups, self.blocks > 1
         of_pairs = np.repeat(often, self.n_pairs)
         kept = [x[often] for x in (self.whole, self.sizes, self.n_pairs)] + [x[of_pairs] for x in (self.pairs, self.links)]
         self.forget()
         places = np.flatnonzero(often).tolist()
         chars = sum(len(words[i]) for i in places)
-        if 2 * chars > _CACHED_CHARS:
+        if 4 * chars > 3 * _CACHED_CHARS:
             return
         self.update((words[i], number) for number, i in enumerate(places))
-        self.chars, self.groups, self.blocks = chars, [groups[i] for i in places], np.zeros(len(places), np.int64)
+        self.chars, self.groups, self.blocks = chars, [groups[i] for i in places], np.ones(len(places), np.int64)
         self.whole, self.sizes, self.n_pairs, self.pairs, self.links = kept
 
     def __missing__(self, word: str) -> int:
