@@ -1,9 +1,9 @@
 """Event-time windows: tumbling and sliding counts, per-window extremes.
 
-Rows that lie in the same sliding windows are counted together first, combined
-map-side before any shuffle. Each of those counts changes a key's total at two
-windows, and the totals between two changes are equal, so only results are
-expanded into the ``size / slide`` windows that hold a row.
+Rows that lie in the same sliding windows are counted together first. Each of
+those counts changes a key's total at two windows, and the totals between two
+changes are equal, so only results are expanded into the ``size / slide``
+windows that hold a row.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import duration_us, floor_div, from_micros, to_micros
+from ..session import finely_dealt
 
 
 def _col(c: str | Column) -> Column:
@@ -63,11 +64,16 @@ def sliding_count(df: DataFrame, keys: Sequence[str], ts: str | Column,
 
 def counted_spans(df: DataFrame, keys: Sequence[str], ts: str | Column, size_us: int, slide_us: int) -> DataFrame:
     """Rows per key and span of windows, as ``_n``: those that hold a time start at
-    ``_from * slide_us`` and so on, before ``_to * slide_us``."""
+    ``_from * slide_us`` and so on, before ``_to * slide_us``.
+
+    Sliding counts per key are nearly as many as the rows, so those are dealt out first
+    instead of being counted within each task before."""
     us = to_micros(_col(ts))
     first, after = floor_div(us - F.lit(size_us), slide_us) + 1, floor_div(us, slide_us) + 1
-    return (df.select(first.alias("_from"), after.alias("_to"), *keys)
-            .groupBy("_from", "_to", *keys).agg(F.count(F.lit(1)).alias("_n")))
+    rows = df.select(first.alias("_from"), after.alias("_to"), *keys)
+    if keys and size_us != slide_us:
+        rows = finely_dealt(rows, "_from", "_to", *keys)
+    return rows.groupBy("_from", "_to", *keys).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def window_runs(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,7 +83,7 @@ def window_runs(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     key's counts follow from those changes in order. However many windows hold a row, it
     is sorted twice, and no table of all windows and keys is kept in memory.
     """
-    dealt = spans.repartition(*keys) if keys else spans
+    dealt = finely_dealt(spans, *keys) if keys else spans
     changes = dealt.select(*keys, F.inline(F.array(
         F.struct(F.col("_from").alias("_at"), F.col("_n").alias("_change")),
         F.struct(F.col("_to").alias("_at"), (-F.col("_n")).alias("_change")))))

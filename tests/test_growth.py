@@ -24,6 +24,13 @@ def test_reports_do_not_sort_the_counts_of_all_windows(spark, sf001):
     assert "explode(sequence" not in plan(clickstream.hot_items_report(spark, sf001))
 
 
+def test_rankings_keep_rows_only_in_small_parts(spark, sf001):
+    text = plan(clickstream.hot_items_report(spark, sf001))
+    dealt = [line for line in text.splitlines() if "Exchange" in line and ("(seq" in line or "item_id" in line)]
+    assert len(dealt) == 3 and all("REPARTITION_BY_NUM" in line for line in dealt)
+    assert "Aggregate" not in text[text.index(dealt[-1]):]
+
+
 def test_first_views_of_slots_are_found_in_one_shuffle(spark, sf001, monkeypatch):
     scanned = []
     monkeypatch.setattr(clickstream, "ordered_scan", lambda df, *more: scanned.append(df) or df.withColumn("uv_so_far", F.lit(1)))
