@@ -4,8 +4,9 @@ Both encode the same text, and wherever tokens of both end at the same byte, the
 Tokens between two cuts form a group and are linked with each other. How many documents link
 two token ids then says how well one translates the other.
 
-The ends of tokens come from the tokenizers' own spans. Those are exact to a character; a
-token that is only a part of one, or a single byte, is placed by its decoded bytes.
+The ends of tokens come from the byte-level tokenizer's own spans. Those are exact to a
+character; a token that is only a part of one is placed by its decoded bytes. The pieces of
+the other tokenizer are their text, so their ends follow from their bytes alone.
 
 No token of either tokenizer reaches from a word into the space after it, so groups lie within
 words and each distinct word is aligned once. A task takes documents by the block: what leaves
@@ -113,19 +114,17 @@ class Aligner(dict):
 
     def _align(self, words: list[str]) -> None:
         first = self.first.encode_batch(words, add_special_tokens=False)
-        second = [found.pieces for found in self.second.encode(words, return_type="proto", num_threads=1)]
         flat = chain.from_iterable
-        pieces, a_ids = [*flat(second)], [e.ids for e in first]
-        ids = [np.fromiter(flat(a_ids), np.int64), np.array([p.id for p in pieces], np.int64)]
-        spans = [np.fromiter(flat(flat(e.offsets for e in first)), np.int64).reshape(-1, 2),
-                 np.array([[p.begin for p in pieces], [p.end for p in pieces]], np.int64).T]
-        of = [np.repeat(np.arange(len(words)), [*map(len, tokens)]) for tokens in (a_ids, second)]
+        found = [e.ids for e in first], self.second.encode(words, num_threads=1)
+        ids = [np.fromiter(flat(tokens), np.int64) for tokens in found]
+        spans = np.fromiter(flat(flat(e.offsets for e in first)), np.int64).reshape(-1, 2)
+        of = [np.repeat(np.arange(len(words)), [*map(len, tokens)]) for tokens in found]
         # Where each word begins, in characters and in bytes, and the byte of each character.
         raw = "".join(words).encode()
         at = np.append(np.flatnonzero(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80), len(raw))
         chars = np.cumsum([0, *map(len, words)])
         begin = at[chars]
-        spans[0] = at[spans[0] + chars[of[0]][:, None]] - begin[of[0]][:, None]
+        spans = at[spans + chars[of[0]][:, None]] - begin[of[0]][:, None]
 
         whole = np.ones(len(words), bool)
         for side in (0, 1):
@@ -137,11 +136,11 @@ class Aligner(dict):
         ends = []
         for side in (0, 1):
             kept = whole[of[side]]
-            ids[side], of[side], span = ids[side][kept], of[side][kept], spans[side][kept]
+            ids[side], of[side] = ids[side][kept], of[side][kept]
             size = self.size[side][ids[side]]
             running = np.cumsum(size)
             running -= (running - size)[np.searchsorted(of[side], of[side])]
-            ends.append(of[side] << 40 | token_ends(span[:, 0], span[:, 1], size, running))
+            ends.append(of[side] << 40 | (running if side else token_ends(*spans[kept].T, size, running)))
         cuts = np.intersect1d(*ends, assume_unique=True)
         group = [np.searchsorted(cuts, side) for side in ends]
         self._keep(len(words), whole, ids, of, group, cuts >> 40)

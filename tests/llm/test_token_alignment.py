@@ -71,6 +71,25 @@ def test_spans_are_refined_by_bytes():
     assert token_alignment.token_ends(begin, end, size, np.cumsum(size)).tolist() == [2, 3, 4, 5, 6]
 
 
+def test_pieces_are_placed_without_spans():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+        aligner = token_alignment.Aligner(file.read(), read_model())
+
+    class IdsOnly:
+        def __init__(self, model):
+            self.model = model
+
+        def encode(self, words, num_threads):
+            return self.model.encode(words, num_threads=num_threads)
+
+    text = "a b Straße \U0001f9ff"
+    expected = [*aligner.numbers(text)], aligner.align_fresh(), aligner.groups
+    aligner.forget()
+    aligner.second = IdsOnly(aligner.second)
+    found = [*aligner.numbers(text)], aligner.align_fresh(), aligner.groups
+    assert found == expected and aligner.groups[:2] == ["257|264;", "275|287;"]
+
+
 def test_words_that_recur_are_aligned_once(monkeypatch):
     monkeypatch.setattr(token_alignment, "_CACHED_CHARS", 60)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
