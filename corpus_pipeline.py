@@ -37,10 +37,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Of documents that share 80% of their five-word shingles, keep the one with the
     smallest id; of rows equal in id and text, one."""
     groups = jaccard_join.near_duplicates(docs, size=5, percent=80)
-    kept = exchange.written(groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(
-        F.col("doc_id").alias("kept_id")).distinct(), "kept-documents")
-    left = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return left.withColumn("text_digest", F.xxhash64("text")).dropDuplicates(["doc_id", "text_digest"]).select(*docs.columns)
+    kept = exchange.written(groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select("doc_id").distinct(), "kept-documents")
+    # Null ids are told apart by a column of their own: so the join and the removal of copies
+    # can use the same partitions, and whole texts are shuffled once.
+    key = {"known_id": F.col("doc_id").isNotNull(), "some_id": F.coalesce("doc_id", F.lit(0))}
+    left = docs.withColumns(key).join(kept.select(*[column.alias(name) for name, column in key.items()]), [*key], "left_semi")
+    return left.withColumn("text_digest", F.xxhash64("text")).dropDuplicates([*key, "text_digest"]).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
