login_fail_alerts: send logins once for all their followers

Symptom: login_fail_alerts shuffled and computed more for each login as the feed grew.
Evidence: numbering a user's logins summed them up per user and time range, which gave nearly as many sums as logins, and joined these back; then each login was sent three times, once for each attempt it may belong to.
Fix: only users with more logins than a range may hold are split by time, the others are numbered in a plain window; followers are looked up within stretches of a user's logins, so that a login is sent about once.
Effect: at 1 GB of input CPU 417 -> 286 s, shuffle 0.87 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.22 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 210 -> 134 MB; at 6 GB of input CPU 864 -> 691 s, shuffle 5.33 -> 2.76 GB, spill 0.16 -> 0.00 GB, read 1.75 -> 1.95 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 1074 -> 336 MB; with hot keys, at 1 GB of input CPU 423 -> 272 s, shuffle 0.84 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.23 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 243 -> 235 MB.

@@ -15,6 +15,10 @@ ranges (buckets), and then works on what it wrote:
    (key, bucket), whose partitions hold at most about ``rows_per_bucket``
    rows whatever the key distribution.
 
+Rows in the order of a time and a tie breaker mostly have keys with few rows each, such
+as users. Partial aggregates of those would be nearly as many as the rows, so only keys
+with over ``rows_per_bucket`` rows are split, and a plain window does where there are none.
+
 Only associative aggregates (count, sum, max, min, max/min of structs for
 "the row holding the extreme", and string concatenation) can be split this
 way.
@@ -108,15 +112,34 @@ def with_ranges(df: DataFrame, value: Column, ranges: int) -> DataFrame:
     return placed.withColumn("_bucket", F.col("_range").cast("long")).drop("_value", "_range")
 
 
+def numbers_rows(df: DataFrame, order: Sequence[str]) -> bool:
+    """Whether ``order`` is a single number, which occurs once per key."""
+    return len(order) == 1 and isinstance(df.schema[order[0]].dataType, (T.LongType, T.IntegerType))
+
+
 def with_buckets(df: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
     """Add ``_bucket``, rising with the first column of ``order``, so that a key has about
     ``rows`` rows in each at most."""
-    if len(order) == 1 and isinstance(df.schema[order[0]].dataType, (T.LongType, T.IntegerType)):
+    if numbers_rows(df, order):
         # A number occurs once per key, so no range of that width holds more rows of it.
         return df.withColumn("_bucket", floor_div(F.col(order[0]).cast("long"), rows))
     return with_ranges(df, _bucket_source(df, order[0]), min(MOST_RANGES, math.ceil(df.count() / rows)))
 
 
+def frequent_keys(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """The keys that have over ``rows`` rows, stored so that Spark knows how few they are."""
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return stored(counted.where(F.col("_rows") > rows).select(*keys), "frequent-keys")
+
+
+def split_only(bucketed: DataFrame, keys: Sequence[str], frequent: DataFrame) -> DataFrame:
+    """Keep ``_bucket`` for the rows of ``frequent`` keys; all rows of another key get null."""
+    named = frequent.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.lit(True).alias("_frequent"))
+    same = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    return bucketed.join(named, same, "left").withColumn("_bucket", F.when(F.col("_frequent"), F.col("_bucket"))).drop(
+        "_frequent", *[f"_k_{k}" for k in keys])
+
+
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  scans: Sequence[Scan], rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Add one column per scan with the running aggregate of its key.
@@ -127,10 +150,20 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     keys = list(keys)
     order = list(order)
     level = df.storageLevel
-    bucketed = with_buckets(df if level.useMemory or level.useDisk else stored(df, "ordered-rows"), order, rows_per_bucket)
+    rows = df if level.useMemory or level.useDisk else stored(df, "ordered-rows")
+
+    def within(s: Scan, *partition: str) -> Column:
+        w = Window.partitionBy(*partition).orderBy(*order)
+        return _over(s.kind, s.expr, w.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1))
 
-    def within_frame(partition: list) -> Window:
-        return Window.partitionBy(*partition).orderBy(*order)
+    if keys and not numbers_rows(rows, order):
+        frequent = frequent_keys(rows, keys, rows_per_bucket)
+        if frequent.isEmpty():
+            return rows.withColumns({s.name: within(s, *keys) for s in scans})
+        bucketed = split_only(with_buckets(rows, order, rows_per_bucket), keys, frequent)
+        split = bucketed.where("_bucket is not null")
+    else:
+        bucketed = split = with_buckets(rows, order, rows_per_bucket)
 
     def bucket_partial(s: Scan) -> Column:
         if s.kind == "concat":
@@ -149,7 +182,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             return F.sum(c).over(w)
         return getattr(F, s.kind)(c).over(w)
 
-    partial = bucketed.groupBy(*keys, "_bucket").agg(
+    partial = split.groupBy(*keys, "_bucket").agg(
         *[bucket_partial(s).alias(f"_p_{s.name}") for s in scans])
     before_w = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -157,16 +190,16 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         *[F.col(k).alias(f"_k_{k}") for k in keys],
         F.col("_bucket").alias("_k_bucket"),
         *[bucket_prefix(s, before_w).alias(f"_b_{s.name}") for s in scans])
+    if split is not bucketed:
+        # Once stored they are known to be few, and joined without a shuffle of all rows.
+        prefix = stored(prefix, "earlier-ranges")
     cond = [bucketed["_bucket"] == prefix["_k_bucket"]]
     cond += [bucketed[k].eqNullSafe(prefix[f"_k_{k}"]) for k in keys]
     joined = bucketed.join(prefix, cond, "left")
 
-    w = within_frame([*keys, "_bucket"])
     out = joined
     for s in scans:
-        frame = w.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
-        within = _over(s.kind, s.expr, frame)
-        out = out.withColumn(s.name, combine(s.kind, F.col(f"_b_{s.name}"), within))
+        out = out.withColumn(s.name, combine(s.kind, F.col(f"_b_{s.name}"), within(s, *keys, "_bucket")))
         if s.kind == "count":
             out = out.withColumn(s.name, F.col(s.name).cast("long"))
     drop = ["_bucket", "_k_bucket", *[f"_k_{k}" for k in keys],

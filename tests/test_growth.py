@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from eventide.operators.running import running_texts
-from eventide.plans import clickstream, visitors
+from eventide.plans import clickstream, logins, visitors
 from eventide.streaming import running, traffic
 
 
@@ -77,3 +77,8 @@ def test_visitor_counts_do_not_order_the_whole_feed(spark, sf001, tmp_out, monke
 def test_actions_are_dealt_once_for_their_stretches(spark):
     actions = spark.range(10).selectExpr("1L as user_id", "id as item_id", "'pv' as behavior", "id * 1000 as epoch_s")
     assert plan(visitors.sessions(actions)).count("hashpartitioning(user_id") <= 6
+
+
+def test_logins_are_sent_once_for_their_followers(spark, sf001):
+    text = plan(logins.login_fail_alerts(spark, sf001))
+    assert text.count("hashpartitioning(user_id") == 1 and "Join" not in text

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from eventide.operators import patterns
 from eventide.operators.patterns import with_following
 from eventide.operators.routing import redistribute
 from eventide.operators.running import Scan, ordered_scan, with_buckets, with_ranges
@@ -68,6 +69,27 @@ def test_following_rows(spark, hot):
     assert oracle.spark_rows(got) == oracle.spark_rows(want)
 
 
+@pytest.mark.parametrize("rows_per_bucket", [700, 1_000_000])
+def test_scan_by_time_equals_window(hot, rows_per_bucket):
+    rows = hot.withColumn("id", F.when(F.col("id") != "sensor_2", F.col("id")))
+    order = ["epoch_s", "seq"]
+    got = ordered_scan(rows, ["id"], order, scans(), rows_per_bucket).select("seq", "n", "mx", "first", "txt")
+    w = Window.partitionBy("id").orderBy(*order)
+    run, before = (w.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    want = rows.select("seq", F.count(F.lit(1)).over(run).alias("n"), F.max("temperature").over(before).alias("mx"),
+                       F.min(F.struct("seq", "epoch_s")).over(run).alias("first"),
+                       F.array_join(F.collect_list(F.substring("id", -1, 1)).over(run), "").alias("txt"))
+    assert oracle.spark_rows(got) == oracle.spark_rows(want)
+
+
+def test_following_rows_across_stretches(spark, monkeypatch):
+    monkeypatch.setattr(patterns, "_STRETCH", 4)
+    rows = spark.range(43).select(F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("k"), "id")
+    found = with_following(rows, "k", ["id"], 3, ["id"]).collect()
+    ids = {r["step0"]["id"]: [r[f"step{i}"] and r[f"step{i}"]["id"] for i in (1, 2)] for r in found}
+    assert len(found) == 43 and ids == {i: [i + j if i + j < 43 else None for j in (3, 6)] for i in range(43)}
+
+
 def test_sliding_count_panes_equal_window_function(spark, hot):
     ts = F.timestamp_seconds("epoch_s")
     mine = sliding_count(hot, ["id"], ts, "1 minute", "15 seconds")
