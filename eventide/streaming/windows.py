@@ -113,28 +113,25 @@ class LateAwareWindows:
         self.finalize(ready).write.mode("overwrite").parquet(target)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        rows = self.rows(batch).withColumn("_t", self.event_us(batch)).persist()
         try:
+            # This also fills the cache, so the batch's plan runs once.
+            count, newest = rows.agg(F.count(F.lit(1)), F.max("_t")).first()
             # A micro-batch without rows (Spark runs one to advance a watermark)
-            # moves no largest event time and closes no window. Counting also
-            # fills the cache, so the batch's plan runs once.
-            if batch.count() == 0:
-                return
-            self._process(batch, batch_id, self._m_before(batch_id), duration_us(self.delay))
+            # moves no largest event time and closes no window.
+            if count or self.side_outputs:
+                self._process(rows, newest, batch_id, self._m_before(batch_id), duration_us(self.delay))
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
-    def _process(self, batch: DataFrame, batch_id: int, m0: int | None, delay_us: int) -> None:
-        rows = self.rows(batch).withColumn("_t", self.event_us(batch))
+    def _process(self, rows: DataFrame, newest: int | None, batch_id: int, m0: int | None, delay_us: int) -> None:
         scanned = ordered_scan(rows, [], [self.arrival],
                                [Scan("_m_in", "max", F.col("_t"), inclusive=False)])
         m = F.col("_m_in") if m0 is None else F.greatest(F.col("_m_in"), F.lit(m0))
         seen = scanned.withColumn("_m", m).persist()
         contrib = None
         try:
-            batch_max = seen.agg(F.max("_t").alias("t")).first()["t"]
-            m_after = max(v for v in (m0, batch_max) if v is not None) \
-                if (m0 is not None or batch_max is not None) else None
+            m_after = max((v for v in (m0, newest) if v is not None), default=None)
             contrib = self.contribute(seen).select(*self.contrib_schema.fieldNames()).persist()
             hi = None if m_after is None else m_after - delay_us
             if hi is not None:

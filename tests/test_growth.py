@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from eventide.operators.running import running_texts
 from eventide.plans import clickstream, logins, visitors
+from eventide.sources.tables import stream_folder
 from eventide.streaming import running, traffic
+from eventide.streaming.common import once_per_arrival
 
 
 def plan(df):
@@ -82,3 +84,22 @@ def test_actions_are_dealt_once_for_their_stretches(spark):
 def test_logins_are_sent_once_for_their_followers(spark, sf001):
     text = plan(logins.login_fail_alerts(spark, sf001))
     assert text.count("hashpartitioning(user_id") == 1 and "Join" not in text
+
+
+def test_arrivals_of_hot_items_are_kept_once(spark, sf001, tmp_out, monkeypatch):
+    written = []
+    monkeypatch.setattr("eventide.operators.running.stored", lambda df, purpose: written.append(purpose) or df)
+    job = traffic.hot_items_stream_job(spark, f"{tmp_out}/job")
+    assert "Exchange" not in plan(job.rows(spark.read.parquet(f"{sf001}/behavior_log.parquet")))
+    job.run(once_per_arrival(traffic.stream_table(spark, sf001, "behavior_log")), idle_batches=False)
+    job.finish()
+    assert not written and job.result(traffic.RANKED("item_id", traffic.T.LongType())).count() > 1000
+
+
+def test_late_pages_are_written_though_no_line_parses(spark, tmp_out):
+    # Made-up lines that are no log lines.
+    spark.createDataFrame([(1, "no request"), (2, "")], "seq long, line string").write.parquet(f"{tmp_out}/lines")
+    job = traffic.hot_pages_stream_job(spark, f"{tmp_out}/job")
+    job.run(stream_folder(spark, f"{tmp_out}/lines", "access_lines"), idle_batches=False)
+    job.finish()
+    assert spark.read.parquet(f"{tmp_out}/job/late").count() == job.result(traffic.RANKED("url", traffic.T.StringType())).count() == 0
