@@ -127,7 +127,9 @@ UV_RESULT = T.StructType([T.StructField("label", T.StringType()),
 
 def unique_visitors_stream_job(spark: SparkSession, work: str) -> LateAwareWindows:
     """Distinct visitors per hour, assuming ascending time (a row is late
-    once an earlier arrival reached its window's end)."""
+    once an earlier arrival reached its window's end).
+
+    The stream must hold each arrival once (see :func:`~eventide.streaming.common.once_per_arrival`)."""
     def contribute(seen: DataFrame) -> DataFrame:
         pv = seen.where(F.col("behavior") == "pv")
         w = exploded_windows(pv, "1 hour", None).where(kept_in_window(0))
@@ -140,7 +142,7 @@ def unique_visitors_stream_job(spark: SparkSession, work: str) -> LateAwareWindo
 
     return LateAwareWindows(
         spark, work, event_us=lambda df: F.col("epoch_s") * F.lit(1_000_000),
-        rows=lambda df: df.dropDuplicates(["seq"]).select("seq", "epoch_s", "behavior", "user_id"),
+        rows=lambda df: df.select("seq", "epoch_s", "behavior", "user_id"),
         contribute=contribute, contrib_schema=UV_CONTRIB, finalize=finalize, delay=0)
 
 

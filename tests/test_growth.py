@@ -103,3 +103,8 @@ def test_late_pages_are_written_though_no_line_parses(spark, tmp_out):
     job.run(stream_folder(spark, f"{tmp_out}/lines", "access_lines"), idle_batches=False)
     job.finish()
     assert spark.read.parquet(f"{tmp_out}/job/late").count() == job.result(traffic.RANKED("url", traffic.T.StringType())).count() == 0
+
+
+def test_arrivals_of_visitors_are_not_dealt_again(spark, sf001, tmp_out):
+    job = traffic.unique_visitors_stream_job(spark, f"{tmp_out}/job")
+    assert "Exchange" not in plan(job.rows(spark.read.parquet(f"{sf001}/behavior_log.parquet")))
